@@ -54,13 +54,16 @@ def shared_edge_histogram(
         .agg(F.count(F.lit(1)).alias(count_col))
     )
     grid = df.select(*groups).distinct().withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    g, c = grid.alias("g"), counts.alias("c")
+    # group values may be NULL (a NULL segment is its own group), so match them null-safely
+    cond = [F.col(f"g.{k}").eqNullSafe(F.col(f"c.{k}")) for k in groups] + [F.col("g.bin") == F.col("c.bin")]
     return (
-        grid.join(counts, on=[*groups, "bin"], how="left")
+        g.join(c, cond, how="left")
         .select(
-            *groups,
-            F.col("bin").cast("int").alias("bin"),
-            edge(F.col("bin")).alias("bin_low"),
-            edge(F.col("bin") + F.lit(1)).alias("bin_high"),
-            F.coalesce(F.col(count_col), F.lit(0)).cast("long").alias(count_col),
+            *[F.col(f"g.{k}").alias(k) for k in groups],
+            F.col("g.bin").cast("int").alias("bin"),
+            edge(F.col("g.bin")).alias("bin_low"),
+            edge(F.col("g.bin") + F.lit(1)).alias("bin_high"),
+            F.coalesce(F.col(f"c.{count_col}"), F.lit(0)).cast("long").alias(count_col),
         )
     )

@@ -76,6 +76,8 @@ def experiment_units(feed: DataFrame, experiments: Sequence[Experiment], segment
                 F.lit(int(e.experiment_id)).cast("long").alias("experiment_id"),
                 F.col("exp_group"),
                 F.when(F.col("exp_group") == e.control, F.lit("control")).otherwise(F.lit("treatment")).alias("role"),
+                F.lit(int(e.control)).alias("control"),
+                F.lit(int(e.treatment)).alias("treatment"),
                 "user_id",
                 *segments,
                 F.col("likes").cast("long").alias("likes"),
@@ -90,10 +92,8 @@ def experiment_units(feed: DataFrame, experiments: Sequence[Experiment], segment
 
 
 def _arm_columns(units: DataFrame, by: Sequence[str]) -> list:
-    return [
-        F.max(F.when(F.col("role") == "control", F.col("exp_group"))).alias("control"),
-        F.max(F.when(F.col("role") == "treatment", F.col("exp_group"))).alias("treatment"),
-    ]
+    """The experiment's arm numbers (constant per experiment, present even when one arm has no values)."""
+    return [F.max("control").alias("control"), F.max("treatment").alias("treatment")]
 
 
 def welch_by_role(units: DataFrame, value_col: str, by: Sequence[str] = ("experiment_id",)) -> DataFrame:
@@ -162,7 +162,7 @@ def bucket_ctr(units: DataFrame, buckets: int = 50, by: Sequence[str] = ("experi
     """Users hashed into ``buckets`` by XXH64 (seed 0) of ``user_id``; pooled CTR per arm and bucket."""
     return (
         units.withColumn("bucket", xxh64_bucket("user_id", buckets))
-        .groupBy(*by, "exp_group", "role", "bucket")
+        .groupBy(*by, "exp_group", "role", "control", "treatment", "bucket")
         .agg(
             F.count(F.lit(1)).cast("long").alias("users"),
             F.sum("likes").cast("long").alias("likes"),
