@@ -469,3 +469,30 @@ def aa_power_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return aa.power_check(units, e.control, e.treatment, seed=SEED)
 
 
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def feed_kpis_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from feedpulse.streaming import jobs
+
+    return jobs.feed_kpis_stream(spark, data_dir)
+
+
+def feed_intraday_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from feedpulse.streaming import jobs
+
+    return jobs.feed_intraday_stream(spark, data_dir)
+
+
+def messenger_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from feedpulse.streaming import jobs
+
+    return jobs.messenger_activity_stream(spark, data_dir)
+
+
+def slices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from feedpulse.streaming import jobs
+
+    return jobs.slices_stream(spark, data_dir)

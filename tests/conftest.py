@@ -3,12 +3,13 @@ from pathlib import Path
 
 import pytest
 
-from feedpulse.session import local_session
+from feedpulse.session import WAREHOUSE_CONF, local_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     s = local_session(cores=4, shuffle_partitions=4, app="feedpulse-tests")
+    s.conf.set(WAREHOUSE_CONF, str(tmp_path_factory.mktemp("warehouse")))
     yield s
 
 
