@@ -118,9 +118,13 @@ def _poisson1_cdf(max_k: int = 20) -> list[float]:
 
 
 def poisson1(u: Column) -> Column:
-    """Poisson(1) draw from a uniform ``u`` by inverting the CDF (k = number of thresholds ≤ u)."""
-    terms = [F.when(u >= F.lit(c), F.lit(1)).otherwise(F.lit(0)) for c in _poisson1_cdf()]
-    expr = terms[0]
-    for t in terms[1:]:
-        expr = expr + t
-    return expr
+    """Poisson(1) draw from a uniform ``u`` by inverting the CDF.
+
+    A CASE ladder stops at the first threshold above ``u``, so a draw costs about two
+    comparisons on average.
+    """
+    cdf = _poisson1_cdf()
+    expr = F.when(u < F.lit(cdf[0]), F.lit(0))
+    for k, c in enumerate(cdf[1:], start=1):
+        expr = expr.when(u < F.lit(c), F.lit(k))
+    return expr.otherwise(F.lit(len(cdf)))

@@ -33,18 +33,14 @@ def poisson_bootstrap(
     expanded = units.select(*keys, unit_col, num_col, den_col).withColumn(
         "replicate", F.explode(F.sequence(F.lit(1), F.lit(int(replicates))))
     )
-    weighted = expanded.withColumn(
-        "_w", poisson1(uniform01(seed, *keys, F.col("replicate"), F.col(unit_col)))
-    ).where(F.col("_w") > 0)
+    # Rows with weight 0 are kept so every (arm, replicate) yields a row even if all its
+    # weights are 0; the sums are then 0 and the ratio NULL.
+    weighted = expanded.withColumn("_w", poisson1(uniform01(seed, *keys, F.col("replicate"), F.col(unit_col))))
     sums = weighted.groupBy(*keys, "replicate").agg(
         F.sum(F.col("_w") * F.col(num_col)).alias("_num"),
         F.sum(F.col("_w") * F.col(den_col)).alias("_den"),
     )
-    # replicates in which every weight was 0 still get a row (with NULL ratio)
-    grid = units.select(*keys).distinct().withColumn(
-        "replicate", F.explode(F.sequence(F.lit(1), F.lit(int(replicates))))
-    )
-    return grid.join(sums, on=[*keys, "replicate"], how="left").select(
+    return sums.select(
         *keys,
         F.col("replicate").cast("int").alias("replicate"),
         safe_ratio("_num", "_den").alias("ctr"),

@@ -43,20 +43,12 @@ def _distinct_draws(plan: DataFrame, arm_col: str, seed: int, first_draw: int) -
     return d.groupBy(arm_col, "replicate", "idx").agg(F.min("_draw").alias("first"))
 
 
-def subsample_without_replacement(
-    units: DataFrame,
-    *,
-    size: int,
-    replicates: int,
-    seed: int,
-    arm_col: str = "exp_group",
-    unit_col: str = "user_id",
-    keep_cols: Sequence[str] = (),
-) -> DataFrame:
-    """Rows ``(arm, replicate, unit, keep_cols…)``: ``size`` distinct units per arm and replicate.
+def _plan_samples(units: DataFrame, size: int, replicates: int, seed: int, arm_col: str, unit_col: str,
+                  keep_cols: Sequence[str]):
+    """Number the units, check arm sizes and draw each replicate's indices.
 
-    Raises ``SampleTooLarge`` when an arm has fewer than ``size`` units. Samples are
-    independent across arms and replicates and reproducible for a seed.
+    Returns ``(indexed, arm_plan, plan, chosen)`` where ``chosen`` holds, per arm and
+    replicate, the drawn indices: the sample itself, or its complement when ``size > N/2``.
     """
     indexed = dense_index(units.select(arm_col, unit_col, *keep_cols), unit_col, [arm_col]).persist()
     arm_sizes = {r[arm_col]: r["n"] for r in indexed.groupBy(arm_col).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -71,12 +63,17 @@ def subsample_without_replacement(
         complement = size > n / 2
         want = n - size if complement else size
         rows.append((a, n, want, _draw_budget(n, want), complement))
-    arm_plan = spark.createDataFrame(rows, f"{arm_col} int, n long, want long, draws long, complement boolean")
-    if dict(units.dtypes)[arm_col] != "int":
-        arm_plan = arm_plan.withColumn(arm_col, F.col(arm_col).cast(dict(units.dtypes)[arm_col]))
-    plan = arm_plan.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(int(replicates)))))
+    arm_type = dict(units.dtypes)[arm_col]
+    arm_plan = spark.createDataFrame(rows, "arm long, n long, want long, draws long, complement boolean")
+    arm_plan = arm_plan.select(F.col("arm").cast(arm_type).alias(arm_col), "n", "want", "draws", "complement")
+    # Spread the replicates over the cluster before generating draws: the plan starts as a
+    # handful of rows in one partition, and every replicate expands to hundreds of draws.
+    parts = max(1, min(int(replicates) * len(rows) // 500, spark.sparkContext.defaultParallelism * 4))
+    plan = arm_plan.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(int(replicates))))).repartition(
+        parts, arm_col, "replicate"
+    )
 
-    drawn = _distinct_draws(plan, arm_col, seed, 0)
+    drawn = _distinct_draws(plan, arm_col, seed, 0).persist()
     budget_used = {a: b for a, _, _, b, _ in rows}
     for _ in range(50):
         got = drawn.groupBy(arm_col, "replicate").agg(F.count(F.lit(1)).alias("_got"))
@@ -87,17 +84,38 @@ def subsample_without_replacement(
             break
         start = max(budget_used.values())
         more = lacking.drop("_got")
-        drawn = drawn.unionByName(_distinct_draws(more, arm_col, seed, start)).groupBy(
+        extended = drawn.unionByName(_distinct_draws(more, arm_col, seed, start)).groupBy(
             arm_col, "replicate", "idx"
-        ).agg(F.min("first").alias("first"))
+        ).agg(F.min("first").alias("first")).persist()
+        drawn.unpersist()
+        drawn = extended
         budget_used = {a: start + b for a, b in budget_used.items()}
     order = Window.partitionBy(arm_col, "replicate").orderBy("first")
     chosen = (
-        drawn.join(arm_plan.select(arm_col, "want", "complement"), arm_col)
+        drawn.join(F.broadcast(arm_plan.select(arm_col, "want", "complement")), arm_col)
         .withColumn("_k", F.row_number().over(order))
         .where(F.col("_k") <= F.col("want"))
         .select(arm_col, "replicate", "idx", "complement")
     )
+    return indexed, arm_plan, plan, chosen
+
+
+def subsample_without_replacement(
+    units: DataFrame,
+    *,
+    size: int,
+    replicates: int,
+    seed: int,
+    arm_col: str = "exp_group",
+    unit_col: str = "user_id",
+    keep_cols: Sequence[str] = (),
+) -> DataFrame:
+    """Rows ``(arm, replicate, unit, keep_cols…)``: ``size`` distinct units per arm and replicate.
+
+    Raises ``SampleTooLarge`` when an arm has fewer than ``size`` units. Samples are
+    independent across arms and replicates and reproducible for a seed.
+    """
+    indexed, _, plan, chosen = _plan_samples(units, size, replicates, seed, arm_col, unit_col, keep_cols)
     direct = chosen.where(~F.col("complement")).select(arm_col, "replicate", "idx")
     excluded = chosen.where(F.col("complement")).select(arm_col, "replicate", "idx")
     kept = (
@@ -109,3 +127,44 @@ def subsample_without_replacement(
     return sample.join(indexed, [arm_col, "idx"], "inner").select(
         F.col(arm_col), F.col("replicate").cast("int").alias("replicate"), unit_col, *keep_cols
     )
+
+
+def subsample_moments(
+    units: DataFrame,
+    value_col: str,
+    *,
+    size: int,
+    replicates: int,
+    seed: int,
+    arm_col: str = "exp_group",
+    unit_col: str = "user_id",
+) -> DataFrame:
+    """Per arm and replicate, ``n``, ``mean`` and sample ``variance`` of ``value_col`` over the sample.
+
+    Exactly the samples of ``subsample_without_replacement`` (same seed), but the sample
+    rows are never materialised: sums of values centred on the arm mean are aggregated over
+    the drawn indices, and for a complement draw the sample's sums are the arm's totals
+    minus those of the excluded units. Work follows ``replicates × min(size, N − size)``.
+    """
+    indexed, arm_plan, _, chosen = _plan_samples(units, size, replicates, seed, arm_col, unit_col, [value_col])
+    centre = indexed.groupBy(arm_col).agg(F.avg(value_col).alias("_c"))
+    centred = indexed.join(F.broadcast(centre), arm_col).select(
+        arm_col, "idx", "_c", (F.col(value_col) - F.col("_c")).alias("_d")
+    )
+    totals = centred.groupBy(arm_col).agg(
+        F.first("_c").alias("_c"), F.sum("_d").alias("_t1"), F.sum(F.col("_d") * F.col("_d")).alias("_t2")
+    )
+    picked = chosen.join(centred.drop("_c"), [arm_col, "idx"], "inner").groupBy(arm_col, "replicate", "complement").agg(
+        F.sum("_d").alias("_s1"), F.sum(F.col("_d") * F.col("_d")).alias("_s2")
+    )
+    joined = picked.join(F.broadcast(totals), arm_col)
+    s1 = F.when(F.col("complement"), F.col("_t1") - F.col("_s1")).otherwise(F.col("_s1"))
+    s2 = F.when(F.col("complement"), F.col("_t2") - F.col("_s2")).otherwise(F.col("_s2"))
+    n = F.lit(float(size))
+    return joined.select(
+        arm_col,
+        F.col("replicate").cast("int").alias("replicate"),
+        F.lit(int(size)).cast("long").alias("n"),
+        (F.col("_c") + s1 / n).alias("mean"),
+        F.greatest(F.lit(0.0), (s2 - s1 * s1 / n) / (n - F.lit(1.0))).alias("variance"),
+    )

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.operators.histogram import shared_edge_histogram
-from feedpulse.operators.subsample import subsample_without_replacement
-from feedpulse.operators.welch import welch_ttest
+from feedpulse.operators.subsample import subsample_moments, subsample_without_replacement
+from feedpulse.operators.welch import welch_columns, welch_ttest
 
 
 def eligible_units(units: DataFrame) -> DataFrame:
@@ -37,6 +37,24 @@ def aa_pvalues(samples: DataFrame, first_arm: int, second_arm: int, by: Sequence
     return res.select(*by, F.col("replicate").cast("int"), "t", "p_value")
 
 
+def aa_pvalues_from_units(units: DataFrame, first_arm: int, second_arm: int, size: int = 500,
+                          replicates: int = 10_000, seed: int = 11) -> DataFrame:
+    """The same tests as ``aa_pvalues(aa_subsamples(...))`` from per-sample moments, without sample rows."""
+    mom = subsample_moments(
+        eligible_units(units).select("exp_group", "user_id", "ctr"), "ctr",
+        size=size, replicates=replicates, seed=seed,
+    )
+    a, b = F.col("exp_group") == F.lit(first_arm), F.col("exp_group") == F.lit(second_arm)
+    per = mom.groupBy("replicate").agg(
+        F.max(F.when(a, F.col("n"))).alias("n_c"), F.max(F.when(a, F.col("mean"))).alias("m_c"),
+        F.max(F.when(a, F.col("variance"))).alias("v_c"),
+        F.max(F.when(b, F.col("n"))).alias("n_t"), F.max(F.when(b, F.col("mean"))).alias("m_t"),
+        F.max(F.when(b, F.col("variance"))).alias("v_t"),
+    )
+    t, dof, p = welch_columns(F.col("n_c"), F.col("m_c"), F.col("v_c"), F.col("n_t"), F.col("m_t"), F.col("v_t"))
+    return per.select("replicate", t.alias("t"), p.alias("p_value"))
+
+
 def false_positive_rate(pvalues: DataFrame, alpha: float = 0.05, threshold: float = 5.0,
                         by: Sequence[str] = ()) -> DataFrame:
     """Share of replicates with ``p ≤ alpha`` among non-null p-values, in percent (half to even, 2 places)."""
@@ -65,8 +83,7 @@ def power_check(units: DataFrame, first_arm: int, second_arm: int, lifts: Sequen
         lifted = eligible_units(units).withColumn(
             "ctr", F.when(F.col("exp_group") == second_arm, F.col("ctr") * F.lit(1.0 + e)).otherwise(F.col("ctr"))
         )
-        samples = aa_subsamples(lifted, size, replicates, seed + 1000 * i)
-        pv = aa_pvalues(samples, first_arm, second_arm)
+        pv = aa_pvalues_from_units(lifted, first_arm, second_arm, size, replicates, seed + 1000 * i)
         parts.append(
             pv.agg(
                 F.lit(float(e)).alias("lift"),

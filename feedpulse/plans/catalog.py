@@ -434,7 +434,7 @@ def aa_subsamples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aa_pvalues(spark: SparkSession, data_dir: str) -> DataFrame:
     e, units = _aa(spark, data_dir)
-    return aa.aa_pvalues(aa.aa_subsamples(units, AA_SAMPLE, AA_REPLICATES, SEED), e.control, e.treatment)
+    return aa.aa_pvalues_from_units(units, e.control, e.treatment, AA_SAMPLE, AA_REPLICATES, SEED)
 
 
 def false_positive_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,7 +450,7 @@ def aa_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
     e, units = _aa(spark, data_dir)
     root = dataset_tables(spark, data_dir)
     pv_path = f"{root}/aa_pvalues/experiment_id={e.experiment_id}"
-    pv = aa.aa_pvalues(aa.aa_subsamples(units, AA_SAMPLE, AA_REPLICATES, SEED), e.control, e.treatment)
+    pv = aa.aa_pvalues_from_units(units, e.control, e.treatment, AA_SAMPLE, AA_REPLICATES, SEED)
     pv.write.mode("overwrite").parquet(pv_path)
     stored = spark.read.parquet(pv_path)
     aa.pvalue_histogram(stored).write.mode("overwrite").parquet(f"{root}/aa_pvalue_histogram/experiment_id={e.experiment_id}")

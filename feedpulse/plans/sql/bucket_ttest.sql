@@ -27,10 +27,11 @@ w AS (SELECT *, v_c / n_c AS q_c, v_t / n_t AS q_t,
 tt AS (SELECT *, CASE WHEN ok THEN (m_c - m_t) / sqrt(q_c + q_t) END AS t,
               CASE WHEN ok THEN (q_c + q_t) * (q_c + q_t) / (q_c * q_c / (n_c - 1) + q_t * q_t / (n_t - 1)) END AS df
        FROM w),
--- two-sided Student-t tail: 2·Γ((ν+1)/2)/(√π·Γ(ν/2)) · ∫ cos^(ν−1)θ dθ over [atan(|t|/√ν), π/2], Simpson's rule
-gr AS (SELECT *, atan(abs(t) / sqrt(df)) AS th0, (pi() / 2 - atan(abs(t) / sqrt(df))) / 4000 AS hh FROM tt),
+-- two-sided Student-t tail: 2·Γ((ν+1)/2)/(√π·Γ(ν/2)) · ∫ sin^(ν−1)φ dφ over [0, atan(√ν/|t|)];
+-- with φ = w² the integrand 2w·sin^(ν−1)(w²) is smooth, and Simpson's rule is accurate
+gr AS (SELECT *, sqrt(atan2(sqrt(df), abs(t))) / 4000 AS hh FROM tt),
 pv0 AS (SELECT gr.*, (SELECT sum(CASE WHEN k.k = 0 OR k.k = 4000 THEN 1 WHEN k.k % 2 = 1 THEN 4 ELSE 2 END
-                                  * pow(greatest(cos(gr.th0 + k.k * gr.hh), 0.0), gr.df - 1))
+                                  * 2 * (k.k * gr.hh) * pow(sin((k.k * gr.hh) * (k.k * gr.hh)), gr.df - 1))
                        FROM range(0, 4001) k(k)) AS simpson FROM gr),
 pv AS (SELECT *, CASE WHEN t IS NULL THEN NULL ELSE least(1.0,
               2 * exp(lgamma((df + 1) / 2) - lgamma(df / 2)) / sqrt(pi()) * hh / 3 * simpson) END AS p_value FROM pv0)

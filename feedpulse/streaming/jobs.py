@@ -19,6 +19,7 @@ revise their own day because that day is recomputed from all of its landed rows.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -135,13 +136,15 @@ def read_output(spark: SparkSession, path: str, columns: Sequence[tuple[str, str
 
 
 def _locations(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
+    """Landing and output tables, and a checkpoint folder bound to that output.
+
+    The checkpoint is keyed by the output location, so progress is only ever resumed
+    against the table it was recorded for.
+    """
     root = dataset_tables(spark, data_dir)
-    tag = os.path.basename(root)
-    return (
-        f"{root}/streams/{name}/landing",
-        f"{root}/streams/{name}/output",
-        shared_path(spark, "streams", tag, name, "checkpoint"),
-    )
+    output = f"{root}/streams/{name}/output"
+    key = hashlib.sha1(output.encode()).hexdigest()[:16]
+    return f"{root}/streams/{name}/landing", output, shared_path(spark, "streams", f"{name}-{key}")
 
 
 # ---------------------------------------------------------------- the four jobs

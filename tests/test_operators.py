@@ -137,3 +137,27 @@ def test_subsample_fails_when_arm_too_small(spark):
     units = spark.createDataFrame([(1, u) for u in range(5)], "exp_group int, user_id long")
     with pytest.raises(SampleTooLarge):
         subsample_without_replacement(units, size=6, replicates=2, seed=1)
+
+
+@pytest.mark.parametrize("n,size", [(40, 5), (40, 30)])
+def test_subsample_moments_equal_sample_rows(spark, n, size):
+    from feedpulse.operators.subsample import subsample_moments
+
+    rng = random.Random(n + size)
+    units = spark.createDataFrame(
+        [(a, a * 1000 + u, rng.random()) for a in (2, 3) for u in range(n)], "exp_group int, user_id long, ctr double"
+    )
+    rows = subsample_without_replacement(units, size=size, replicates=25, seed=6, keep_cols=["ctr"])
+    want = {
+        (r.exp_group, r.replicate): (r.n, r.m, r.v)
+        for r in rows.groupBy("exp_group", "replicate").agg(
+            F.count("ctr").alias("n"), F.avg("ctr").alias("m"), F.var_samp("ctr").alias("v")
+        ).collect()
+    }
+    got = {(r.exp_group, r.replicate): (r.n, r.mean, r.variance)
+           for r in subsample_moments(units, "ctr", size=size, replicates=25, seed=6).collect()}
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k][0] == want[k][0]
+        assert got[k][1] == pytest.approx(want[k][1], rel=1e-9)
+        assert got[k][2] == pytest.approx(want[k][2], rel=1e-7)
