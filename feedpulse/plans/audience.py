@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import DateLike, as_date, count_action, day_of, safe_ratio, time_between_days
+from feedpulse.plans.slices import attribute_maxima
 
 
 def monday_of(day: F.Column) -> F.Column:
@@ -98,7 +99,7 @@ def _first_days(user_days: DataFrame) -> DataFrame:
 
 def retention_by_source(feed: DataFrame) -> DataFrame:
     """Share of each first-day cohort, by the cohort day's source, active exactly ``k`` days later."""
-    per_day = feed.groupBy(day_of("time").alias("day"), "user_id").agg(F.max("source").alias("source"))
+    per_day = attribute_maxima(feed.withColumn("day", day_of("time")), ["day", "user_id"], ["source"])
     first = _first_days(per_day.select("day", "user_id"))
     cohort = per_day.join(first, "user_id").where(F.col("day") == F.col("first_day")).select(
         "user_id", F.col("first_day").alias("cohort_date"), "source"

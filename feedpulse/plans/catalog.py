@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import day_of
+from feedpulse.functions.columns import as_date, day_of
 from feedpulse.plans import aa, audience, experiments, ingest, kpis, reports, slices
 from feedpulse.session import dataset_tables
 from feedpulse.sources.logs import read_campaigns, read_experiments, read_feed, read_messages
@@ -49,6 +49,11 @@ def default_as_of(spark: SparkSession, data_dir: str) -> dt.date:
     return latest_event_day(read_feed(spark, data_dir)) + dt.timedelta(days=1)
 
 
+def _as_of(spark: SparkSession, data_dir: str, as_of) -> dt.date:
+    """An explicit report date, or the day after the latest event day when none is given."""
+    return as_date(as_of) if as_of is not None else default_as_of(spark, data_dir)
+
+
 def _date_range(spark: SparkSession, data_dir: str) -> tuple[dt.date, dt.date]:
     f = read_feed(spark, data_dir).select(day_of("time").alias("d"))
     m = read_messages(spark, data_dir).select(day_of("time").alias("d"))
@@ -68,38 +73,38 @@ def _ab_units(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERI
 # ---------------------------------------------------------------- KPIs and reports
 
 
-def feed_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.feed_kpis(read_feed(spark, data_dir), default_as_of(spark, data_dir))
+def feed_kpis(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    return kpis.feed_kpis(read_feed(spark, data_dir), _as_of(spark, data_dir, as_of))
 
 
-def feed_kpi_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.feed_kpi_series(read_feed(spark, data_dir), default_as_of(spark, data_dir))
+def feed_kpi_series(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    return kpis.feed_kpi_series(read_feed(spark, data_dir), _as_of(spark, data_dir, as_of))
 
 
-def feed_kpis_dod(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.feed_kpis_dod(read_feed(spark, data_dir), default_as_of(spark, data_dir))
+def feed_kpis_dod(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    return kpis.feed_kpis_dod(read_feed(spark, data_dir), _as_of(spark, data_dir, as_of))
 
 
-def messenger_kpis_dod(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.messenger_kpis_dod(read_messages(spark, data_dir), default_as_of(spark, data_dir))
+def messenger_kpis_dod(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    return kpis.messenger_kpis_dod(read_messages(spark, data_dir), _as_of(spark, data_dir, as_of))
 
 
-def cross_service_dau_dod(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_service_dau_dod(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     feed, msgs = _logs(spark, data_dir)
-    return kpis.cross_service_dau_dod(feed, msgs, default_as_of(spark, data_dir))
+    return kpis.cross_service_dau_dod(feed, msgs, _as_of(spark, data_dir, as_of))
 
 
-def feed_content_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.feed_content_series(read_feed(spark, data_dir), default_as_of(spark, data_dir))
+def feed_content_series(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    return kpis.feed_content_series(read_feed(spark, data_dir), _as_of(spark, data_dir, as_of))
 
 
-def messenger_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.messenger_series(read_messages(spark, data_dir), default_as_of(spark, data_dir))
+def messenger_series(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    return kpis.messenger_series(read_messages(spark, data_dir), _as_of(spark, data_dir, as_of))
 
 
-def cross_service_dau_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_service_dau_series(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     feed, msgs = _logs(spark, data_dir)
-    return kpis.cross_service_dau_series(feed, msgs, default_as_of(spark, data_dir))
+    return kpis.cross_service_dau_series(feed, msgs, _as_of(spark, data_dir, as_of))
 
 
 def cross_service_dau_no_lookahead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,25 +121,25 @@ def _publish(spark: SparkSession, df: DataFrame, path: str, key: str, value) ->
     return back.select(*[F.col(c).cast(t) for c, t in df.dtypes])
 
 
-def report_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_series(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     feed, msgs = _logs(spark, data_dir)
-    return reports.report_series(feed, msgs, default_as_of(spark, data_dir))
+    return reports.report_series(feed, msgs, _as_of(spark, data_dir, as_of))
 
 
-def feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_report(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Build the feed report row and its chart data, store both per report date, return the row."""
     feed = read_feed(spark, data_dir)
-    as_of = default_as_of(spark, data_dir)
+    as_of = _as_of(spark, data_dir, as_of)
     root = dataset_tables(spark, data_dir)
     chart = kpis.feed_kpi_series(feed, as_of).withColumn("report_date", F.lit(as_of))
     overwrite_partitions(chart, f"{root}/feed_report_chart", ["report_date"])
     return _publish(spark, reports.feed_report(feed, as_of), f"{root}/feed_report", "report_date", as_of)
 
 
-def app_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_report(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Build the whole-app report row and its chart data, store both per report date, return the row."""
     feed, msgs = _logs(spark, data_dir)
-    as_of = default_as_of(spark, data_dir)
+    as_of = _as_of(spark, data_dir, as_of)
     root = dataset_tables(spark, data_dir)
     chart = reports.report_series(feed, msgs, as_of).withColumn("report_date", F.lit(as_of))
     overwrite_partitions(chart, f"{root}/report_series", ["report_date"])
@@ -193,21 +198,22 @@ def run_daily_etl(spark: SparkSession, data_dir: str, day: dt.date, path: str |
     return _write_slices(spark, slices.daily_slices(feed, msgs, day, day), path, day, day)
 
 
-def daily_slices_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_daily_etl(spark, data_dir, latest_event_day(read_feed(spark, data_dir)))
+def daily_slices_etl(spark: SparkSession, data_dir: str, day: dt.date | str | None = None) -> DataFrame:
+    d = as_date(day) if day is not None else latest_event_day(read_feed(spark, data_dir))
+    return run_daily_etl(spark, data_dir, d)
 
 
-def daily_slices_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the whole range of event days in one plan (each day as the daily ETL computes it)."""
+def daily_slices_backfill(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Backfill ``start … end`` (default: every event day) in one plan, each day as the daily ETL computes it."""
     feed, msgs = _logs(spark, data_dir)
-    lo, hi = _date_range(spark, data_dir)
+    lo, hi = (as_date(start), as_date(end)) if start is not None and end is not None else _date_range(spark, data_dir)
     path = slice_table(spark, data_dir, "slices_backfill")
     return _write_slices(spark, slices.daily_slices(feed, msgs, lo, hi), path, lo, hi)
 
 
-def daily_slices_inbound(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_slices_inbound(spark: SparkSession, data_dir: str, day: dt.date | str | None = None) -> DataFrame:
     feed, msgs = _logs(spark, data_dir)
-    d = latest_event_day(feed)
+    d = as_date(day) if day is not None else latest_event_day(feed)
     path = slice_table(spark, data_dir, "slices_inbound")
     return _write_slices(spark, slices.inbound_slices(feed, msgs, d, d), path, d, d)
 

@@ -107,9 +107,9 @@ def welch_by_role(units: DataFrame, value_col: str, by: Sequence[str] = ("experi
 
 
 def mann_whitney_by_role(units: DataFrame, value_col: str, by: Sequence[str] = ("experiment_id",)) -> DataFrame:
-    arms = units.groupBy(*by).agg(*_arm_columns(units, by))
-    res = mann_whitney(units, value_col, "role", "control", "treatment", by)
-    return arms.join(res, list(by), "left").select(
+    # the arm numbers are constant per experiment, so carrying them as keys adds no groups
+    res = mann_whitney(units, value_col, "role", "control", "treatment", [*by, "control", "treatment"])
+    return res.select(
         *by, F.col("control").cast("int"), F.col("treatment").cast("int"),
         F.coalesce(F.col("n_control"), F.lit(0)).cast("long").alias("n_control"),
         F.coalesce(F.col("n_treatment"), F.lit(0)).cast("long").alias("n_treatment"),

@@ -30,27 +30,47 @@ def _period(df: DataFrame, start: DateLike | None, end: DateLike | None) -> Data
     return df if start is None else df.where(time_between_days(start, end))
 
 
+def attribute_maxima(rows: DataFrame, keys: Sequence[str], attrs: Sequence[str] = ATTRS) -> DataFrame:
+    """Independent maxima of the attributes per key (NULLs ignored), without sorting raw rows.
+
+    A string maximum cannot be kept in Spark's hash aggregation buffer, so taking it over raw
+    events would sort every event. Distinct attribute combinations are first reduced with a
+    hash aggregation (strings as keys), and only those few rows per key are sort-aggregated.
+    """
+    combos = rows.groupBy(*keys, *attrs).agg(F.count(F.lit(1)).alias("_n"))
+    # Referring to the reducing pass's count (always > 0) keeps the optimizer from folding that
+    # pass into the maxima, which it would otherwise do since max ignores duplicates.
+    return combos.groupBy(*keys).agg(*[F.max(F.when(F.col("_n") > 0, F.col(a))).alias(a) for a in attrs])
+
+
 def feed_user_day(feed: DataFrame, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
-    """Per ``(event_date, user_id)``: likes, views and independent maxima of gender, age, os."""
-    return _period(feed, start, end).groupBy(day_of("time").alias("event_date"), "user_id").agg(
+    """Per ``(event_date, user_id)``: likes, views and independent maxima of gender, age, os.
+
+    One scan: events are hash-aggregated per user-day and attribute combination, then the
+    few combinations per user-day are summed and their attribute maxima taken (see
+    ``attribute_maxima`` for why the string maximum is not taken over raw events).
+    """
+    rows = _period(feed, start, end).withColumn("event_date", day_of("time"))
+    combos = rows.groupBy("event_date", "user_id", *ATTRS).agg(
         count_action("like").alias("likes"),
         count_action("view").alias("views"),
-        F.max("gender").alias("gender"),
-        F.max("age").alias("age"),
-        F.max("os").alias("os"),
-    ).select("event_date", "user_id", "likes", "views", *ATTRS)
+    )
+    return combos.groupBy("event_date", "user_id").agg(
+        F.sum("likes").cast("long").alias("likes"),
+        F.sum("views").cast("long").alias("views"),
+        *[F.max(a).alias(a) for a in ATTRS],
+    )
 
 
 def message_user_day(messages: DataFrame, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
     """Per sender and day: messages_sent, users_sent and the sender-based received counters."""
     rows = _period(messages, start, end).withColumn("event_date", day_of("time"))
-    per_sender = rows.groupBy("event_date", "user_id").agg(
-        F.count("receiver_id").alias("messages_sent"),
+    combos = rows.groupBy("event_date", "user_id", "receiver_id", *ATTRS).agg(F.count(F.lit(1)).alias("_n"))
+    per_sender = combos.groupBy("event_date", "user_id").agg(
+        F.sum(F.when(F.col("receiver_id").isNotNull(), F.col("_n")).otherwise(0)).alias("messages_sent"),
         F.count_distinct("receiver_id").alias("users_sent"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.max("gender").alias("gender"),
-        F.max("age").alias("age"),
-        F.max("os").alias("os"),
+        F.sum("_n").alias("_rows"),
+        *[F.max(a).alias(a) for a in ATTRS],
     )
     receivers = (
         rows.where(F.col("receiver_id").isNotNull())
@@ -156,9 +176,7 @@ def inbound_slices(feed: DataFrame, messages: DataFrame, start: DateLike, end: D
     ).drop("messages_received", "users_received")
     f_rows = _period(feed, start, end).select(day_of("time").alias("event_date"), "user_id", *ATTRS)
     m_rows = _period(messages, start, end).select(day_of("time").alias("event_date"), "user_id", *ATTRS)
-    attrs = f_rows.unionByName(m_rows).groupBy("event_date", "user_id").agg(
-        *[F.max(a).alias(a) for a in ATTRS]
-    ).withColumn("_known", F.lit(True))
+    attrs = attribute_maxima(f_rows.unionByName(m_rows), ["event_date", "user_id"]).withColumn("_known", F.lit(True))
     got = (
         _period(messages, start, end)
         .where(F.col("receiver_id").isNotNull())
