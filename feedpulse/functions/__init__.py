@@ -4,9 +4,12 @@ from feedpulse.functions.columns import (
     as_date,
     count_action,
     day_of,
+    in_arms,
+    on_day,
     pct_change,
     safe_ratio,
     time_between_days,
+    trailing_days,
     ts_literal,
 )
 from feedpulse.functions.hashing import poisson1, uniform01, xxh64_bucket, xxh64_u64
@@ -16,12 +19,15 @@ __all__ = [
     "as_date",
     "count_action",
     "day_of",
+    "in_arms",
+    "on_day",
     "normal_two_sided_p",
     "pct_change",
     "poisson1",
     "safe_ratio",
     "student_t_two_sided_p",
     "time_between_days",
+    "trailing_days",
     "ts_literal",
     "uniform01",
     "xxh64_bucket",

@@ -4,6 +4,7 @@ from feedpulse.operators.bootstrap import bootstrap_difference, poisson_bootstra
 from feedpulse.operators.describe import describe_by, exact_quantiles
 from feedpulse.operators.histogram import shared_edge_histogram
 from feedpulse.operators.mann_whitney import mann_whitney
+from feedpulse.operators.preview import preview
 from feedpulse.operators.ranks import dense_index, exclusive_prefix_sum, mid_ranks
 from feedpulse.operators.subsample import subsample_without_replacement
 from feedpulse.operators.welch import welch_ttest
@@ -17,6 +18,7 @@ __all__ = [
     "mann_whitney",
     "mid_ranks",
     "poisson_bootstrap",
+    "preview",
     "shared_edge_histogram",
     "subsample_without_replacement",
     "welch_ttest",

@@ -239,6 +239,20 @@ def slices_late_rerun(spark: SparkSession, data_dir: str, mark: dt.datetime | No
     )
 
 
+def daily_run(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
+    """The scheduled daily work for one report date: the ETL of ``D`` and both reports.
+
+    Each part writes its own table; the returned DataFrames are what was written.
+    """
+    report_date = _as_of(spark, data_dir, as_of)
+    d = report_date - dt.timedelta(days=1)
+    return {
+        "slices": run_daily_etl(spark, data_dir, d),
+        "feed_report": feed_report(spark, data_dir, report_date),
+        "app_report": app_report(spark, data_dir, report_date),
+    }
+
+
 # ---------------------------------------------------------------- ingestion
 
 

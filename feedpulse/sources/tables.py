@@ -24,6 +24,21 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] =
     )
 
 
+def write_slices(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write slice rows partitioned by ``event_date``.
+
+    ``overwrite`` (the default) replaces exactly the days present, so retries and reruns are
+    idempotent; ``append`` adds rows as a plain accumulating load would (a retried append
+    loads a day twice, which is why it is not the default).
+    """
+    if mode == "overwrite":
+        overwrite_partitions(df, path, ["event_date"])
+    elif mode == "append":
+        df.write.mode("append").partitionBy("event_date").parquet(path)
+    else:
+        raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
