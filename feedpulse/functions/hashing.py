@@ -1,4 +1,4 @@
-"""Hash-derived values: the reference bucket hash and reproducible random draws.
+"""Hash-derived values: the experiment bucket hash and reproducible random draws.
 
 Random draws are pure functions of ``(seed, keys…)`` through Spark's ``xxhash64``, so a
 seeded result does not depend on partitioning, task order or retries: a recomputed task
@@ -81,7 +81,7 @@ _BUCKET_UDFS: dict[int, object] = {}
 def xxh64_bucket(col: str | Column, n: int = 50) -> Column:
     """``XXH64(seed 0)`` of a BIGINT's 8 bytes read as unsigned, modulo ``n``.
 
-    This is the bucket rule of the experiment notebooks. Spark's own ``xxhash64`` is
+    This is the experiment bucket rule. Spark's own ``xxhash64`` is
     seeded with 42 and signed, so it assigns different buckets; the exact rule needs
     unsigned 64-bit wrap-around arithmetic, which ANSI SQL integer operators reject,
     hence an Arrow-batched pandas UDF over NumPy ``uint64`` vectors. It runs once per

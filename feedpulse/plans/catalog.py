@@ -7,7 +7,7 @@ Parameters default to the standard analysis of the data at hand:
   the latest day with feed rows;
 * the daily ETL processes that day ``D``; backfills and all-days views cover every day;
 * the A/B analysis is experiment 2, the A/A check experiment 1, the campaign 103 and the
-  audience drop 2024-06-22 (the cases the original analyses studied).
+  audience drop 2024-06-22 (the standard cases of the analysis).
 
 Jobs that own a table (ETL, ingestion, reports, verdicts) write it under
 ``dataset_tables(spark, data_dir)`` with dynamic partition overwrite and return what they

@@ -5,7 +5,7 @@ expand-and-aggregate pass for all three dimensions. Aggregating before the merge
 the join at user-day grain, and every key carries ``event_date``, so a date range is a
 backfill in one plan and days never mix.
 
-``messages_received`` / ``users_received`` follow the original report's rule by default:
+``messages_received`` / ``users_received`` follow the slice table's established rule by default:
 both equal the sender's own row count when the sender also appears as a receiver that
 day, else 0, and receive-only users get no row. ``inbound_slices`` gives the true
 received counts instead.

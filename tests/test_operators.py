@@ -16,7 +16,7 @@ from feedpulse.operators.ranks import dense_index, exclusive_prefix_sum, mid_ran
 from feedpulse.operators.subsample import SampleTooLarge, subsample_without_replacement
 
 
-def test_xxh64_matches_reference_implementation(spark):
+def test_xxh64_matches_xxhash_library(spark):
     ids = [0, 1, 2, 7, 123456789012345, 2**63 - 1, -1, -(2**63)]
     want = [xxhash.xxh64_intdigest(i.to_bytes(8, "little", signed=True), seed=0) for i in ids]
     assert [int(v) for v in xxh64_int64(np.array(ids, dtype=np.int64))] == want
