@@ -27,11 +27,13 @@ def shared_edge_histogram(
     Output: group columns, ``bin``, ``bin_low``, ``bin_high``, ``count_col``.
     """
     groups = list(group_cols)
-    v = F.col(value_col).cast("double")
     if high is None:
-        hi = df.select(F.max(F.col(value_col).cast("double"))).scalar()
+        # one scalar subquery, carried as a column so every use shares it
+        hi_expr = df.select(F.max(F.col(value_col).cast("double"))).scalar()
     else:
-        hi = F.lit(float(high))
+        hi_expr = F.lit(float(high))
+    base = df.select(*groups, F.col(value_col).cast("double").alias("_v")).withColumn("_hi", hi_expr)
+    v, hi = F.col("_v"), F.col("_hi")
     lo = F.lit(float(low))
     n = F.lit(bins)
 
@@ -48,12 +50,15 @@ def shared_edge_histogram(
         .otherwise(guess)
     )
     counts = (
-        df.where(F.col(value_col).isNotNull())
+        base.where(v.isNotNull())
         .withColumn("bin", fixed.cast("int"))
         .groupBy(*groups, "bin")
         .agg(F.count(F.lit(1)).alias(count_col))
     )
-    grid = df.select(*groups).distinct().withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    grid = (
+        base.select(*groups, "_hi").distinct()
+        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    )
     g, c = grid.alias("g"), counts.alias("c")
     # group values may be NULL (a NULL segment is its own group), so match them null-safely
     cond = [F.col(f"g.{k}").eqNullSafe(F.col(f"c.{k}")) for k in groups] + [F.col("g.bin") == F.col("c.bin")]
@@ -62,8 +67,8 @@ def shared_edge_histogram(
         .select(
             *[F.col(f"g.{k}").alias(k) for k in groups],
             F.col("g.bin").cast("int").alias("bin"),
-            edge(F.col("g.bin")).alias("bin_low"),
-            edge(F.col("g.bin") + F.lit(1)).alias("bin_high"),
+            (lo + (F.col("g._hi") - lo) * F.col("g.bin").cast("double") / n.cast("double")).alias("bin_low"),
+            (lo + (F.col("g._hi") - lo) * (F.col("g.bin") + 1).cast("double") / n.cast("double")).alias("bin_high"),
             F.coalesce(F.col(f"c.{count_col}"), F.lit(0)).cast("long").alias(count_col),
         )
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import DateLike, as_date, count_action, day_of, safe_ratio, time_between_days
 from feedpulse.plans.slices import attribute_maxima
+from feedpulse.session import materialize
 
 
 def monday_of(day: F.Column) -> F.Column:
@@ -99,7 +100,7 @@ def _first_days(user_days: DataFrame) -> DataFrame:
 
 def retention_by_source(feed: DataFrame) -> DataFrame:
     """Share of each first-day cohort, by the cohort day's source, active exactly ``k`` days later."""
-    per_day = attribute_maxima(feed.withColumn("day", day_of("time")), ["day", "user_id"], ["source"])
+    per_day = materialize(attribute_maxima(feed.withColumn("day", day_of("time")), ["day", "user_id"], ["source"]))
     first = _first_days(per_day.select("day", "user_id"))
     cohort = per_day.join(first, "user_id").where(F.col("day") == F.col("first_day")).select(
         "user_id", F.col("first_day").alias("cohort_date"), "source"
@@ -130,13 +131,13 @@ def cohort_quality(feed: DataFrame, campaign_source: str, start: DateLike, end:
                    target_country: str | None = None) -> DataFrame:
     """Size, day-1 / day-7 retention and first-week CTR of a campaign's cohort against all other users."""
     day = day_of("time")
-    per_day = feed.groupBy(day.alias("day"), "user_id").agg(
+    per_day = materialize(feed.groupBy(day.alias("day"), "user_id").agg(
         count_action("like").alias("likes"),
         count_action("view").alias("views"),
         F.max((F.col("source") == F.lit(campaign_source)).cast("int")).alias("_has_source"),
         (F.max((F.col("country") == F.lit(target_country)).cast("int")) if target_country is not None
          else F.lit(1)).alias("_has_country"),
-    )
+    ))
     first = _first_days(per_day.select("day", "user_id"))
     last_day = per_day.select(F.max("day")).scalar()
     s, e = as_date(start), as_date(end)
@@ -196,7 +197,7 @@ def audience_drop(feed: DataFrame, day: DateLike, dims: Sequence[str] = AUDIENCE
 
 def weekly_audience(feed: DataFrame) -> DataFrame:
     """Per Monday week: new users (first active week), old users (seen earlier) and gone users (active last week only)."""
-    weeks = feed.select(monday_of(day_of("time")).alias("week_start"), "user_id").distinct()
+    weeks = materialize(feed.select(monday_of(day_of("time")).alias("week_start"), "user_id").distinct())
     first = weeks.groupBy("user_id").agg(F.min("week_start").alias("_first"))
     active = weeks.join(first, "user_id").groupBy("week_start").agg(
         F.count_if(F.col("week_start") == F.col("_first")).alias("new_users"),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import as_date, day_of
 from feedpulse.plans import aa, audience, experiments, ingest, kpis, reports, slices
-from feedpulse.session import dataset_tables
+from feedpulse.session import dataset_tables, materialize
 from feedpulse.sources.logs import read_campaigns, read_experiments, read_feed, read_messages
 from feedpulse.sources.tables import overwrite_partitions
 
@@ -65,9 +65,12 @@ def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_feed(spark, data_dir), read_messages(spark, data_dir)
 
 
-def _ab_units(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, segments=()) -> DataFrame:
+def _ab_units(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, segments=(),
+              shared: bool = False) -> DataFrame:
+    """The experiment's units; ``shared=True`` checkpoints them for jobs that read them in several branches."""
     exps = experiments.experiments_from_registry(read_experiments(spark, data_dir), [experiment_id])
-    return experiments.experiment_units(read_feed(spark, data_dir), exps, segments)
+    units = experiments.experiment_units(read_feed(spark, data_dir), exps, segments)
+    return materialize(units) if shared else units
 
 
 # ---------------------------------------------------------------- KPIs and reports
@@ -337,15 +340,15 @@ def pooled_ctr_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.arm_summary(_ab_units(spark, data_dir)).drop("experiment_id")
+    return experiments.arm_summary(_ab_units(spark, data_dir, shared=True)).drop("experiment_id")
 
 
 def ctr_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.ctr_histogram(_ab_units(spark, data_dir)).drop("experiment_id")
+    return experiments.ctr_histogram(_ab_units(spark, data_dir, shared=True)).drop("experiment_id")
 
 
 def ctr_segment_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    units = _ab_units(spark, data_dir, segments=experiments.SEGMENTS)
+    units = _ab_units(spark, data_dir, segments=experiments.SEGMENTS, shared=True)
     return experiments.ctr_segment_histogram(units).drop("experiment_id")
 
 
@@ -356,7 +359,7 @@ def smoothed_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smoothed_ctr_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.smoothed_ctr_histogram(_ab_units(spark, data_dir)).drop("experiment_id")
+    return experiments.smoothed_ctr_histogram(_ab_units(spark, data_dir, shared=True)).drop("experiment_id")
 
 
 def welch_ttest_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,16 +372,16 @@ def welch_ttest_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smoothed_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
-    sm = experiments.smoothed_ctr(_ab_units(spark, data_dir))
+    sm = experiments.smoothed_ctr(_ab_units(spark, data_dir, shared=True))
     return experiments.welch_by_role(sm, "smoothed_ctr").drop("experiment_id")
 
 
 def mann_whitney_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.mann_whitney_by_role(_ab_units(spark, data_dir), "ctr").drop("experiment_id")
+    return experiments.mann_whitney_by_role(_ab_units(spark, data_dir, shared=True), "ctr").drop("experiment_id")
 
 
 def ctr_midranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.ctr_midranks(_ab_units(spark, data_dir)).select("exp_group", "user_id", "ctr", "mid_rank")
+    return experiments.ctr_midranks(_ab_units(spark, data_dir, shared=True)).select("exp_group", "user_id", "ctr", "mid_rank")
 
 
 def bucket_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,7 +400,7 @@ def bucket_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = experiments.bucket_ctr(_ab_units(spark, data_dir))
+    b = experiments.bucket_ctr(_ab_units(spark, data_dir, shared=True))
     return experiments.mann_whitney_by_role(b, "bucket_ctr").drop("experiment_id")
 
 
@@ -412,7 +415,7 @@ def bootstrap_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    reps = experiments.bootstrap_replicates(_ab_units(spark, data_dir), BOOTSTRAP_REPLICATES, SEED)
+    reps = experiments.bootstrap_replicates(_ab_units(spark, data_dir, shared=True), BOOTSTRAP_REPLICATES, SEED)
     return experiments.bootstrap_histogram(reps).drop("experiment_id")
 
 
@@ -432,7 +435,7 @@ def ab_test_run(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPE
 
 def experiment_tests_all(spark: SparkSession, data_dir: str) -> DataFrame:
     exps = experiments.experiments_from_registry(read_experiments(spark, data_dir))
-    units = experiments.experiment_units(read_feed(spark, data_dir), exps)
+    units = materialize(experiments.experiment_units(read_feed(spark, data_dir), exps))
     return experiments.deterministic_tests(units).select(
         "experiment_id", "test", "n_control", "n_treatment", "statistic", "p_value", "reject"
     )

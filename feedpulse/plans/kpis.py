@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.session import materialize
 from feedpulse.functions.columns import (
     DateLike,
     as_date,
@@ -202,7 +203,7 @@ def kpi_dod_history(feed: DataFrame, messages: DataFrame) -> DataFrame:
     md = messages.groupBy(day_of("time").alias("observation_date")).agg(F.count_distinct("user_id").alias("senders"))
     xd = cross_service_user_days(feed, messages).groupBy("observation_date").agg(F.count(F.lit(1)).alias("app_dau"))
     metrics = ["likes", "views", "unique_posts", "senders", "app_dau"]
-    daily = (
+    daily = materialize(
         fd.join(md, "observation_date", "full_outer")
         .join(xd, "observation_date", "left")
         .fillna(0, subset=metrics)

@@ -60,6 +60,17 @@ def fresh_shared_path(spark: SparkSession, name: str) -> str:
     return shared_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used for small intermediate tables (user-days, experiment units, daily aggregates) that
+    several branches of a job read: the events are scanned once, and the lineage is cut, so
+    a lost executor recomputes from the checkpoint rather than from the raw logs.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     root = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
     if root.startswith("file:"):
