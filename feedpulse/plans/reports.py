@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import DateLike, as_date, day_of, safe_ratio, time_between_days
 from feedpulse.plans import kpis
+from feedpulse.session import materialize
 
 DATE_FMT = "dd/MM/yyyy"
 
@@ -60,32 +61,56 @@ def feed_report(feed: DataFrame, as_of: DateLike, days: int = 7) -> DataFrame:
     return out.withColumn("report_text", text)
 
 
+def trailing_daily(feed: DataFrame, messages: DataFrame, as_of: DateLike, days: int = 7) -> DataFrame:
+    """Every daily figure of both reports for ``D − days + 1 … D``, one row per day with any row.
+
+    Materialized (a few rows), so the report row, its day-over-day changes and the chart data
+    all come from one scan of each log.
+    """
+    start, end = kpis._days(as_of, days)
+    fd = kpis.feed_daily(feed, start, end).withColumn("_feed", F.lit(True))
+    md = kpis.messenger_series(messages, as_of, days)
+    xd = kpis.cross_service_dau_series(feed, messages, as_of, days).withColumnRenamed("dau", "app_dau")
+    joined = fd.join(md, "observation_date", "full_outer").join(xd, "observation_date", "left")
+    counters = ["dau", "likes", "views", "unique_posts", "messages_sent", "message_count", "app_dau"]
+    return materialize(
+        joined.select(
+            "observation_date",
+            F.coalesce(F.col("_feed"), F.lit(False)).alias("has_feed"),
+            F.col("messages_sent").isNotNull().alias("has_messages"),
+            *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counters],
+        )
+    )
+
+
 def app_report(feed: DataFrame, messages: DataFrame, as_of: DateLike, days: int = 7) -> DataFrame:
     """Feed, messenger and cross-service figures of ``D`` with their change, as one row."""
     d = kpis.observation_day(as_of)
+    prev = d - dt.timedelta(days=1)
+    daily = trailing_daily(feed, messages, as_of, max(days, 2))
+    on_d = F.col("observation_date") == F.lit(d)
+    on_prev = F.col("observation_date") == F.lit(prev)
+
+    def at(col, cond):
+        return F.coalesce(F.max(F.when(cond, F.col(col))), F.lit(0)).cast("long")
+
     start = d - dt.timedelta(days=days - 1)
-    feed_part = kpis.feed_kpis_dod(feed, as_of)
-    msg = kpis.messenger_kpis_dod(messages, as_of)
-    xs = kpis.cross_service_dau_dod(feed, messages, as_of)
-    bounds = feed.where(time_between_days(start, d)).agg(
-        F.min(day_of("time")).alias("period_start"), F.max(day_of("time")).alias("period_end")
+    in_period = F.col("has_feed") & (F.col("observation_date") >= F.lit(start))
+    agg = daily.agg(
+        *[at(c, on_d).alias(c) for c in ["likes", "views", "unique_posts", "messages_sent", "app_dau"]],
+        *[at(c, on_prev).alias(f"_prev_{c}") for c in ["likes", "views", "unique_posts", "messages_sent", "app_dau"]],
+        F.min(F.when(in_period, F.col("observation_date"))).alias("period_start"),
+        F.max(F.when(in_period, F.col("observation_date"))).alias("period_end"),
     )
-    # every part is a one-row aggregate; scalar subqueries put them side by side without a join
-    out = feed_part.select(
-        "report_date",
-        "observation_date",
-        "likes",
-        "likes_diff",
-        "views",
-        "views_diff",
-        "unique_posts",
-        "post_diff",
-        msg.select("messages_sent").scalar().alias("messages_sent"),
-        msg.select("messages_diff").scalar().alias("messages_diff"),
-        xs.select("dau").scalar().alias("dau"),
-        xs.select("dau_diff").scalar().alias("dau_diff"),
-        bounds.select("period_start").scalar().alias("period_start"),
-        bounds.select("period_end").scalar().alias("period_end"),
+    out = agg.select(
+        F.lit(as_date(as_of)).alias("report_date"),
+        F.lit(d).alias("observation_date"),
+        "likes", kpis.pct_change("likes", "_prev_likes").alias("likes_diff"),
+        "views", kpis.pct_change("views", "_prev_views").alias("views_diff"),
+        "unique_posts", kpis.pct_change("unique_posts", "_prev_unique_posts").alias("post_diff"),
+        "messages_sent", kpis.pct_change("messages_sent", "_prev_messages_sent").alias("messages_diff"),
+        F.col("app_dau").alias("dau"), kpis.pct_change("app_dau", "_prev_app_dau").alias("dau_diff"),
+        "period_start", "period_end",
     )
 
     def pct(c):
@@ -115,10 +140,12 @@ def _long(df: DataFrame, report: str, metrics: list[str]) -> DataFrame:
 
 def report_series(feed: DataFrame, messages: DataFrame, as_of: DateLike, days: int = 7) -> DataFrame:
     """Chart data of both reports; days without rows give no row."""
-    start, end = kpis._days(as_of, days)
-    daily = kpis.feed_daily(feed, start, end).withColumn("ctr", F.bround(safe_ratio("likes", "views"), 3))
-    feed_rows = _long(daily, "feed", ["dau", "likes", "views", "ctr"])
-    app_feed = _long(daily, "app", ["likes", "views", "unique_posts"])
-    app_msg = _long(kpis.messenger_series(messages, as_of, days), "app", ["messages_sent"])
-    app_dau = _long(kpis.cross_service_dau_series(feed, messages, as_of, days), "app", ["dau"])
+    daily = trailing_daily(feed, messages, as_of, days)
+    feed_days = daily.where(F.col("has_feed")).withColumn("ctr", F.bround(safe_ratio("likes", "views"), 3))
+    feed_rows = _long(feed_days, "feed", ["dau", "likes", "views", "ctr"])
+    app_feed = _long(feed_days, "app", ["likes", "views", "unique_posts"])
+    app_msg = _long(daily.where(F.col("has_messages")), "app", ["messages_sent"])
+    app_dau = _long(daily.where(F.col("app_dau") > 0), "app", ["app_dau"]).withColumn(
+        "metric", F.lit("dau")
+    )
     return feed_rows.unionByName(app_feed).unionByName(app_msg).unionByName(app_dau)

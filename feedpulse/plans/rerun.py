@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedpulse.functions.columns import day_of, time_between_days, ts_literal
+from feedpulse.functions.columns import day_of, time_between_days
 from feedpulse.plans import slices
 from feedpulse.sources.tables import overwrite_partitions
 
@@ -27,15 +27,25 @@ MARK_SCHEMA = T.StructType(
 )
 
 
+def arrivals_by_day(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Latest arrival per event day over both logs (one row per calendar day)."""
+    both = feed.select(day_of("time").alias("d"), "received_at").unionByName(
+        messages.select(day_of("time").alias("d"), "received_at")
+    )
+    return both.groupBy("d").agg(F.max("received_at").alias("last"))
+
+
+def scan_marks(feed: DataFrame, messages: DataFrame, mark: dt.datetime) -> tuple[list[dt.date], dt.datetime | None]:
+    """Event days with rows received after ``mark``, and the latest arrival, in one pass over both logs."""
+    rows = arrivals_by_day(feed, messages).collect()
+    days = sorted(r["d"] for r in rows if r["d"] is not None and r["last"] is not None and r["last"] > mark)
+    latest = max((r["last"] for r in rows if r["last"] is not None), default=None)
+    return days, latest
+
+
 def affected_days(feed: DataFrame, messages: DataFrame, mark: dt.datetime) -> list[dt.date]:
     """Event days of rows received after ``mark`` in either log (at most one per calendar day)."""
-    m = ts_literal(mark)
-    days = (
-        feed.where(F.col("received_at") > m).select(day_of("time").alias("d"))
-        .unionByName(messages.where(F.col("received_at") > m).select(day_of("time").alias("d")))
-        .distinct()
-    )
-    return sorted(r["d"] for r in days.collect() if r["d"] is not None)
+    return scan_marks(feed, messages, mark)[0]
 
 
 def latest_arrival(feed: DataFrame, messages: DataFrame) -> dt.datetime | None:
@@ -65,8 +75,8 @@ def slices_for_days(feed: DataFrame, messages: DataFrame, days: list[dt.date]) -
 def rerun_late_days(spark: SparkSession, feed: DataFrame, messages: DataFrame, mark: dt.datetime,
                     table_path: str, marks_path: str) -> DataFrame:
     """Replace the affected days in the slice table, record the new mark, return the replaced rows."""
-    days = affected_days(feed, messages, mark)
-    new_mark = latest_arrival(feed, messages) or mark
+    days, latest = scan_marks(feed, messages, mark)
+    new_mark = latest or mark
     record = spark.createDataFrame([(mark, max(new_mark, mark), len(days))], MARK_SCHEMA)
     record.write.mode("append").parquet(marks_path)
     if not days:
