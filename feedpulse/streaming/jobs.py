@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from feedpulse.functions.columns import day_of
 from feedpulse.plans import audience, kpis, slices
-from feedpulse.session import dataset_tables, shared_path
+from feedpulse.session import dataset_tables, fresh_shared_path
 from feedpulse.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA, table_path
 from feedpulse.sources.tables import overwrite_partitions, table_exists
 
@@ -136,15 +136,23 @@ def read_output(spark: SparkSession, path: str, columns: Sequence[tuple[str, str
 
 
 def _locations(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
-    """Landing and output tables, and a checkpoint folder bound to that output.
+    """Landing and output tables, and the checkpoint folder that belongs to that output.
 
-    The checkpoint is keyed by the output location, so progress is only ever resumed
-    against the table it was recorded for.
+    The checkpoint's location is recorded beside the output. When the output table is
+    absent (never written, or removed) a new checkpoint is taken, so progress is only ever
+    resumed against the table it was recorded for; otherwise the recorded one is reused.
     """
     root = dataset_tables(spark, data_dir)
-    output = f"{root}/streams/{name}/output"
-    key = hashlib.sha1(output.encode()).hexdigest()[:16]
-    return f"{root}/streams/{name}/landing", output, shared_path(spark, "streams", f"{name}-{key}")
+    base = f"{root}/streams/{name}"
+    output, state = f"{base}/output", f"{base}/checkpoint_location"
+    checkpoint = None
+    if table_exists(spark, output) and table_exists(spark, state):
+        checkpoint = spark.read.parquet(state).first()["path"]
+    if checkpoint is None:
+        key = hashlib.sha1(output.encode()).hexdigest()[:12]
+        checkpoint = fresh_shared_path(spark, f"streams/{name}-{key}")
+        spark.createDataFrame([(checkpoint,)], "path string").coalesce(1).write.mode("overwrite").parquet(state)
+    return f"{base}/landing", output, checkpoint
 
 
 # ---------------------------------------------------------------- the four jobs

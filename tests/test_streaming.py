@@ -69,3 +69,15 @@ def test_messenger_stream_tables_live_under_dataset(spark, landing):
     out = jobs.messenger_activity_stream(spark, landing)
     assert {r.observation_date for r in out.collect()} == {DAY, DAY + dt.timedelta(days=1)}
     assert dataset_tables(spark, landing).startswith(warehouse_root(spark))
+
+
+def test_stream_restarts_cleanly_when_output_was_removed(spark, landing, tmp_path):
+    from feedpulse.session import WAREHOUSE_CONF
+
+    first = jobs.messenger_activity_stream(spark, landing).count()
+    old = spark.conf.get(WAREHOUSE_CONF)
+    spark.conf.set(WAREHOUSE_CONF, str(tmp_path / "other-warehouse"))
+    try:
+        assert jobs.messenger_activity_stream(spark, landing).count() == first
+    finally:
+        spark.conf.set(WAREHOUSE_CONF, old)
