@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.hashing import uniform01
-from feedpulse.operators.ranks import dense_index
+from feedpulse.operators.ranks import DEFAULT_ROWS_PER_RANGE, dense_index
+from feedpulse.session import materialize
 
 
 class SampleTooLarge(ValueError):
@@ -50,12 +51,14 @@ def _plan_samples(units: DataFrame, size: int, replicates: int, seed: int, arm_c
     Returns ``(indexed, arm_plan, plan, chosen)`` where ``chosen`` holds, per arm and
     replicate, the drawn indices: the sample itself, or its complement when ``size > N/2``.
     """
-    indexed = dense_index(units.select(arm_col, unit_col, *keep_cols), unit_col, [arm_col]).persist()
-    arm_sizes = {r[arm_col]: r["n"] for r in indexed.groupBy(arm_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+    # the units are read by several eager steps below: write them once
+    base = materialize(units.select(arm_col, unit_col, *keep_cols))
+    arm_sizes = {r[arm_col]: r["n"] for r in base.groupBy(arm_col).agg(F.count(F.lit(1)).alias("n")).collect()}
     short = {a: n for a, n in arm_sizes.items() if n < size}
     if short or not arm_sizes:
-        indexed.unpersist()
         raise SampleTooLarge(f"sample size {size} exceeds the eligible units of arms {short or arm_sizes}")
+    ranges = max(1, math.ceil(sum(arm_sizes.values()) / DEFAULT_ROWS_PER_RANGE))
+    indexed = dense_index(base, unit_col, [arm_col], ranges=ranges).persist()
 
     spark = units.sparkSession
     rows = []
