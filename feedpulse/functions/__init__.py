@@ -7,6 +7,7 @@ from feedpulse.functions.columns import (
     in_arms,
     on_day,
     pct_change,
+    restrict_days,
     safe_ratio,
     time_between_days,
     trailing_days,
@@ -23,6 +24,7 @@ __all__ = [
     "on_day",
     "normal_two_sided_p",
     "pct_change",
+    "restrict_days",
     "poisson1",
     "safe_ratio",
     "student_t_two_sided_p",

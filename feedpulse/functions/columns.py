@@ -43,6 +43,19 @@ def time_between_days(start: DateLike, end: DateLike, col: str = "time") -> Colu
     return (c >= ts_literal(lo)) & (c < ts_literal(hi))
 
 
+def restrict_days(df, start: DateLike, end: DateLike, col: str = "time", partition_col: str = "event_date"):
+    """Keep the rows of ``start … end``.
+
+    The predicate on the timestamp is pushed into the Parquet scan; when the table is
+    partitioned by day (an ``event_date`` column, as in the clean tables the ingest jobs
+    write), the same bounds on that column prune whole partitions before any file is read.
+    """
+    cond = time_between_days(start, end, col)
+    if partition_col in df.columns:
+        cond = cond & F.col(partition_col).between(F.lit(as_date(start)), F.lit(as_date(end)))
+    return df.where(cond)
+
+
 def on_day(day: DateLike, col: str = "time") -> Column:
     """Rows of one calendar day."""
     return time_between_days(day, day, col)

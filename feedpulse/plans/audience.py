@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import DateLike, as_date, count_action, day_of, safe_ratio, time_between_days
+from feedpulse.functions.columns import DateLike, as_date, count_action, day_of, restrict_days, safe_ratio
 from feedpulse.plans.slices import attribute_maxima
 from feedpulse.session import materialize
 
@@ -179,7 +179,7 @@ def audience_drop(feed: DataFrame, day: DateLike, dims: Sequence[str] = AUDIENCE
     start = x - dt.timedelta(days=baseline_days)
     entries = [F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("dimension_value")) for d in dims]
     seg_days = (
-        feed.where(time_between_days(start, x))
+        restrict_days(feed, start, x)
         .select(day_of("time").alias("day"), "user_id", F.explode(F.array(*entries)).alias("_d"))
         .select("day", "user_id", "_d.dimension", "_d.dimension_value")
         .distinct()

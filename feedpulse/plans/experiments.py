@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import count_action, safe_ratio, time_between_days
+from feedpulse.functions.columns import count_action, restrict_days, safe_ratio
 from feedpulse.functions.hashing import xxh64_bucket
 from feedpulse.operators.bootstrap import bootstrap_difference, poisson_bootstrap, replicate_differences
 from feedpulse.operators.describe import describe_by
@@ -67,7 +67,7 @@ def experiment_units(feed: DataFrame, experiments: Sequence[Experiment], segment
     """Units of each experiment: ``experiment_id, exp_group, role, user_id, [segments…], likes, views, ctr``."""
     parts = []
     for e in experiments:
-        rows = feed.where(time_between_days(e.start, e.end) & F.col("exp_group").isin(e.control, e.treatment))
+        rows = restrict_days(feed, e.start, e.end).where(F.col("exp_group").isin(e.control, e.treatment))
         units = rows.groupBy("exp_group", "user_id", *segments).agg(
             count_action("like").alias("likes"), count_action("view").alias("views")
         )

@@ -15,16 +15,16 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.session import materialize
 from feedpulse.functions.columns import (
     DateLike,
     as_date,
     count_action,
     day_of,
     pct_change,
+    restrict_days,
     safe_ratio,
-    time_between_days,
 )
+from feedpulse.session import materialize
 
 
 def observation_day(as_of: DateLike) -> dt.date:
@@ -38,7 +38,7 @@ def _days(as_of: DateLike, days: int) -> tuple[dt.date, dt.date]:
 
 def feed_daily(feed: DataFrame, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
     """Per day with feed rows: ``dau, likes, views, unique_posts`` (posts touched by any action)."""
-    rows = feed if start is None else feed.where(time_between_days(start, end))
+    rows = feed if start is None else restrict_days(feed, start, end)
     return rows.groupBy(day_of("time").alias("observation_date")).agg(
         F.count_distinct("user_id").alias("dau"),
         count_action("like").alias("likes"),
@@ -50,7 +50,7 @@ def feed_daily(feed: DataFrame, start: DateLike | None = None, end: DateLike | N
 def feed_kpis(feed: DataFrame, as_of: DateLike, digits: int = 2) -> DataFrame:
     """Yesterday's snapshot; exactly one row even when ``D`` has no rows."""
     d = observation_day(as_of)
-    agg = feed.where(time_between_days(d, d)).agg(
+    agg = restrict_days(feed, d, d).agg(
         F.count_distinct("user_id").alias("dau"),
         count_action("like").alias("likes"),
         count_action("view").alias("views"),
@@ -85,7 +85,7 @@ def feed_content_series(feed: DataFrame, as_of: DateLike, days: int = 7) -> Data
 def _two_day(df: DataFrame, as_of: DateLike):
     d = observation_day(as_of)
     prev = d - dt.timedelta(days=1)
-    return df.where(time_between_days(prev, d)), day_of("time") == F.lit(d), day_of("time") == F.lit(prev), d
+    return restrict_days(df, prev, d), day_of("time") == F.lit(d), day_of("time") == F.lit(prev), d
 
 
 def feed_kpis_dod(feed: DataFrame, as_of: DateLike) -> DataFrame:
@@ -132,7 +132,7 @@ def messenger_kpis_dod(messages: DataFrame, as_of: DateLike) -> DataFrame:
 def messenger_series(messages: DataFrame, as_of: DateLike, days: int = 7) -> DataFrame:
     start, end = _days(as_of, days)
     return (
-        messages.where(time_between_days(start, end))
+        restrict_days(messages, start, end)
         .groupBy(day_of("time").alias("observation_date"))
         .agg(
             F.count_distinct("user_id").alias("messages_sent"),
@@ -148,7 +148,7 @@ def senders(messages: DataFrame) -> DataFrame:
 
 def feed_user_days(feed: DataFrame, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
     """Distinct ``(observation_date, user_id)`` of feed activity."""
-    rows = feed if start is None else feed.where(time_between_days(start, end))
+    rows = feed if start is None else restrict_days(feed, start, end)
     return rows.select(day_of("time").alias("observation_date"), "user_id").distinct()
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import DateLike, as_date, day_of, safe_ratio, time_between_days
+from feedpulse.functions.columns import DateLike, as_date, day_of, restrict_days, safe_ratio
 from feedpulse.plans import kpis
 from feedpulse.session import materialize
 
@@ -33,7 +33,7 @@ def feed_report(feed: DataFrame, as_of: DateLike, days: int = 7) -> DataFrame:
     start = d - dt.timedelta(days=days - 1)
     day = day_of("time")
     on_d = day == F.lit(d)
-    agg = feed.where(time_between_days(start, d)).agg(
+    agg = restrict_days(feed, start, d).agg(
         F.count_distinct(F.when(on_d, F.col("user_id"))).alias("dau"),
         F.count_if(on_d & (F.col("action") == "like")).alias("likes"),
         F.count_if(on_d & (F.col("action") == "view")).alias("views"),

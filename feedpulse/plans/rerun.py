@@ -69,7 +69,13 @@ def slices_for_days(feed: DataFrame, messages: DataFrame, days: list[dt.date]) -
     for lo, hi in _blocks(days):
         c = time_between_days(lo, hi)
         cond = c if cond is None else (cond | c)
-    return slices.daily_slices(feed.where(cond), messages.where(cond))
+
+    def keep(df: DataFrame) -> DataFrame:
+        if "event_date" in df.columns:  # day-partitioned table: prune partitions too
+            return df.where(cond & F.col("event_date").isin(days))
+        return df.where(cond)
+
+    return slices.daily_slices(keep(feed), keep(messages))
 
 
 def rerun_late_days(spark: SparkSession, feed: DataFrame, messages: DataFrame, mark: dt.datetime,

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import DateLike, count_action, day_of, time_between_days
+from feedpulse.functions.columns import DateLike, count_action, day_of, restrict_days
 
 COUNTERS = ["views", "likes", "messages_received", "messages_sent", "users_received", "users_sent"]
 DIMENSIONS = ["os", "gender", "age"]
@@ -27,7 +27,7 @@ ATTRS = ["gender", "age", "os"]
 
 
 def _period(df: DataFrame, start: DateLike | None, end: DateLike | None) -> DataFrame:
-    return df if start is None else df.where(time_between_days(start, end))
+    return df if start is None else restrict_days(df, start, end)
 
 
 def attribute_maxima(rows: DataFrame, keys: Sequence[str], attrs: Sequence[str] = ATTRS) -> DataFrame:

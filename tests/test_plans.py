@@ -52,3 +52,21 @@ def test_semi_join_against_distinct_senders(logs):
     _, feed, msgs = logs
     plan = _plan(kpis.cross_service_dau_series(feed, msgs, "2024-07-01"))
     assert "LeftSemi" in plan
+
+
+def test_day_partitioned_logs_prune_partitions(spark, logs, scratch):
+    d, feed, msgs = logs
+    from feedpulse.functions.columns import day_of
+    from feedpulse.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA
+
+    feed.withColumn("event_date", day_of("time")).write.partitionBy("event_date").parquet(f"{scratch}/feed_actions.parquet")
+    msgs.withColumn("event_date", day_of("time")).write.partitionBy("event_date").parquet(f"{scratch}/message_actions.parquet")
+    pfeed = spark.read.schema(FEED_SCHEMA).parquet(f"{scratch}/feed_actions.parquet")
+    pmsgs = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/message_actions.parquet")
+    assert "event_date" in pfeed.columns
+    day = dt.date(2024, 6, 30)
+    df = slices.daily_slices(pfeed, pmsgs, day, day)
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    want = slices.daily_slices(feed, msgs, day, day)
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, want.collect()))
