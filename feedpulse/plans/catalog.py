@@ -144,9 +144,11 @@ def app_report(spark: SparkSession, data_dir: str, as_of: dt.date | str | None =
     feed, msgs = _logs(spark, data_dir)
     as_of = _as_of(spark, data_dir, as_of)
     root = dataset_tables(spark, data_dir)
-    chart = reports.report_series(feed, msgs, as_of).withColumn("report_date", F.lit(as_of))
+    daily = reports.trailing_daily(feed, msgs, as_of)
+    chart = reports.report_series(feed, msgs, as_of, daily=daily).withColumn("report_date", F.lit(as_of))
     overwrite_partitions(chart, f"{root}/report_series", ["report_date"])
-    return _publish(spark, reports.app_report(feed, msgs, as_of), f"{root}/app_report", "report_date", as_of)
+    row = reports.app_report(feed, msgs, as_of, daily=daily)
+    return _publish(spark, row, f"{root}/app_report", "report_date", as_of)
 
 
 # ---------------------------------------------------------------- daily ETL and slices

@@ -83,11 +83,15 @@ def trailing_daily(feed: DataFrame, messages: DataFrame, as_of: DateLike, days:
     )
 
 
-def app_report(feed: DataFrame, messages: DataFrame, as_of: DateLike, days: int = 7) -> DataFrame:
-    """Feed, messenger and cross-service figures of ``D`` with their change, as one row."""
+def app_report(feed: DataFrame, messages: DataFrame, as_of: DateLike, days: int = 7,
+               daily: DataFrame | None = None) -> DataFrame:
+    """Feed, messenger and cross-service figures of ``D`` with their change, as one row.
+
+    ``daily`` may be a ``trailing_daily`` table already computed for the same ``as_of``.
+    """
     d = kpis.observation_day(as_of)
     prev = d - dt.timedelta(days=1)
-    daily = trailing_daily(feed, messages, as_of, max(days, 2))
+    daily = daily if daily is not None else trailing_daily(feed, messages, as_of, max(days, 2))
     on_d = F.col("observation_date") == F.lit(d)
     on_prev = F.col("observation_date") == F.lit(prev)
 
@@ -138,9 +142,12 @@ def _long(df: DataFrame, report: str, metrics: list[str]) -> DataFrame:
     ).select("report", "_m.metric", "observation_date", "_m.value")
 
 
-def report_series(feed: DataFrame, messages: DataFrame, as_of: DateLike, days: int = 7) -> DataFrame:
+def report_series(feed: DataFrame, messages: DataFrame, as_of: DateLike, days: int = 7,
+                  daily: DataFrame | None = None) -> DataFrame:
     """Chart data of both reports; days without rows give no row."""
-    daily = trailing_daily(feed, messages, as_of, days)
+    daily = daily if daily is not None else trailing_daily(feed, messages, as_of, days)
+    start, _ = kpis._days(as_of, days)
+    daily = daily.where(F.col("observation_date") >= F.lit(start))
     feed_days = daily.where(F.col("has_feed")).withColumn("ctr", F.bround(safe_ratio("likes", "views"), 3))
     feed_rows = _long(feed_days, "feed", ["dau", "likes", "views", "ctr"])
     app_feed = _long(feed_days, "app", ["likes", "views", "unique_posts"])

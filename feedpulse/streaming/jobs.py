@@ -4,9 +4,9 @@ Every row counts however late it lands, so no watermark may drop rows, and exact
 counts (DAU, touched posts) cannot be kept incrementally by Spark's streaming aggregation.
 Each job therefore runs one Structured Streaming query with a ``foreachBatch`` sink that:
 
-1. lands the micro-batch's rows in a landing table partitioned by ``(event_date,
-   batch_id)``, replacing that batch's partitions, so a replayed batch after a failure
-   overwrites instead of duplicating;
+1. lands the micro-batch's rows in its own folder ``batch_id=<id>`` of a landing table,
+   partitioned inside by ``event_date``; a replayed batch after a failure overwrites its
+   folder instead of duplicating rows;
 2. recomputes, with the same batch operator as the daily job, only the event days the
    micro-batch touched (read back by partition pruning), and replaces those days in the
    result table (dynamic partition overwrite).
@@ -35,6 +35,7 @@ from feedpulse.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA, table_path
 from feedpulse.sources.tables import overwrite_partitions, table_exists
 
 SourceFrames = dict[str, DataFrame]
+LANDING_SALT = 4
 
 
 def stream_source(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -83,21 +84,38 @@ class DayRecompute:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            days = set()
-            for log, schema in self.logs.items():
-                rows = batch.where(F.col("_log") == log).select(*schema.fieldNames())
-                rows = rows.withColumn("event_date", day_of("time")).withColumn("batch_id", F.lit(int(batch_id)))
-                touched = [r["event_date"] for r in rows.select("event_date").distinct().collect()]
-                if touched:
-                    overwrite_partitions(rows, self.landing(log), ["event_date", "batch_id"])
-                    days.update(d for d in touched if d is not None)
-            if days:
-                frames = {log: self.read_days(spark, log, sorted(days)) for log in self.logs}
-                overwrite_partitions(self.compute(frames), self.output_path, ["event_date"])
-        finally:
-            batch.unpersist()
+        days: set = set()
+        for log, schema in self.logs.items():
+            rows = batch.where(F.col("_log") == log).select(*schema.fieldNames()).withColumn("event_date", day_of("time"))
+            target = f"{self.landing(log)}/batch_id={int(batch_id)}"
+            # Spread the batch by day and a small salt: a few files per day, and a day holding
+            # most of the batch still splits over several tasks.
+            salt = F.pmod(F.xxhash64("user_id", "time"), F.lit(LANDING_SALT))
+            spread = rows.repartition(spark.sparkContext.defaultParallelism, "event_date", salt)
+            spread.write.mode("overwrite").partitionBy("event_date").parquet(target)
+            days.update(_partition_days(spark, target))
+        if days:
+            frames = {log: self.read_days(spark, log, sorted(days)) for log in self.logs}
+            overwrite_partitions(self.compute(frames), self.output_path, ["event_date"])
+
+
+def _partition_days(spark: SparkSession, path: str) -> list:
+    """Days present in a folder partitioned by ``event_date``, read from the folder names only."""
+    import datetime as dt
+
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("event_date="):
+            value = name.split("=", 1)[1]
+            if value != "__HIVE_DEFAULT_PARTITION__":
+                out.append(dt.date.fromisoformat(value))
+    return out
 
 
 def run_day_recompute_stream(spark: SparkSession, job: DayRecompute, sources: dict[str, str],
