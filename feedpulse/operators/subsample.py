@@ -26,12 +26,33 @@ class SampleTooLarge(ValueError):
     """An arm has fewer eligible units than the requested sample size."""
 
 
+_EULER_GAMMA = 0.5772156649015329  # Euler–Mascheroni constant
+
+
+def _harmonic(m: int) -> float:
+    """H_m = Σ_{j ≤ m} 1/j (asymptotic expansion beyond small m)."""
+    if m < 64:
+        return sum(1.0 / j for j in range(1, m + 1))
+    return math.log(m) + _EULER_GAMMA + 1 / (2 * m) - 1 / (12 * m * m)
+
+
+def _harmonic2(m: int) -> float:
+    """Σ_{j ≤ m} 1/j² (asymptotic expansion beyond small m)."""
+    if m < 64:
+        return sum(1.0 / (j * j) for j in range(1, m + 1))
+    return math.pi**2 / 6 - 1 / m + 1 / (2 * m * m) - 1 / (6 * m**3)
+
+
 def _draw_budget(n: int, k: int) -> int:
-    """Draws that collect ``k`` distinct of ``n`` coupons with overwhelming probability."""
+    """Draws that collect ``k`` distinct of ``n`` coupons with overwhelming probability.
+
+    Coupon collector: mean ``n (H_n − H_{n−k})``, variance ``n² (H²_n − H²_{n−k}) − mean``;
+    the budget is the mean plus eight standard deviations.
+    """
     if k <= 0:
         return 0
-    mean = sum(n / (n - i) for i in range(k))
-    var = sum(n * i / (n - i) ** 2 for i in range(k))
+    mean = n * (_harmonic(n) - _harmonic(n - k))
+    var = max(0.0, n * n * (_harmonic2(n) - _harmonic2(n - k)) - mean)
     return int(math.ceil(mean + 8.0 * math.sqrt(var))) + 16
 
 

@@ -91,14 +91,14 @@ def experiment_units(feed: DataFrame, experiments: Sequence[Experiment], segment
     return out
 
 
-def _arm_columns(units: DataFrame, by: Sequence[str]) -> list:
+def _arm_columns() -> list:
     """The experiment's arm numbers (constant per experiment, present even when one arm has no values)."""
     return [F.max("control").alias("control"), F.max("treatment").alias("treatment")]
 
 
 def welch_by_role(units: DataFrame, value_col: str, by: Sequence[str] = ("experiment_id",)) -> DataFrame:
     """Welch test of ``value_col`` control vs treatment per group, with the arm numbers."""
-    res = welch_ttest(units, value_col, "role", "control", "treatment", by, extra_aggs=_arm_columns(units, by))
+    res = welch_ttest(units, value_col, "role", "control", "treatment", by, extra_aggs=_arm_columns())
     return res.select(
         *by, F.col("control").cast("int"), F.col("treatment").cast("int"),
         F.col("n_control").cast("long"), F.col("n_treatment").cast("long"),
@@ -209,8 +209,8 @@ def smoothed_ctr_histogram(units: DataFrame, alpha: float = 5.0, bins: int = 50,
 
 def bootstrap_replicates(units: DataFrame, replicates: int = 2000, seed: int = 7,
                          by: Sequence[str] = ("experiment_id",)) -> DataFrame:
-    reps = poisson_bootstrap(units, arm_col="exp_group", replicates=replicates, seed=seed, by=[*by, "role"])
-    return reps
+    """Poisson bootstrap of each arm's pooled CTR: one row per (experiment, role, arm, replicate)."""
+    return poisson_bootstrap(units, arm_col="exp_group", replicates=replicates, seed=seed, by=[*by, "role"])
 
 
 def bootstrap_summary(reps: DataFrame, by: Sequence[str] = ("experiment_id",)) -> DataFrame:
