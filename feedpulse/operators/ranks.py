@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.session import materialize
+
 DEFAULT_ROWS_PER_RANGE = 2_000_000
 _RANGE = "_range_id"
 
@@ -56,6 +58,9 @@ def exclusive_prefix_sum(
     first). Adds one column ``<value><suffix>`` per value column.
     """
     parts = list(partition_cols)
+    if ranges is None:
+        # sizing the ranges reads the input; write it once so the sums do not recompute it
+        df = materialize(df)
     k = _range_count(df, rows_per_range, ranges)
     ranged = df.withColumn(_RANGE, _quantile_range(df, order_col, k))
     within = Window.partitionBy(*parts, _RANGE).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)

@@ -26,6 +26,7 @@ from feedpulse.operators.histogram import shared_edge_histogram
 from feedpulse.operators.mann_whitney import mann_whitney
 from feedpulse.operators.ranks import mid_ranks
 from feedpulse.operators.welch import welch_ttest
+from feedpulse.session import materialize
 
 SEGMENTS = ["os", "source", "gender", "country"]
 MAX_REGISTRY_ROWS = 100_000
@@ -269,7 +270,7 @@ def deterministic_tests(units: DataFrame, alpha: float = 0.05, smoothing: float
         )
 
     sm = smoothed_ctr(units, smoothing, by)
-    bk = bucket_ctr(units, buckets, by)
+    bk = materialize(bucket_ctr(units, buckets, by))  # two tests read it; hash the units once
     parts = [
         shape(welch_by_role(units, "ctr", by), "welch_ctr", "t"),
         shape(welch_by_role(sm, "smoothed_ctr", by), "welch_smoothed_ctr", "t"),
