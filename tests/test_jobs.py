@@ -192,3 +192,33 @@ def test_power_grows_with_lift(spark):
     units = _aa_units(spark, 700, seed=4)
     rows = sorted(aa.power_check(units, 2, 3, lifts=(0.0, 0.2), size=300, replicates=200, seed=1).collect())
     assert rows[0].lift == 0.0 and rows[1].power > rows[0].power
+
+
+def test_experiments_are_computed_independently(spark, sf):
+    from feedpulse.sources.logs import read_experiments
+
+    feed = read_feed(spark, sf)
+    exps = experiments.experiments_from_registry(read_experiments(spark, sf))
+    together = {(r.experiment_id, r.test): (r.n_control, r.statistic, r.p_value)
+                for r in experiments.deterministic_tests(experiments.experiment_units(feed, exps)).collect()}
+    for e in exps:
+        alone = experiments.deterministic_tests(experiments.experiment_units(feed, [e])).collect()
+        for r in alone:
+            n, stat, p = together[(e.experiment_id, r.test)]
+            assert n == r.n_control
+            assert (stat is None and r.statistic is None) or stat == pytest.approx(r.statistic)
+            assert (p is None and r.p_value is None) or p == pytest.approx(r.p_value)
+
+
+def test_registry_overlap_counts_units_in_each_experiment(spark):
+    from tests.helpers import experiment_rows, feed_rows, ts
+
+    d = dt.date(2024, 6, 1)
+    # made-up registry: two experiments sharing arm 1 and the same day
+    reg = experiment_rows(spark, [
+        (1, "a", 1, "control", d, d), (1, "a", 2, "treatment", d, d),
+        (2, "b", 1, "control", d, d), (2, "b", 3, "treatment", d, d),
+    ])
+    feed = feed_rows(spark, [{"user_id": 5, "exp_group": 1, "time": ts(d)}, {"user_id": 6, "exp_group": 3, "time": ts(d)}])
+    units = experiments.experiment_units(feed, experiments.experiments_from_registry(reg)).collect()
+    assert sorted((u.experiment_id, u.user_id) for u in units) == [(1, 5), (2, 5), (2, 6)]
