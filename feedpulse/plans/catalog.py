@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import as_date, day_of
 from feedpulse.plans import aa, audience, experiments, ingest, kpis, reports, slices
 from feedpulse.session import dataset_tables, materialize
-from feedpulse.sources.logs import read_campaigns, read_experiments, read_feed, read_messages
+from feedpulse.sources.logs import read_campaigns, read_experiments, read_feed, read_messages, table_path
 from feedpulse.sources.tables import overwrite_partitions
 
 AB_EXPERIMENT = 2
@@ -45,8 +45,28 @@ def latest_event_day(feed: DataFrame) -> dt.date:
     return feed.select(F.max(day_of("time")).alias("d")).first()["d"]
 
 
+_LATEST_DAY: dict[tuple, dt.date] = {}
+
+
+def _files_signature(spark: SparkSession, path: str) -> tuple:
+    """(name, size, modification time) of every file under ``path``: changes whenever the table does."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(hpath, True)
+    out = []
+    while it.hasNext():
+        f = it.next()
+        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))
+
+
 def default_as_of(spark: SparkSession, data_dir: str) -> dt.date:
-    return latest_event_day(read_feed(spark, data_dir)) + dt.timedelta(days=1)
+    """The day after the latest feed event day; remembered until the feed's files change."""
+    key = (spark.sparkContext.applicationId, _files_signature(spark, table_path(data_dir, "feed_actions")))
+    if key not in _LATEST_DAY:
+        _LATEST_DAY[key] = latest_event_day(read_feed(spark, data_dir))
+    return _LATEST_DAY[key] + dt.timedelta(days=1)
 
 
 def _as_of(spark: SparkSession, data_dir: str, as_of) -> dt.date:
