@@ -232,7 +232,7 @@ def daily_slices_backfill(spark: SparkSession, data_dir: str, start=None, end=No
     """Backfill ``start … end`` (default: every event day) in one plan, each day as the daily ETL computes it."""
     feed, msgs = _logs(spark, data_dir)
     lo, hi = (as_date(start), as_date(end)) if start is not None and end is not None else _date_range(spark, data_dir)
-    path = slice_table(spark, data_dir, "slices_backfill")
+    path = slice_table(spark, data_dir)
     return _write_slices(spark, slices.daily_slices(feed, msgs, lo, hi), path, lo, hi)
 
 
@@ -259,7 +259,7 @@ def slices_late_rerun(spark: SparkSession, data_dir: str, mark: dt.datetime | No
     feed, msgs = _logs(spark, data_dir)
     mark = mark or default_mark(spark, data_dir)
     return rerun_late_days(
-        spark, feed, msgs, mark, slice_table(spark, data_dir, "slices_rerun"),
+        spark, feed, msgs, mark, slice_table(spark, data_dir),
         f"{dataset_tables(spark, data_dir)}/load_marks",
     )
 
