@@ -116,7 +116,13 @@ def merge_user_day(feed_ud: DataFrame, msg_ud: DataFrame) -> DataFrame:
     f = feed_ud.alias("f")
     m = msg_ud.alias("m")
     keys = ["event_date", "user_id", *ATTRS]
-    cond = [F.col(f"f.{k}").eqNullSafe(F.col(f"m.{k}")) for k in keys]
+    # Both sides hold one row per (event_date, user_id) and are already hash-partitioned on
+    # it by their aggregations, so only those two are join keys (no further shuffle); the
+    # attributes must also match, NULL matching NULL, which is checked on the joined pair.
+    cond = [F.col("f.event_date") == F.col("m.event_date"), F.col("f.user_id") == F.col("m.user_id")]
+    for a in ATTRS:
+        fa, ma = F.col(f"f.{a}"), F.col(f"m.{a}")
+        cond.append(F.coalesce(fa == ma, fa.isNull() & ma.isNull()))
     joined = f.join(m, cond, "full_outer")
     return joined.select(
         *[F.coalesce(F.col(f"f.{k}"), F.col(f"m.{k}")).alias(k) for k in keys],
