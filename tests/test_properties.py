@@ -70,3 +70,36 @@ def test_mann_whitney_equals_python(spark, a, b):
         assert got.u == pytest.approx(want[0])
         assert got.z == pytest.approx(want[1], rel=1e-9, abs=1e-12)
         assert got.p_value == pytest.approx(want[2], rel=1e-9, abs=1e-12)
+
+
+hist_values = st.lists(
+    st.tuples(st.sampled_from([1, 2, None]), st.one_of(st.none(), st.sampled_from([0.0, 0.02, 0.1, 0.3, 1 / 3, 0.5, 0.98, 1.0, 1.25]))),
+    min_size=1, max_size=25,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=hist_values)
+def test_histogram_equals_brute_force(spark, rows):
+    from feedpulse.operators.histogram import shared_edge_histogram
+
+    bins = 5
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {(r.g, r.bin): (r.units, r.bin_low, r.bin_high) for r in shared_edge_histogram(df, "v", ["g"], bins=bins).collect()}
+    present = [v for _, v in rows if v is not None]
+    groups = {g for g, _ in rows}
+    assert {g for g, _ in got} == groups and len(got) == bins * len(groups)
+    if not present:
+        assert all(c == 0 for c, _, _ in got.values())
+        return
+    h = max(present)
+    for g in groups:
+        for b in range(bins):
+            lo, hi = h * b / bins, h * (b + 1) / bins
+            want = sum(
+                1 for gg, v in rows
+                if gg == g and v is not None and (lo <= v < hi or (b == bins - 1 and v == h))
+            )
+            count, blo, bhi = got[(g, b)]
+            assert count == want
+            assert blo == pytest.approx(lo) and bhi == pytest.approx(hi)
