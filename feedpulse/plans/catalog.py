@@ -97,44 +97,54 @@ def _ab_units(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERI
 
 
 def feed_kpis(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Yesterday's feed snapshot: DAU, likes, views and pooled CTR (2 places); one row even for an empty day."""
     return kpis.feed_kpis(read_feed(spark, data_dir), _as_of(spark, data_dir, as_of))
 
 
 def feed_kpi_series(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Feed DAU, likes, views and CTR (3 places) for each day of the trailing week that has rows."""
     return kpis.feed_kpi_series(read_feed(spark, data_dir), _as_of(spark, data_dir, as_of))
 
 
 def feed_kpis_dod(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Yesterday's likes, views and touched posts with percent change from exactly the day before."""
     return kpis.feed_kpis_dod(read_feed(spark, data_dir), _as_of(spark, data_dir, as_of))
 
 
 def messenger_kpis_dod(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Yesterday's distinct senders (labelled messages_sent) with percent change, plus the row count."""
     return kpis.messenger_kpis_dod(read_messages(spark, data_dir), _as_of(spark, data_dir, as_of))
 
 
 def cross_service_dau_dod(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Yesterday's feed users who have sent a message at any time, with percent change."""
     feed, msgs = _logs(spark, data_dir)
     return kpis.cross_service_dau_dod(feed, msgs, _as_of(spark, data_dir, as_of))
 
 
 def feed_content_series(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Daily likes, views and touched posts over the trailing week."""
     return kpis.feed_content_series(read_feed(spark, data_dir), _as_of(spark, data_dir, as_of))
 
 
 def messenger_series(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Daily distinct senders and message rows over the trailing week."""
     return kpis.messenger_series(read_messages(spark, data_dir), _as_of(spark, data_dir, as_of))
 
 
 def cross_service_dau_series(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Daily feed users who have sent a message at any time, over the trailing week."""
     feed, msgs = _logs(spark, data_dir)
     return kpis.cross_service_dau_series(feed, msgs, _as_of(spark, data_dir, as_of))
 
 
 def cross_service_dau_no_lookahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily cross-service DAU counting only senders whose first message came by that day."""
     return kpis.cross_service_dau_no_lookahead(*_logs(spark, data_dir))
 
 
 def kpi_dod_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every app KPI for every day with data, with change against exactly the previous calendar day."""
     return kpis.kpi_dod_history(*_logs(spark, data_dir))
 
 
@@ -145,6 +155,7 @@ def _publish(spark: SparkSession, df: DataFrame, path: str, key: str, value) ->
 
 
 def report_series(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Chart data of both daily reports in long format (report, metric, day, value)."""
     feed, msgs = _logs(spark, data_dir)
     return reports.report_series(feed, msgs, _as_of(spark, data_dir, as_of))
 
@@ -175,18 +186,22 @@ def app_report(spark: SparkSession, data_dir: str, as_of: dt.date | str | None =
 
 
 def feed_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and day: feed likes, views and the user's attribute maxima."""
     return slices.feed_user_day(read_feed(spark, data_dir))
 
 
 def message_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender and day: messenger counters with the sender-based received rule and attributes."""
     return slices.message_user_day(read_messages(spark, data_dir))
 
 
 def message_user_day_inbound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and day: messages truly sent and received, with distinct partners on each side."""
     return slices.message_user_day_inbound(read_messages(spark, data_dir))
 
 
 def user_day_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null-safe full outer merge of feed and messenger user-days, counters zero-filled."""
     return slices.user_day_merged(*_logs(spark, data_dir))
 
 
@@ -195,14 +210,17 @@ def _slices_of(spark: SparkSession, data_dir: str, dim: str) -> DataFrame:
 
 
 def slices_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and os value: sums of the six user-day counters, in the slice table's long format."""
     return _slices_of(spark, data_dir, "os")
 
 
 def slices_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and gender value: sums of the six user-day counters, in the slice table's long format."""
     return _slices_of(spark, data_dir, "gender")
 
 
 def slices_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and exact age: sums of the six user-day counters, in the slice table's long format."""
     return _slices_of(spark, data_dir, "age")
 
 
@@ -224,6 +242,7 @@ def run_daily_etl(spark: SparkSession, data_dir: str, day: dt.date, path: str |
 
 
 def daily_slices_etl(spark: SparkSession, data_dir: str, day: dt.date | str | None = None) -> DataFrame:
+    """The daily ETL for one day: os, gender and age slices written to the slice table (day replaced)."""
     d = as_date(day) if day is not None else latest_event_day(read_feed(spark, data_dir))
     return run_daily_etl(spark, data_dir, d)
 
@@ -237,6 +256,7 @@ def daily_slices_backfill(spark: SparkSession, data_dir: str, start=None, end=No
 
 
 def daily_slices_inbound(spark: SparkSession, data_dir: str, day: dt.date | str | None = None) -> DataFrame:
+    """Slices of one day with true received counts (receivers placed by their own attributes)."""
     feed, msgs = _logs(spark, data_dir)
     d = as_date(day) if day is not None else latest_event_day(feed)
     path = slice_table(spark, data_dir, "slices_inbound")
@@ -244,6 +264,7 @@ def daily_slices_inbound(spark: SparkSession, data_dir: str, day: dt.date | str
 
 
 def late_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log and event day: rows that landed after the next-day 07:00 load, which it never saw."""
     return slices.late_arrivals_by_day(*_logs(spark, data_dir))
 
 
@@ -293,20 +314,24 @@ def _ingest(spark: SparkSession, tagged: DataFrame, root: str, name: str) -> Dat
 
 
 def feed_actions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate raw feed rows, load valid ones by event day and quarantine the rest with a reason."""
     return _ingest(spark, ingest.tag_feed_rows(read_feed(spark, data_dir)), dataset_tables(spark, data_dir), "feed_actions")
 
 
 def message_actions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate raw message rows, load valid ones by event day and quarantine rows without a receiver."""
     return _ingest(
         spark, ingest.tag_message_rows(read_messages(spark, data_dir)), dataset_tables(spark, data_dir), "message_actions"
     )
 
 
 def feed_actions_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per feed event: repeated deliveries collapsed, first arrival kept, deliveries counted."""
     return ingest.dedup_deliveries(read_feed(spark, data_dir))
 
 
 def message_actions_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per message: repeated deliveries collapsed, first arrival kept, deliveries counted."""
     return ingest.dedup_deliveries(read_messages(spark, data_dir))
 
 
@@ -314,22 +339,27 @@ def message_actions_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users, views, likes, CTR and touched posts per day, Monday week and month."""
     return audience.feed_overview(read_feed(spark, data_dir))
 
 
 def feed_intraday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed metrics per 15-minute interval aligned to midnight."""
     return audience.feed_intraday(read_feed(spark, data_dir))
 
 
 def service_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: users of the feed only, of the messenger only (as senders), of both, and in total."""
     return audience.service_overlap(*_logs(spark, data_dir))
 
 
 def retention_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each first-day cohort, by its source, active exactly k days later."""
     return audience.retention_by_source(read_feed(spark, data_dir))
 
 
 def cohort_quality(spark: SparkSession, data_dir: str, campaign_id: int = CAMPAIGN) -> DataFrame:
+    """Size, day-1 and day-7 retention and first-week CTR of a campaign's cohort against all other users."""
     c = read_campaigns(spark, data_dir).where(F.col("campaign_id") == campaign_id).first()
     if c is None:
         raise KeyError(f"campaign {campaign_id} not in the registry")
@@ -337,10 +367,12 @@ def cohort_quality(spark: SparkSession, data_dir: str, campaign_id: int = CAMPAI
 
 
 def audience_drop(spark: SparkSession, data_dir: str, day: dt.date = DROP_DAY) -> DataFrame:
+    """Per audience segment: the day's DAU against its trailing 7-day mean, ranked by loss."""
     return audience.audience_drop(read_feed(spark, data_dir), day)
 
 
 def weekly_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per Monday week: new, returning and gone users."""
     return audience.weekly_audience(read_feed(spark, data_dir))
 
 
@@ -348,95 +380,115 @@ def weekly_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Experiment units: likes, views and CTR per arm and user over the experiment's period."""
     return _ab_units(spark, data_dir).select("exp_group", "user_id", "likes", "views", "ctr")
 
 
 def user_ctr_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Experiment units split by os, source, gender and country as stored."""
     return _ab_units(spark, data_dir, segments=experiments.SEGMENTS).select(
         "exp_group", "user_id", *experiments.SEGMENTS, "likes", "views", "ctr"
     )
 
 
 def pooled_ctr_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arm: pooled CTR (sum of likes over sum of views) against the mean of user CTR."""
     return experiments.pooled_ctr_by_arm(_ab_units(spark, data_dir)).drop("experiment_id")
 
 
 def arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arm and metric (likes, views, CTR): count, mean, std, min, quartiles and max."""
     return experiments.arm_summary(_ab_units(spark, data_dir, shared=True)).drop("experiment_id")
 
 
 def ctr_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of unit CTR per arm on 50 shared bins."""
     return experiments.ctr_histogram(_ab_units(spark, data_dir, shared=True)).drop("experiment_id")
 
 
 def ctr_segment_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of segmented unit CTR per arm and segment value on 50 shared bins."""
     units = _ab_units(spark, data_dir, segments=experiments.SEGMENTS, shared=True)
     return experiments.ctr_segment_histogram(units).drop("experiment_id")
 
 
 def smoothed_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per unit, CTR shrunk toward its own arm's pooled CTR (alpha 5)."""
     return experiments.smoothed_ctr(_ab_units(spark, data_dir)).select(
         "exp_group", "user_id", "likes", "views", "ctr", "smoothed_ctr"
     )
 
 
 def smoothed_ctr_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arm, histograms of raw and smoothed CTR on shared bins."""
     return experiments.smoothed_ctr_histogram(_ab_units(spark, data_dir, shared=True)).drop("experiment_id")
 
 
 def welch_ttest_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch t-test of unit CTR, control against treatment."""
     return experiments.welch_by_role(_ab_units(spark, data_dir), "ctr").drop("experiment_id")
 
 
 def welch_ttest_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch t-test of unit CTR within each os, source, gender and country value."""
     units = _ab_units(spark, data_dir, segments=experiments.SEGMENTS)
     return experiments.welch_by_segment(units).drop("experiment_id")
 
 
 def smoothed_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch t-test of smoothed unit CTR, control against treatment."""
     sm = experiments.smoothed_ctr(_ab_units(spark, data_dir, shared=True))
     return experiments.welch_by_role(sm, "smoothed_ctr").drop("experiment_id")
 
 
 def mann_whitney_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-sided Mann–Whitney test of unit CTR, control against treatment."""
     return experiments.mann_whitney_by_role(_ab_units(spark, data_dir, shared=True), "ctr").drop("experiment_id")
 
 
 def ctr_midranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled mid-ranks of unit CTR across both arms, ties averaged."""
     return experiments.ctr_midranks(_ab_units(spark, data_dir, shared=True)).select("exp_group", "user_id", "ctr", "mid_rank")
 
 
 def bucket_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users hashed into 50 buckets (XXH64, seed 0); pooled CTR per arm and bucket."""
     return experiments.bucket_ctr(_ab_units(spark, data_dir)).select(
         "exp_group", F.col("bucket").cast("int"), "users", "likes", "views", "bucket_ctr"
     )
 
 
 def bucket_arm_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arm: unweighted mean of bucket CTR against the pooled CTR."""
     return experiments.bucket_arm_means(experiments.bucket_ctr(_ab_units(spark, data_dir))).drop("experiment_id")
 
 
 def bucket_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch t-test of bucket CTR, control against treatment."""
     b = experiments.bucket_ctr(_ab_units(spark, data_dir))
     return experiments.welch_by_role(b, "bucket_ctr").drop("experiment_id")
 
 
 def bucket_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mann–Whitney test of bucket CTR, control against treatment."""
     b = experiments.bucket_ctr(_ab_units(spark, data_dir, shared=True))
     return experiments.mann_whitney_by_role(b, "bucket_ctr").drop("experiment_id")
 
 
 def poisson_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poisson bootstrap of each arm's pooled CTR: 2,000 replicates per arm."""
     reps = experiments.bootstrap_replicates(_ab_units(spark, data_dir), BOOTSTRAP_REPLICATES, SEED)
     return reps.select("exp_group", "replicate", "ctr")
 
 
 def bootstrap_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bootstrap replicate, treatment minus control CTR, summarised with a 95% interval."""
     reps = experiments.bootstrap_replicates(_ab_units(spark, data_dir), BOOTSTRAP_REPLICATES, SEED)
     return experiments.bootstrap_summary(reps).drop("experiment_id")
 
 
 def bootstrap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of the bootstrap replicates per arm and of their differences."""
     reps = experiments.bootstrap_replicates(_ab_units(spark, data_dir, shared=True), BOOTSTRAP_REPLICATES, SEED)
     return experiments.bootstrap_histogram(reps).drop("experiment_id")
 
@@ -456,6 +508,7 @@ def ab_test_run(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPE
 
 
 def experiment_tests_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five deterministic CTR tests for every experiment in the registry, with verdicts."""
     exps = experiments.experiments_from_registry(read_experiments(spark, data_dir))
     units = materialize(experiments.experiment_units(read_feed(spark, data_dir), exps))
     return experiments.deterministic_tests(units).select(
@@ -473,20 +526,24 @@ def _aa(spark: SparkSession, data_dir: str):
 
 
 def aa_subsamples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A/A resampling: 10,000 independent samples of 500 distinct users per arm."""
     _, units = _aa(spark, data_dir)
     return aa.aa_subsamples(units, AA_SAMPLE, AA_REPLICATES, SEED).select("exp_group", "replicate", "user_id")
 
 
 def aa_pvalues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One Welch p-value per A/A replicate."""
     e, units = _aa(spark, data_dir)
     return aa.aa_pvalues_from_units(units, e.control, e.treatment, AA_SAMPLE, AA_REPLICATES, SEED)
 
 
 def false_positive_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of A/A replicates rejecting at alpha 0.05, to judge the traffic splitter."""
     return aa.false_positive_rate(aa_pvalues(spark, data_dir))
 
 
 def pvalue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A/A p-values in 50 equal bins on [0, 1], to check they are close to uniform."""
     return aa.pvalue_histogram(aa_pvalues(spark, data_dir))
 
 
@@ -510,6 +567,7 @@ def aa_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aa_power_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power of the resampled Welch test for planted relative CTR lifts in one A/A arm."""
     e, units = _aa(spark, data_dir)
     return aa.power_check(units, e.control, e.treatment, seed=SEED)
 
@@ -520,24 +578,28 @@ def aa_power_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_kpis_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily feed KPIs kept current from the feed read as a stream; late rows revise their day."""
     from feedpulse.streaming import jobs
 
     return jobs.feed_kpis_stream(spark, data_dir)
 
 
 def feed_intraday_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """15-minute feed metrics kept current from the feed read as a stream."""
     from feedpulse.streaming import jobs
 
     return jobs.feed_intraday_stream(spark, data_dir)
 
 
 def messenger_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily senders, messages and receivers kept current from the message log read as a stream."""
     from feedpulse.streaming import jobs
 
     return jobs.messenger_activity_stream(spark, data_dir)
 
 
 def slices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slice table kept current from both logs read as streams; each touched day is recomputed."""
     from feedpulse.streaming import jobs
 
     return jobs.slices_stream(spark, data_dir)
