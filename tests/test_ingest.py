@@ -53,3 +53,20 @@ def test_late_arrival_cutoff_is_inclusive(spark):
     assert (rows["feed"].rows, rows["feed"].late_rows) == (3, 2)
     assert rows["feed"].last_received_at == cutoff + dt.timedelta(days=20)
     assert (rows["messages"].rows, rows["messages"].late_rows, rows["messages"].late_share) == (1, 0, 0.0)
+
+
+def test_intraday_boundaries(spark):
+    from feedpulse.plans import audience
+
+    feed = feed_rows(spark, [
+        {"time": ts(DAY, 0, 0, 0), "action": "view"},
+        {"time": ts(DAY, 0, 14, 59), "action": "like"},
+        {"time": ts(DAY, 0, 15, 0), "action": "view", "user_id": 2},
+        {"time": ts(DAY, 23, 59, 59), "action": "share"},
+    ])
+    rows = {r.window_start: r for r in audience.feed_intraday(feed).collect()}
+    assert sorted(rows) == [ts(DAY, 0, 0, 0), ts(DAY, 0, 15, 0), ts(DAY, 23, 45, 0)]
+    first = rows[ts(DAY, 0, 0, 0)]
+    assert (first.views, first.likes, first.ctr, first.window_end) == (1, 1, 1.0, ts(DAY, 0, 15, 0))
+    last = rows[ts(DAY, 23, 45, 0)]
+    assert (last.views, last.likes, last.ctr, last.active_users) == (0, 0, None, 1)
