@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import bpe, token_files
+from feedpulse.llm import bpe, near_duplicates, quality, token_files
 from feedpulse.session import fresh_shared_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -27,6 +27,16 @@ def tokenizer_json(folder: str | None = None) -> str:
         return f.read()
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and the group of near-duplicates it belongs to."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word statistics of every document and whether line-first cleaning keeps it."""
+    return quality.quality(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text", "clean_text")
+
+
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-pair encode every document and decode it again: token count and digests of ids and text."""
     rules = tokenizer_json()
