@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import bpe, near_duplicates, quality, token_files
+from feedpulse.llm import bpe, main_text, near_duplicates, personal_data, quality, repeated_passages, source_mix, token_files, vector_search
 from feedpulse.session import fresh_shared_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -27,6 +27,17 @@ def tokenizer_json(folder: str | None = None) -> str:
         return f.read()
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = main_text.extract(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return vector_search.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and the group of near-duplicates it belongs to."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -37,6 +48,31 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text", "clean_text")
 
 
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that share long passages with others, and where those stand."""
+    return repeated_passages.repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the mix of sources takes, with the source's size and target."""
+    planned = source_mix.plan_mix(_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+
+
+def _listed(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a digest of the strict finds, and all spans."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.find(docs, personal_data.train(docs))
+    count = lambda kind: F.size(F.filter("base_spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, personal_data.KINDS), F.sha2(_listed("base_spans"), 256).alias("base_sha256"), _listed("spans").alias("spans")
+    )
+
+
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-pair encode every document and decode it again: token count and digests of ids and text."""
     rules = tokenizer_json()
