@@ -73,6 +73,26 @@ def _split_tree(counts: np.ndarray, shards: int, seed: int) -> np.ndarray:
     return out
 
 
+def _fill(documents: pd.DataFrame) -> pd.DataFrame:
+    """Fill the gap of one block with documents in random order (``key``): all up to the first that
+    doesn't fit, then those of the rest that still do, and one more if that comes closer."""
+    documents = documents.sort_values("key")
+    keys, sizes, gap = documents["key"].to_numpy(), documents["size"].to_numpy(), int(documents["gap"].iloc[0])
+    n = int(np.searchsorted(np.cumsum(sizes), gap, side="right"))
+    gap -= int(sizes[:n].sum())
+    extra, rest = [], []
+    for key, size in zip(keys[n:].tolist(), sizes[n:].tolist()):
+        if size <= gap:
+            extra.append(key)
+            gap -= size
+        else:
+            rest.append((size, key))
+    if rest and min(rest)[0] - gap < gap:
+        extra.append(min(rest)[1])
+    found = {"up_to": [int(keys[n - 1]) if n else None], "extra": [extra]}
+    return documents[["source", "block"]].head(1).reset_index(drop=True).assign(**found).astype({"up_to": "Int64"})
+
+
 def plan_mix(docs: DataFrame, shards: int = SHARDS, block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
     """Add to each document its ``size`` in words, ``source_size``, the source's ``target`` and
     ``shards``, the output shards that take it: none, one, or one for each pass.
@@ -106,18 +126,11 @@ def plan_mix(docs: DataFrame, shards: int = SHARDS, block_words: int = BLOCK_WOR
     cut = blocks.where("not whole and gap > 0").select("source", "block", "gap")
     cut = cut.groupBy("source").agg(F.min(F.struct(-F.col("gap"), "block")).alias("c")).select("source", "c.block", (-F.col("c.col1")).alias("gap"))
     within = _same_source(placed.select("source", "block", "key", "size"), cut, "block")
-    units = within.groupBy("source", "block", "gap", "key").agg(F.sum("size").alias("size"))
-    # documents in random order as long as they fit, then the one that fits the remaining gap best
-    each = Window.partitionBy("source")
-    units = units.withColumn("fits", F.sum("size").over(each.orderBy("key")) <= F.col("gap"))
-    units = units.withColumn("left", F.col("gap") - F.coalesce(F.sum(F.when(F.col("fits"), F.col("size"))).over(each), F.lit(0)))
-    miss = F.abs(F.col("size") - F.col("left"))
-    extra = F.min(F.when(~F.col("fits") & (miss < F.col("left")), F.struct(miss.alias("miss"), "key")))
-    cuts = units.groupBy("source", "block").agg(F.max(F.when(F.col("fits"), F.col("key"))).alias("up_to"), extra.alias("e"))
-    cuts = cuts.select("source", "block", "up_to", F.col("e.key").alias("extra"))
+    units = within.where("size > 0").groupBy("source", "block", "gap", "key").agg(F.sum("size").alias("size"))
+    cuts = units.groupBy("source", "block").applyInPandas(_fill, "source string, block long, up_to long, extra array<long>")
 
     # every drawn block and its place in the source's random order
-    drawn = _same_source(blocks, cuts, "block", "left").withColumn("partly", F.coalesce("up_to", "extra").isNotNull())
+    drawn = _same_source(blocks, cuts, "block", "left").withColumn("partly", F.col("up_to").isNotNull() | F.coalesce(F.size("extra") > 0, F.lit(False)))
     times = F.col("passes") + (F.col("whole") | F.col("partly")).cast("int")
     draws = drawn.where(times > 0).select("source", "block", F.explode(F.sequence(F.lit(1), times)).alias("pass"))
     shuffled = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "pass", "block"), "pass", "block")
@@ -136,7 +149,7 @@ def plan_mix(docs: DataFrame, shards: int = SHARDS, block_words: int = BLOCK_WOR
     rows = sized.select("_row", "size", F.col("_row.source").alias("source"), F.xxhash64(F.lit(seed), F.col("_row.doc_id")).alias("key"))
     rows = _same_source(rows, totals.select("source", "source_size", "target", "blocks")).withColumn("block", block)
     rows = _same_source(rows, dealt, "block", "left")
-    taken = F.col("whole") | F.coalesce(F.col("key") <= F.col("up_to"), F.lit(False)) | F.coalesce(F.col("key") == F.col("extra"), F.lit(False))
+    taken = F.col("whole") | F.coalesce(F.col("key") <= F.col("up_to"), F.lit(False)) | F.coalesce(F.array_contains("extra", F.col("key")), F.lit(False))
     mine = F.coalesce(F.slice("dealt", 1, F.col("passes") + taken.cast("int")), F.array().cast("array<int>"))
     return rows.select(
         *(F.col("_row")[c].alias(c) for c in docs.columns if c not in _ADDED), "size", "source_size", "target", mine.alias("shards")
