@@ -25,7 +25,6 @@ SHARE = 1.5
 #: No source gives more than this many times its size.
 MOST_PASSES = 2
 BLOCK_WORDS = 1 << 18
-SHARDS = 16
 SEED = 20240601
 
 _ADDED = ["size", "source_size", "target", "shards"]
@@ -73,6 +72,11 @@ def _split_tree(counts: np.ndarray, shards: int, seed: int) -> np.ndarray:
     return out
 
 
+def _default_shards(docs: DataFrame) -> int:
+    """As many output shards as the session deals shuffles to."""
+    return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _fill(documents: pd.DataFrame) -> pd.DataFrame:
     """Fill the gap of one block with documents in random order (``key``): all up to the first that
     doesn't fit, then those of the rest that still do, and one more if that comes closer."""
@@ -93,7 +97,7 @@ def _fill(documents: pd.DataFrame) -> pd.DataFrame:
     return documents[["source", "block"]].head(1).reset_index(drop=True).assign(**found).astype({"up_to": "Int64"})
 
 
-def plan_mix(docs: DataFrame, shards: int = SHARDS, block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
+def plan_mix(docs: DataFrame, shards: int | None = None, block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
     """Add to each document its ``size`` in words, ``source_size``, the source's ``target`` and
     ``shards``, the output shards that take it: none, one, or one for each pass.
 
@@ -101,6 +105,7 @@ def plan_mix(docs: DataFrame, shards: int = SHARDS, block_words: int = BLOCK_WOR
     within a source are taken together; columns of the added names are replaced. Texts are never
     shuffled: what is decided per source and block is joined to the rows.
     """
+    shards = shards or _default_shards(docs)
     sized = docs.select(F.struct(*docs.columns).alias("_row"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     path = fresh_shared_path(docs.sparkSession, "document-sizes")
     # texts are read once for their sizes, and once more for the rows that are returned
@@ -167,9 +172,10 @@ def _same_source(left: DataFrame, right: DataFrame, *also: str, how: str = "inne
     return left.join(right, on, how).drop("_r_source", *(f"_r_{c}" for c in also))
 
 
-def mix(docs: DataFrame, shards: int = SHARDS, block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
+def mix(docs: DataFrame, shards: int | None = None, block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
     """The mixed documents with the columns of ``docs``: each as often as it is taken, its shard's
     rows together in one partition and in random order."""
+    shards = shards or _default_shards(docs)
     planned = plan_mix(docs.select(F.struct(*docs.columns).alias("_doc"), "doc_id", "source", "text"), shards, block_words, seed)
     copies = planned.select("_doc", F.posexplode("shards").alias("_pass", "_shard"))
     local: Column = F.xxhash64(F.lit(seed), F.col("_doc.doc_id"), "_pass")

@@ -35,11 +35,11 @@ def check_mix(rows, slack):
 def test_targets_are_met(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     for block_words in (1 << 18, 3000):
-        rows = source_mix.plan_mix(docs, block_words=block_words).select("doc_id", "source", "size", "source_size", "target", "shards").collect()
+        rows = source_mix.plan_mix(docs, 16, block_words).select("doc_id", "source", "size", "source_size", "target", "shards").collect()
         check_mix(rows, lambda s, own: 0.02 * own[0].target + 20)
-        assert sorted(map(str, rows)) == sorted(map(str, source_mix.plan_mix(docs, block_words=block_words).select(*rows[0].__fields__).collect()))
+        assert sorted(map(str, rows)) == sorted(map(str, source_mix.plan_mix(docs, 16, block_words).select(*rows[0].__fields__).collect()))
     shards = [s for r in rows for s in r.shards]
-    assert set(shards) == set(range(source_mix.SHARDS))
+    assert set(shards) == set(range(16))
 
 
 def test_odd_rows_are_mixed(spark):
