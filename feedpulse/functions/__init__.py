@@ -1,4 +1,4 @@
-"""Column expressions shared by the jobs. All run inside the JVM except ``xxh64_bucket``."""
+"""Column expressions shared by the jobs. All run inside the JVM."""
 
 from feedpulse.functions.columns import (
     as_date,
@@ -13,7 +13,7 @@ from feedpulse.functions.columns import (
     trailing_days,
     ts_literal,
 )
-from feedpulse.functions.hashing import poisson1, uniform01, xxh64_bucket, xxh64_u64
+from feedpulse.functions.hashing import poisson1, uniform01, xxh64_bucket
 from feedpulse.functions.stats import normal_two_sided_p, student_t_two_sided_p
 
 __all__ = [
@@ -33,5 +33,4 @@ __all__ = [
     "ts_literal",
     "uniform01",
     "xxh64_bucket",
-    "xxh64_u64",
 ]

@@ -8,95 +8,21 @@ after an executor loss draws exactly the same numbers.
 from __future__ import annotations
 
 import math
-import sys
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-try:
-    from pyspark import cloudpickle
-
-    # Ship this module's helpers inside the UDF closures, so executors need no installed copy.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-except (ImportError, AttributeError, ValueError):
-    pass
-
-# XXH64 primes, from the public xxHash specification.
-_P1 = np.uint64(0x9E3779B185EBCA87)
-_P2 = np.uint64(0xC2B2AE3D27D4EB4F)
-_P3 = np.uint64(0x165667B19E3779F9)
-_P4 = np.uint64(0x85EBCA77C2B2AE63)
-_P5 = np.uint64(0x27D4EB2F165667C5)
-
-
-def _rotl(x: np.ndarray, r: int) -> np.ndarray:
-    return (x << np.uint64(r)) | (x >> np.uint64(64 - r))
-
-
-def xxh64_int64(values: np.ndarray, seed: int = 0) -> np.ndarray:
-    """XXH64 of each int64's 8 little-endian bytes, as uint64 (vectorised, wraps mod 2^64)."""
-    lane = values.astype(np.int64).view(np.uint64)
-    with np.errstate(over="ignore"):
-        h = np.full(lane.shape, np.uint64(seed), dtype=np.uint64) + _P5 + np.uint64(8)
-        k = _rotl(lane * _P2, 31) * _P1
-        h = h ^ k
-        h = _rotl(h, 27) * _P1 + _P4
-        h = h ^ (h >> np.uint64(33))
-        h = h * _P2
-        h = h ^ (h >> np.uint64(29))
-        h = h * _P3
-        h = h ^ (h >> np.uint64(32))
-    return h
-
-
-@F.pandas_udf(T.DecimalType(20, 0))
-def _xxh64_u64(ids: pd.Series) -> pd.Series:
-    out = pd.Series([None] * len(ids), dtype=object)
-    mask = ids.notna().to_numpy()
-    if mask.any():
-        h = xxh64_int64(ids[mask].to_numpy(dtype=np.int64))
-        out[mask] = [int(x) for x in h]
-    return out
-
-
-def _make_bucket_udf(n: int):
-    @F.pandas_udf(T.IntegerType())
-    def bucket(ids: pd.Series) -> pd.Series:
-        res = pd.Series(pd.NA, index=ids.index, dtype="Int32")
-        mask = ids.notna().to_numpy()
-        if mask.any():
-            h = xxh64_int64(ids[mask].to_numpy(dtype=np.int64))
-            res[mask] = (h % np.uint64(n)).astype(np.int64)
-        return res
-
-    return bucket
-
-
-_BUCKET_UDFS: dict[int, object] = {}
+# Spark's xxhash64 starts at seed 42 and hashes its columns in a chain, each with the hash before it
+# as its seed. The hash of this value is 0, so what follows it is hashed with seed 0.
+_TO_SEED_0 = -365884300664092260
 
 
 def xxh64_bucket(col: str | Column, n: int = 50) -> Column:
-    """``XXH64(seed 0)`` of a BIGINT's 8 bytes read as unsigned, modulo ``n``.
-
-    This is the experiment bucket rule. Spark's own ``xxhash64`` is
-    seeded with 42 and signed, so it assigns different buckets; the exact rule needs
-    unsigned 64-bit wrap-around arithmetic, which ANSI SQL integer operators reject,
-    hence an Arrow-batched pandas UDF over NumPy ``uint64`` vectors. It runs once per
-    unit, after aggregation, never per event.
-    """
-    if n not in _BUCKET_UDFS:
-        _BUCKET_UDFS[n] = _make_bucket_udf(n)
-    c = F.col(col) if isinstance(col, str) else col
-    return _BUCKET_UDFS[n](c.cast("long"))
-
-
-def xxh64_u64(col: str | Column) -> Column:
-    """The full unsigned XXH64 (seed 0) of a BIGINT, as DECIMAL(20, 0)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return _xxh64_u64(c.cast("long"))
+    """``XXH64(seed 0)`` of a BIGINT's 8 bytes read as unsigned, modulo ``n``; null for null."""
+    c = (F.col(col) if isinstance(col, str) else col).cast("long")
+    h = F.xxhash64(F.lit(_TO_SEED_0).cast("long"), c)
+    unsigned = F.pmod(h, F.lit(n)) + F.when(h < 0, F.lit(2**64 % n)).otherwise(F.lit(0))
+    return F.when(c.isNotNull(), F.pmod(unsigned, F.lit(n)).cast("int"))
 
 
 def uniform01(seed: int, *keys: str | Column) -> Column:

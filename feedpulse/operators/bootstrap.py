@@ -30,7 +30,10 @@ def poisson_bootstrap(
 ) -> DataFrame:
     """One row per ``(by…, arm, replicate)``: ``ctr = Σ w·num / Σ w·den`` (NULL when Σ w·den is 0)."""
     keys = [*by, arm_col]
-    expanded = units.select(*keys, unit_col, num_col, den_col).withColumn(
+    spark = units.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # units are few and small, their replicates are not: deal the units out before they are expanded
+    expanded = units.select(*keys, unit_col, num_col, den_col).repartition(tasks, unit_col).withColumn(
         "replicate", F.explode(F.sequence(F.lit(1), F.lit(int(replicates))))
     )
     # Rows with weight 0 are kept so every (arm, replicate) yields a row even if all its
@@ -61,15 +64,7 @@ def bootstrap_difference(
     Output: ``replicates, diff_mean, diff_sd, ci_low, ci_high, diff_min, diff_max,
     share_positive``; the interval is the 2.5 % and 97.5 % percentiles.
     """
-    arm = F.col(arm_col)
-    diffs = (
-        replicates.where(arm.isin(control, treatment))
-        .groupBy(*by, "replicate")
-        .agg(
-            (F.max(F.when(arm == F.lit(treatment), F.col(value_col)))
-             - F.max(F.when(arm == F.lit(control), F.col(value_col)))).alias("diff")
-        )
-    )
+    diffs = replicate_differences(replicates, control, treatment, arm_col=arm_col, by=by, value_col=value_col)
     return diffs.groupBy(*by).agg(
         F.count(F.lit(1)).cast("long").alias("replicates"),
         F.avg("diff").alias("diff_mean"),

@@ -66,7 +66,7 @@ def _distinct_draws(plan: DataFrame, arm_col: str, seed: int, first_draw: int) -
 
 
 def _plan_samples(units: DataFrame, size: int, replicates: int, seed: int, arm_col: str, unit_col: str,
-                  keep_cols: Sequence[str]):
+                  keep_cols: Sequence[str], arms: Sequence | None = None):
     """Number the units, check arm sizes and draw each replicate's indices.
 
     Returns ``(indexed, arm_plan, plan, chosen)`` where ``chosen`` holds, per arm and
@@ -75,6 +75,8 @@ def _plan_samples(units: DataFrame, size: int, replicates: int, seed: int, arm_c
     # the units are read by several eager steps below: write them once
     base = materialize(units.select(arm_col, unit_col, *keep_cols))
     arm_sizes = {r[arm_col]: r["n"] for r in base.groupBy(arm_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+    for arm in arms or ():
+        arm_sizes.setdefault(arm, 0)  # an arm without eligible units has no row above
     short = {a: n for a, n in arm_sizes.items() if n < size}
     if short or not arm_sizes:
         raise SampleTooLarge(f"sample size {size} exceeds the eligible units of arms {short or arm_sizes}")
@@ -114,6 +116,8 @@ def _plan_samples(units: DataFrame, size: int, replicates: int, seed: int, arm_c
         drawn.unpersist()
         drawn = extended
         budget_used = {a: start + b for a, b in budget_used.items()}
+    else:
+        raise RuntimeError(f"some samples still lack units after {max(budget_used.values())} draws each")
     order = Window.partitionBy(arm_col, "replicate").orderBy("first")
     chosen = (
         drawn.join(F.broadcast(arm_plan.select(arm_col, "want", "complement")), arm_col)
@@ -133,13 +137,14 @@ def subsample_without_replacement(
     arm_col: str = "exp_group",
     unit_col: str = "user_id",
     keep_cols: Sequence[str] = (),
+    arms: Sequence | None = None,
 ) -> DataFrame:
     """Rows ``(arm, replicate, unit, keep_cols…)``: ``size`` distinct units per arm and replicate.
 
-    Raises ``SampleTooLarge`` when an arm has fewer than ``size`` units. Samples are
+    Raises ``SampleTooLarge`` when an arm (of ``arms``, if given) has fewer than ``size`` units. Samples are
     independent across arms and replicates and reproducible for a seed.
     """
-    indexed, _, plan, chosen = _plan_samples(units, size, replicates, seed, arm_col, unit_col, keep_cols)
+    indexed, _, plan, chosen = _plan_samples(units, size, replicates, seed, arm_col, unit_col, keep_cols, arms)
     direct = chosen.where(~F.col("complement")).select(arm_col, "replicate", "idx")
     excluded = chosen.where(F.col("complement")).select(arm_col, "replicate", "idx")
     kept = (
@@ -162,6 +167,7 @@ def subsample_moments(
     seed: int,
     arm_col: str = "exp_group",
     unit_col: str = "user_id",
+    arms: Sequence | None = None,
 ) -> DataFrame:
     """Per arm and replicate, ``n``, ``mean`` and sample ``variance`` of ``value_col`` over the sample.
 
@@ -170,7 +176,7 @@ def subsample_moments(
     the drawn indices, and for a complement draw the sample's sums are the arm's totals
     minus those of the excluded units. Work follows ``replicates × min(size, N − size)``.
     """
-    indexed, arm_plan, _, chosen = _plan_samples(units, size, replicates, seed, arm_col, unit_col, [value_col])
+    indexed, arm_plan, _, chosen = _plan_samples(units, size, replicates, seed, arm_col, unit_col, [value_col], arms)
     centre = indexed.groupBy(arm_col).agg(F.avg(value_col).alias("_c"))
     centred = indexed.join(F.broadcast(centre), arm_col).select(
         arm_col, "idx", "_c", (F.col(value_col) - F.col("_c")).alias("_d")

@@ -17,17 +17,19 @@ from pyspark.sql import functions as F
 from feedpulse.operators.histogram import shared_edge_histogram
 from feedpulse.operators.subsample import subsample_moments, subsample_without_replacement
 from feedpulse.operators.welch import welch_columns, welch_ttest
+from feedpulse.session import materialize
 
 
 def eligible_units(units: DataFrame) -> DataFrame:
     return units.where(F.col("ctr").isNotNull())
 
 
-def aa_subsamples(units: DataFrame, size: int = 500, replicates: int = 10_000, seed: int = 11) -> DataFrame:
+def aa_subsamples(units: DataFrame, size: int = 500, replicates: int = 10_000, seed: int = 11,
+                  arms: Sequence[int] | None = None) -> DataFrame:
     """Rows ``(exp_group, replicate, user_id, ctr)``; fails when an arm has fewer than ``size`` eligible units."""
     return subsample_without_replacement(
         eligible_units(units).select("exp_group", "user_id", "ctr"),
-        size=size, replicates=replicates, seed=seed, keep_cols=["ctr"],
+        size=size, replicates=replicates, seed=seed, keep_cols=["ctr"], arms=arms,
     )
 
 
@@ -42,7 +44,7 @@ def aa_pvalues_from_units(units: DataFrame, first_arm: int, second_arm: int, siz
     """The same tests as ``aa_pvalues(aa_subsamples(...))`` from per-sample moments, without sample rows."""
     mom = subsample_moments(
         eligible_units(units).select("exp_group", "user_id", "ctr"), "ctr",
-        size=size, replicates=replicates, seed=seed,
+        size=size, replicates=replicates, seed=seed, arms=[first_arm, second_arm],
     )
     a, b = F.col("exp_group") == F.lit(first_arm), F.col("exp_group") == F.lit(second_arm)
     per = mom.groupBy("replicate").agg(
@@ -78,9 +80,10 @@ def power_check(units: DataFrame, first_arm: int, second_arm: int, lifts: Sequen
 
     Each lift uses its own seed; one row per lift: ``lift, replicates, power``.
     """
+    units = materialize(eligible_units(units))  # every lift reads them
     parts = []
     for i, e in enumerate(lifts):
-        lifted = eligible_units(units).withColumn(
+        lifted = units.withColumn(
             "ctr", F.when(F.col("exp_group") == second_arm, F.col("ctr") * F.lit(1.0 + e)).otherwise(F.col("ctr"))
         )
         pv = aa_pvalues_from_units(lifted, first_arm, second_arm, size, replicates, seed + 1000 * i)

@@ -166,7 +166,8 @@ def cohort_quality(feed: DataFrame, campaign_source: str, start: DateLike, end:
         F.try_divide(F.count_if(elig7 & (F.col("_d7") == 1)).cast("double"), F.count_if(elig7).cast("double")).alias("d7_retention"),
         safe_ratio(F.sum("_likes"), F.sum("_views")).alias("ctr"),
     )
-    return out
+    cohorts = feed.sparkSession.createDataFrame([("campaign",), ("other",)], "cohort string")
+    return cohorts.join(out, "cohort", "left").fillna(0, ["users"])
 
 
 AUDIENCE_DIMENSIONS = ["os", "source", "country", "gender", "age"]
@@ -189,10 +190,15 @@ def audience_drop(feed: DataFrame, day: DateLike, dims: Sequence[str] = AUDIENCE
     on_x = F.col("day") == F.lit(x)
     agg = seg_days.groupBy("dimension", "dimension_value").agg(
         F.sum(F.when(on_x, F.col("users")).otherwise(0)).cast("long").alias("dau"),
-        (F.sum(F.when(~on_x, F.col("users")).otherwise(0)).cast("double") / F.lit(float(baseline_days))).alias("baseline_dau"),
-    ).withColumn("loss", F.col("baseline_dau") - F.col("dau").cast("double"))
-    rank = F.rank().over(Window.partitionBy("dimension").orderBy(F.col("loss").desc()))
-    return agg.withColumn("loss_rank", rank.cast("int"))
+        F.sum(F.when(~on_x, F.col("users")).otherwise(0)).alias("_before"),
+    )
+    # ranked by whole numbers: equal losses must not differ in a last binary digit
+    rank = F.rank().over(Window.partitionBy("dimension").orderBy((F.col("_before") - baseline_days * F.col("dau")).desc()))
+    baseline = F.col("_before").cast("double") / F.lit(float(baseline_days))
+    return agg.select(
+        "dimension", "dimension_value", "dau", baseline.alias("baseline_dau"),
+        (baseline - F.col("dau").cast("double")).alias("loss"), rank.cast("int").alias("loss_rank"),
+    )
 
 
 def weekly_audience(feed: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedpulse.functions.columns import as_date, day_of
 from feedpulse.plans import aa, audience, experiments, ingest, kpis, reports, slices
@@ -45,28 +46,9 @@ def latest_event_day(feed: DataFrame) -> dt.date:
     return feed.select(F.max(day_of("time")).alias("d")).first()["d"]
 
 
-_LATEST_DAY: dict[tuple, dt.date] = {}
-
-
-def _files_signature(spark: SparkSession, path: str) -> tuple:
-    """(name, size, modification time) of every file under ``path``: changes whenever the table does."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(hpath, True)
-    out = []
-    while it.hasNext():
-        f = it.next()
-        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return tuple(sorted(out))
-
-
 def default_as_of(spark: SparkSession, data_dir: str) -> dt.date:
-    """The day after the latest feed event day; remembered until the feed's files change."""
-    key = (spark.sparkContext.applicationId, _files_signature(spark, table_path(data_dir, "feed_actions")))
-    if key not in _LATEST_DAY:
-        _LATEST_DAY[key] = latest_event_day(read_feed(spark, data_dir))
-    return _LATEST_DAY[key] + dt.timedelta(days=1)
+    """The day after the latest feed event day. Scheduled runs pass their date and skip this scan."""
+    return latest_event_day(read_feed(spark, data_dir)) + dt.timedelta(days=1)
 
 
 def _as_of(spark: SparkSession, data_dir: str, as_of) -> dt.date:
@@ -86,10 +68,12 @@ def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _ab_units(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, segments=(),
-              shared: bool = False) -> DataFrame:
-    """The experiment's units; ``shared=True`` checkpoints them for jobs that read them in several branches."""
+              shared: bool = False, tests: bool = False) -> DataFrame:
+    """The experiment's units; ``shared=True`` checkpoints them for jobs that read them in several
+    branches, ``tests=True`` sets them up as control–treatment pairs."""
     exps = experiments.experiments_from_registry(read_experiments(spark, data_dir), [experiment_id])
     units = experiments.experiment_units(read_feed(spark, data_dir), exps, segments)
+    units = experiments.paired(units, exps) if tests else units
     return materialize(units) if shared else units
 
 
@@ -229,7 +213,14 @@ def slice_table(spark: SparkSession, data_dir: str, name: str = "slices") -> str
 
 
 def _write_slices(spark: SparkSession, df: DataFrame, path: str, start: dt.date, end: dt.date) -> DataFrame:
-    overwrite_partitions(df, path, ["event_date"])
+    """Replace every day of the range in a slice table, days without slices too, and return the range."""
+    df = materialize(df)  # a few rows a day
+    found = {r[0] for r in df.select("event_date").distinct().collect()}
+    if found:
+        overwrite_partitions(df, path, ["event_date"])
+    for day in (start + dt.timedelta(days=i) for i in range((end - start).days + 1)):
+        if day not in found:
+            df.where(F.col("event_date") == day).drop("event_date").write.mode("overwrite").parquet(f"{path}/event_date={day}")
     back = spark.read.parquet(path).where(F.col("event_date").between(F.lit(start), F.lit(end)))
     return back.select(*[F.col(c).cast(t) for c, t in df.dtypes])
 
@@ -274,15 +265,13 @@ def default_mark(spark: SparkSession, data_dir: str) -> dt.datetime:
 
 
 def slices_late_rerun(spark: SparkSession, data_dir: str, mark: dt.datetime | None = None) -> DataFrame:
-    """Recompute and replace only the days that gained rows after ``mark``; store the new mark."""
-    from feedpulse.plans.rerun import rerun_late_days
+    """Recompute and replace only the days that gained rows after ``mark`` (default: the stored one); store the new mark."""
+    from feedpulse.plans.rerun import last_mark, rerun_late_days
 
     feed, msgs = _logs(spark, data_dir)
-    mark = mark or default_mark(spark, data_dir)
-    return rerun_late_days(
-        spark, feed, msgs, mark, slice_table(spark, data_dir),
-        f"{dataset_tables(spark, data_dir)}/load_marks",
-    )
+    marks = f"{dataset_tables(spark, data_dir)}/load_marks"
+    mark = mark or last_mark(spark, marks) or default_mark(spark, data_dir)
+    return rerun_late_days(spark, feed, msgs, mark, slice_table(spark, data_dir), marks)
 
 
 def daily_run(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
@@ -303,14 +292,15 @@ def daily_run(spark: SparkSession, data_dir: str, as_of: dt.date | str | None =
 
 
 def _ingest(spark: SparkSession, tagged: DataFrame, root: str, name: str) -> DataFrame:
-    clean = f"{root}/{name}_clean"
-    quarantine = f"{root}/{name}_quarantine"
-    overwrite_partitions(tagged.where(F.col("reject_reason").isNull()).drop("reject_reason"), clean, ["event_date"])
-    overwrite_partitions(tagged.where(F.col("reject_reason").isNotNull()), quarantine, ["event_date"])
-    valid = spark.read.parquet(clean).withColumn("reject_reason", F.lit(None).cast("string"))
-    bad = spark.read.parquet(quarantine)
-    cols = [F.col(c).cast(t) for c, t in tagged.dtypes]
-    return valid.select(*cols).unionByName(bad.select(*cols))
+    """Load all rows in one pass: valid ones under ``rejected=false``, the others under ``rejected=true``, by event day.
+
+    A load covers the whole log and replaces the whole table, so a corrected row leaves no old copy.
+    """
+    path = f"{root}/{name}_loaded"
+    rows = tagged.withColumn("rejected", F.col("reject_reason").isNotNull())
+    rows.hint("rebalance", "rejected", "event_date").write.mode("overwrite").partitionBy("rejected", "event_date").parquet(path)
+    schema = T.StructType([*tagged.schema, T.StructField("rejected", T.BooleanType())])
+    return spark.read.schema(schema).parquet(path).select(*tagged.columns)
 
 
 def feed_actions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,123 +369,138 @@ def weekly_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- A/B analysis
 
 
-def user_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_ctr(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Experiment units: likes, views and CTR per arm and user over the experiment's period."""
-    return _ab_units(spark, data_dir).select("exp_group", "user_id", "likes", "views", "ctr")
+    return _ab_units(spark, data_dir, experiment_id).select("exp_group", "user_id", "likes", "views", "ctr")
 
 
-def user_ctr_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_ctr_segments(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Experiment units split by os, source, gender and country as stored."""
-    return _ab_units(spark, data_dir, segments=experiments.SEGMENTS).select(
+    return _ab_units(spark, data_dir, experiment_id, segments=experiments.SEGMENTS).select(
         "exp_group", "user_id", *experiments.SEGMENTS, "likes", "views", "ctr"
     )
 
 
-def pooled_ctr_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_ctr_by_arm(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Per arm: pooled CTR (sum of likes over sum of views) against the mean of user CTR."""
-    return experiments.pooled_ctr_by_arm(_ab_units(spark, data_dir)).drop("experiment_id")
+    return experiments.pooled_ctr_by_arm(_ab_units(spark, data_dir, experiment_id)).drop("experiment_id")
 
 
-def arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def arm_summary(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Per arm and metric (likes, views, CTR): count, mean, std, min, quartiles and max."""
-    return experiments.arm_summary(_ab_units(spark, data_dir, shared=True)).drop("experiment_id")
+    return experiments.arm_summary(_ab_units(spark, data_dir, experiment_id, shared=True)).drop("experiment_id")
 
 
-def ctr_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def ctr_histogram(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Histogram of unit CTR per arm on 50 shared bins."""
-    return experiments.ctr_histogram(_ab_units(spark, data_dir, shared=True)).drop("experiment_id")
+    return experiments.ctr_histogram(_ab_units(spark, data_dir, experiment_id, shared=True)).drop("experiment_id")
 
 
-def ctr_segment_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def ctr_segment_histogram(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Histogram of segmented unit CTR per arm and segment value on 50 shared bins."""
-    units = _ab_units(spark, data_dir, segments=experiments.SEGMENTS, shared=True)
+    units = _ab_units(spark, data_dir, experiment_id, segments=experiments.SEGMENTS, shared=True)
     return experiments.ctr_segment_histogram(units).drop("experiment_id")
 
 
-def smoothed_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_ctr(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Per unit, CTR shrunk toward its own arm's pooled CTR (alpha 5)."""
-    return experiments.smoothed_ctr(_ab_units(spark, data_dir)).select(
+    return experiments.smoothed_ctr(_ab_units(spark, data_dir, experiment_id)).select(
         "exp_group", "user_id", "likes", "views", "ctr", "smoothed_ctr"
     )
 
 
-def smoothed_ctr_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_ctr_histogram(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Per arm, histograms of raw and smoothed CTR on shared bins."""
-    return experiments.smoothed_ctr_histogram(_ab_units(spark, data_dir, shared=True)).drop("experiment_id")
+    return experiments.smoothed_ctr_histogram(_ab_units(spark, data_dir, experiment_id, shared=True)).drop("experiment_id")
 
 
-def welch_ttest_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+def welch_ttest_ctr(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Welch t-test of unit CTR, control against treatment."""
-    return experiments.welch_by_role(_ab_units(spark, data_dir), "ctr").drop("experiment_id")
+    return experiments.welch_by_role(_ab_units(spark, data_dir, experiment_id, tests=True), "ctr").drop("experiment_id")
 
 
-def welch_ttest_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def welch_ttest_by_segment(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Welch t-test of unit CTR within each os, source, gender and country value."""
-    units = _ab_units(spark, data_dir, segments=experiments.SEGMENTS)
+    units = _ab_units(spark, data_dir, experiment_id, segments=experiments.SEGMENTS, tests=True)
     return experiments.welch_by_segment(units).drop("experiment_id")
 
 
-def smoothed_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_ttest(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Welch t-test of smoothed unit CTR, control against treatment."""
-    sm = experiments.smoothed_ctr(_ab_units(spark, data_dir, shared=True))
+    sm = experiments.smoothed_ctr(_ab_units(spark, data_dir, experiment_id, shared=True, tests=True))
     return experiments.welch_by_role(sm, "smoothed_ctr").drop("experiment_id")
 
 
-def mann_whitney_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+def mann_whitney_ctr(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Two-sided Mann–Whitney test of unit CTR, control against treatment."""
-    return experiments.mann_whitney_by_role(_ab_units(spark, data_dir, shared=True), "ctr").drop("experiment_id")
+    return experiments.mann_whitney_by_role(_ab_units(spark, data_dir, experiment_id, shared=True, tests=True), "ctr").drop("experiment_id")
 
 
-def ctr_midranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ctr_midranks(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Pooled mid-ranks of unit CTR across both arms, ties averaged."""
-    return experiments.ctr_midranks(_ab_units(spark, data_dir, shared=True)).select("exp_group", "user_id", "ctr", "mid_rank")
+    return experiments.ctr_midranks(_ab_units(spark, data_dir, experiment_id, shared=True)).select("exp_group", "user_id", "ctr", "mid_rank")
 
 
-def bucket_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_ctr(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Users hashed into 50 buckets (XXH64, seed 0); pooled CTR per arm and bucket."""
-    return experiments.bucket_ctr(_ab_units(spark, data_dir)).select(
+    return experiments.bucket_ctr(_ab_units(spark, data_dir, experiment_id)).select(
         "exp_group", F.col("bucket").cast("int"), "users", "likes", "views", "bucket_ctr"
     )
 
 
-def bucket_arm_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_arm_means(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Per arm: unweighted mean of bucket CTR against the pooled CTR."""
-    return experiments.bucket_arm_means(experiments.bucket_ctr(_ab_units(spark, data_dir))).drop("experiment_id")
+    return experiments.bucket_arm_means(experiments.bucket_ctr(_ab_units(spark, data_dir, experiment_id))).drop("experiment_id")
 
 
-def bucket_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_ttest(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Welch t-test of bucket CTR, control against treatment."""
-    b = experiments.bucket_ctr(_ab_units(spark, data_dir))
+    b = experiments.bucket_ctr(_ab_units(spark, data_dir, experiment_id, tests=True))
     return experiments.welch_by_role(b, "bucket_ctr").drop("experiment_id")
 
 
-def bucket_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_mann_whitney(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Mann–Whitney test of bucket CTR, control against treatment."""
-    b = experiments.bucket_ctr(_ab_units(spark, data_dir, shared=True))
+    b = experiments.bucket_ctr(_ab_units(spark, data_dir, experiment_id, shared=True, tests=True))
     return experiments.mann_whitney_by_role(b, "bucket_ctr").drop("experiment_id")
 
 
-def poisson_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poisson bootstrap of each arm's pooled CTR: 2,000 replicates per arm."""
-    reps = experiments.bootstrap_replicates(_ab_units(spark, data_dir), BOOTSTRAP_REPLICATES, SEED)
-    return reps.select("exp_group", "replicate", "ctr")
+def _replicates(spark: SparkSession, data_dir: str, experiment_id: int, stored: bool) -> DataFrame:
+    """The bootstrap replicates of an experiment, kept as a table by arm and replicate; ``stored`` reads an earlier run's."""
+    path = f"{dataset_tables(spark, data_dir)}/bootstrap_replicates/experiment_id={experiment_id}"
+    if not stored:
+        reps = experiments.bootstrap_replicates(_ab_units(spark, data_dir, experiment_id), BOOTSTRAP_REPLICATES, SEED)
+        reps.drop("experiment_id").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).withColumn("experiment_id", F.lit(experiment_id).cast("long"))
 
 
-def bootstrap_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+def poisson_bootstrap(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
+    """Poisson bootstrap of each arm's pooled CTR: 2,000 replicates per arm, kept as a table."""
+    return _replicates(spark, data_dir, experiment_id, False).select("exp_group", "replicate", "ctr")
+
+
+def _one_pair(spark: SparkSession, data_dir: str, experiment_id: int) -> None:
+    """Raise if the experiment has more than one control–treatment pair."""
+    e = experiments.experiments_from_registry(read_experiments(spark, data_dir), [experiment_id])[0]
+    _ = e.control, e.treatment
+
+
+def bootstrap_difference(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, stored: bool = False) -> DataFrame:
     """Per bootstrap replicate, treatment minus control CTR, summarised with a 95% interval."""
-    reps = experiments.bootstrap_replicates(_ab_units(spark, data_dir), BOOTSTRAP_REPLICATES, SEED)
-    return experiments.bootstrap_summary(reps).drop("experiment_id")
+    _one_pair(spark, data_dir, experiment_id)
+    return experiments.bootstrap_summary(_replicates(spark, data_dir, experiment_id, stored)).drop("experiment_id")
 
 
-def bootstrap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_histogram(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, stored: bool = False) -> DataFrame:
     """Histograms of the bootstrap replicates per arm and of their differences."""
-    reps = experiments.bootstrap_replicates(_ab_units(spark, data_dir, shared=True), BOOTSTRAP_REPLICATES, SEED)
-    return experiments.bootstrap_histogram(reps).drop("experiment_id")
+    _one_pair(spark, data_dir, experiment_id)
+    return experiments.bootstrap_histogram(_replicates(spark, data_dir, experiment_id, stored)).drop("experiment_id")
 
 
 def ab_test_run(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """All six tests on units computed once; the verdicts are stored per experiment."""
-    units = _ab_units(spark, data_dir, experiment_id).persist()
+    _one_pair(spark, data_dir, experiment_id)
+    units = _ab_units(spark, data_dir, experiment_id, tests=True).persist()
     verdicts = experiments.ab_verdicts(units, replicates=BOOTSTRAP_REPLICATES, seed=SEED)
     path = f"{dataset_tables(spark, data_dir)}/ab_verdicts"
     overwrite_partitions(verdicts, path, ["experiment_id"])
@@ -510,7 +515,7 @@ def ab_test_run(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPE
 def experiment_tests_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five deterministic CTR tests for every experiment in the registry, with verdicts."""
     exps = experiments.experiments_from_registry(read_experiments(spark, data_dir))
-    units = materialize(experiments.experiment_units(read_feed(spark, data_dir), exps))
+    units = materialize(experiments.paired(experiments.experiment_units(read_feed(spark, data_dir), exps), exps))
     return experiments.deterministic_tests(units).select(
         "experiment_id", "test", "n_control", "n_treatment", "statistic", "p_value", "reject"
     )
@@ -525,53 +530,51 @@ def _aa(spark: SparkSession, data_dir: str):
     return exps[0], units
 
 
-def aa_subsamples(spark: SparkSession, data_dir: str) -> DataFrame:
+def aa_subsamples(spark: SparkSession, data_dir: str, size: int = AA_SAMPLE, replicates: int = AA_REPLICATES, seed: int = SEED) -> DataFrame:
     """A/A resampling: 10,000 independent samples of 500 distinct users per arm."""
-    _, units = _aa(spark, data_dir)
-    return aa.aa_subsamples(units, AA_SAMPLE, AA_REPLICATES, SEED).select("exp_group", "replicate", "user_id")
+    e, units = _aa(spark, data_dir)
+    return aa.aa_subsamples(units, size, replicates, seed, [e.control, e.treatment]).select("exp_group", "replicate", "user_id")
 
 
-def aa_pvalues(spark: SparkSession, data_dir: str) -> DataFrame:
+def aa_pvalues(spark: SparkSession, data_dir: str, size: int = AA_SAMPLE, replicates: int = AA_REPLICATES, seed: int = SEED) -> DataFrame:
     """One Welch p-value per A/A replicate."""
     e, units = _aa(spark, data_dir)
-    return aa.aa_pvalues_from_units(units, e.control, e.treatment, AA_SAMPLE, AA_REPLICATES, SEED)
+    return aa.aa_pvalues_from_units(units, e.control, e.treatment, size, replicates, seed)
 
 
-def false_positive_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def false_positive_rate(spark: SparkSession, data_dir: str, size: int = AA_SAMPLE, replicates: int = AA_REPLICATES, seed: int = SEED) -> DataFrame:
     """Share of A/A replicates rejecting at alpha 0.05, to judge the traffic splitter."""
-    return aa.false_positive_rate(aa_pvalues(spark, data_dir))
+    return aa.false_positive_rate(aa_pvalues(spark, data_dir, size, replicates, seed))
 
 
-def pvalue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def pvalue_histogram(spark: SparkSession, data_dir: str, size: int = AA_SAMPLE, replicates: int = AA_REPLICATES, seed: int = SEED) -> DataFrame:
     """A/A p-values in 50 equal bins on [0, 1], to check they are close to uniform."""
-    return aa.pvalue_histogram(aa_pvalues(spark, data_dir))
+    return aa.pvalue_histogram(aa_pvalues(spark, data_dir, size, replicates, seed))
 
 
-def aa_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def aa_test_run(spark: SparkSession, data_dir: str, size: int = AA_SAMPLE, replicates: int = AA_REPLICATES, seed: int = SEED) -> DataFrame:
     """The A/A check end to end; p-values and their histogram are kept as side tables."""
     e, units = _aa(spark, data_dir)
     root = dataset_tables(spark, data_dir)
     pv_path = f"{root}/aa_pvalues/experiment_id={e.experiment_id}"
-    pv = aa.aa_pvalues_from_units(units, e.control, e.treatment, AA_SAMPLE, AA_REPLICATES, SEED)
+    pv = aa.aa_pvalues_from_units(units, e.control, e.treatment, size, replicates, seed)
     pv.write.mode("overwrite").parquet(pv_path)
     stored = spark.read.parquet(pv_path)
     aa.pvalue_histogram(stored).write.mode("overwrite").parquet(f"{root}/aa_pvalue_histogram/experiment_id={e.experiment_id}")
     fpr = aa.false_positive_rate(stored)
     return fpr.select(
         F.lit(int(e.experiment_id)).cast("long").alias("experiment_id"),
-        F.lit(AA_SAMPLE).cast("int").alias("sample_size"),
+        F.lit(size).cast("int").alias("sample_size"),
         F.col("replicates").cast("int").alias("replicates"),
         F.col("valid").alias("valid_pvalues"),
         "rejected", "fpr_percent", "passed",
     )
 
 
-def aa_power_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def aa_power_check(spark: SparkSession, data_dir: str, size: int = AA_SAMPLE, replicates: int = 1000, seed: int = SEED) -> DataFrame:
     """Power of the resampled Welch test for planted relative CTR lifts in one A/A arm."""
     e, units = _aa(spark, data_dir)
-    return aa.power_check(units, e.control, e.treatment, seed=SEED)
-
-
+    return aa.power_check(units, e.control, e.treatment, size=size, replicates=replicates, seed=seed)
 
 
 # ---------------------------------------------------------------- streaming

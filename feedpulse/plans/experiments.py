@@ -5,9 +5,8 @@ period (both ends inclusive) and ``exp_group`` one of its arms; likes and views
 with that exact action, and ``ctr = likes / views`` (NULL without views). Arms take their
 role (``control`` / ``treatment``) from the experiment registry.
 
-Units of several experiments are computed independently (each experiment scans only its
-own period) and carry ``experiment_id``, so every test runs for any number of
-experiments as one grouped aggregation.
+Units carry ``experiment_id``, so every test runs for any number of experiments as one grouped
+aggregation. Tests take ``paired`` units, one set for each control–treatment pair.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import count_action, restrict_days, safe_ratio
+from feedpulse.functions.columns import count_action, day_of, restrict_days, safe_ratio
 from feedpulse.functions.hashing import xxh64_bucket
 from feedpulse.operators.bootstrap import bootstrap_difference, poisson_bootstrap, replicate_differences
 from feedpulse.operators.describe import describe_by
@@ -29,35 +28,41 @@ from feedpulse.operators.welch import welch_ttest
 from feedpulse.session import materialize
 
 SEGMENTS = ["os", "source", "gender", "country"]
-MAX_REGISTRY_ROWS = 100_000
 
 
 @dataclass(frozen=True)
 class Experiment:
+    """One registered experiment: its arms by role and its period, both ends inclusive."""
+
     experiment_id: int
-    control: int
-    treatment: int
+    controls: tuple[int, ...]
+    treatments: tuple[int, ...]
     start: object
     end: object
 
+    def _only(self, role: str, arms: tuple[int, ...]) -> int:
+        if len(arms) != 1:
+            raise ValueError(f"experiment {self.experiment_id} has {len(arms)} {role} arms {list(arms)}; this analysis compares one pair")
+        return arms[0]
 
-def experiments_from_registry(registry: DataFrame, experiment_ids: Sequence[int] | None = None) -> list[Experiment]:
-    """Read experiment definitions (arms by role, period) from the small registry table.
+    @property
+    def control(self) -> int:
+        return self._only("control", self.controls)
 
-    The registry is configuration, not event data: it is size-checked and read to the
-    driver to build pruned scans per experiment.
-    """
+    @property
+    def treatment(self) -> int:
+        return self._only("treatment", self.treatments)
+
+
+def experiments_from_registry(registry: DataFrame, experiment_ids: Sequence[int] | None = None) -> list[Experiment]:
+    """Experiment definitions (all arms by role, period) from the registry, which is configuration, not event data."""
     reg = registry if experiment_ids is None else registry.where(F.col("experiment_id").isin(list(experiment_ids)))
-    defs = reg.groupBy("experiment_id").agg(
-        F.max(F.when(F.col("role") == "control", F.col("exp_group"))).alias("control"),
-        F.max(F.when(F.col("role") == "treatment", F.col("exp_group"))).alias("treatment"),
-        F.min("start_date").alias("start"),
-        F.max("end_date").alias("end"),
-    )
-    rows = defs.limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError("experiment registry too large to plan per experiment")
-    out = [Experiment(r.experiment_id, r.control, r.treatment, r.start, r.end) for r in rows]
+    arms = lambda role: F.sort_array(F.collect_set(F.when(F.col("role") == role, F.col("exp_group"))))
+    rows = reg.groupBy("experiment_id").agg(
+        arms("control").alias("controls"), arms("treatment").alias("treatments"),
+        F.min("start_date").alias("start"), F.max("end_date").alias("end"),
+    ).collect()
+    out = [Experiment(r.experiment_id, tuple(r.controls), tuple(r.treatments), r.start, r.end) for r in rows]
     missing = set(experiment_ids or []) - {e.experiment_id for e in out}
     if missing:
         raise KeyError(f"experiments not in the registry: {sorted(missing)}")
@@ -65,41 +70,48 @@ def experiments_from_registry(registry: DataFrame, experiment_ids: Sequence[int]
 
 
 def experiment_units(feed: DataFrame, experiments: Sequence[Experiment], segments: Sequence[str] = ()) -> DataFrame:
-    """Units of each experiment: ``experiment_id, exp_group, role, user_id, [segments…], likes, views, ctr``."""
-    parts = []
-    for e in experiments:
-        rows = restrict_days(feed, e.start, e.end).where(F.col("exp_group").isin(e.control, e.treatment))
-        units = rows.groupBy("exp_group", "user_id", *segments).agg(
-            count_action("like").alias("likes"), count_action("view").alias("views")
-        )
-        parts.append(
-            units.select(
-                F.lit(int(e.experiment_id)).cast("long").alias("experiment_id"),
-                F.col("exp_group"),
-                F.when(F.col("exp_group") == e.control, F.lit("control")).otherwise(F.lit("treatment")).alias("role"),
-                F.lit(int(e.control)).alias("control"),
-                F.lit(int(e.treatment)).alias("treatment"),
-                "user_id",
-                *segments,
-                F.col("likes").cast("long").alias("likes"),
-                F.col("views").cast("long").alias("views"),
-                safe_ratio("likes", "views").alias("ctr"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Units of all arms: ``experiment_id, exp_group, role, user_id, [segments…], likes, views, ctr``.
+
+    The feed is read and aggregated once, however many experiments there are. For several
+    experiments it is kept by day until each day is matched with the periods.
+    """
+    arms = [(e.experiment_id, a, role, e.start, e.end) for e in experiments
+            for role, own in (("control", e.controls), ("treatment", e.treatments)) for a in own]
+    schema = "experiment_id long, _arm int, role string, _start date, _end date"
+    registry = feed.sparkSession.createDataFrame(arms, schema)
+    rows = restrict_days(feed, min(e.start for e in experiments), max(e.end for e in experiments))
+    rows = rows.where(F.col("exp_group").isin(sorted({a for _, a, *_ in arms})))
+    by_day = [day_of("time").alias("_day")] if len(experiments) > 1 else []
+    counted = rows.groupBy("exp_group", "user_id", *segments, *by_day).agg(
+        count_action("like").alias("likes"), count_action("view").alias("views")
+    )
+    inside = F.col("exp_group") == F.col("_arm")
+    if by_day:
+        inside = inside & F.col("_day").between(F.col("_start"), F.col("_end"))
+    units = counted.join(registry, inside)
+    keys = ["experiment_id", "exp_group", "role", "user_id", *segments]
+    if by_day:
+        units = units.groupBy(*keys).agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
+    return units.select(
+        *keys, F.col("likes").cast("long").alias("likes"), F.col("views").cast("long").alias("views"),
+        safe_ratio("likes", "views").alias("ctr"),
+    )
 
 
-def _arm_columns() -> list:
-    """The experiment's arm numbers (constant per experiment, present even when one arm has no values)."""
-    return [F.max("control").alias("control"), F.max("treatment").alias("treatment")]
+def paired(units: DataFrame, experiments: Sequence[Experiment]) -> DataFrame:
+    """Units for tests: each control–treatment pair of an experiment gets its own rows, named by ``control`` and ``treatment``.
+
+    A pair without units keeps one row without a role or values, so that every test reports it.
+    """
+    pairs = [(e.experiment_id, c, t) for e in experiments for c in e.controls for t in e.treatments]
+    named = units.sparkSession.createDataFrame(pairs, "_experiment long, control int, treatment int")
+    own = (F.col("_experiment") == F.col("experiment_id")) & F.col("exp_group").isin(F.col("control"), F.col("treatment"))
+    return named.join(units, own, "left").withColumn("experiment_id", F.col("_experiment")).drop("_experiment")
 
 
 def welch_by_role(units: DataFrame, value_col: str, by: Sequence[str] = ("experiment_id",)) -> DataFrame:
     """Welch test of ``value_col`` control vs treatment per group, with the arm numbers."""
-    res = welch_ttest(units, value_col, "role", "control", "treatment", by, extra_aggs=_arm_columns())
+    res = welch_ttest(units, value_col, "role", "control", "treatment", [*by, "control", "treatment"])
     return res.select(
         *by, F.col("control").cast("int"), F.col("treatment").cast("int"),
         F.col("n_control").cast("long"), F.col("n_treatment").cast("long"),
@@ -108,8 +120,8 @@ def welch_by_role(units: DataFrame, value_col: str, by: Sequence[str] = ("experi
 
 
 def mann_whitney_by_role(units: DataFrame, value_col: str, by: Sequence[str] = ("experiment_id",)) -> DataFrame:
-    # the arm numbers are constant per experiment, so carrying them as keys adds no groups
-    res = mann_whitney(units, value_col, "role", "control", "treatment", [*by, "control", "treatment"])
+    keys = [*by, "control", "treatment"]
+    res = units.select(*keys).distinct().join(mann_whitney(units, value_col, "role", "control", "treatment", keys), keys, "left")
     return res.select(
         *by, F.col("control").cast("int"), F.col("treatment").cast("int"),
         F.coalesce(F.col("n_control"), F.lit(0)).cast("long").alias("n_control"),

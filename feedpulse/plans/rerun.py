@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from feedpulse.functions.columns import day_of, time_between_days
 from feedpulse.plans import slices
-from feedpulse.sources.tables import overwrite_partitions
+from feedpulse.sources.tables import overwrite_partitions, table_exists
 
 MARK_SCHEMA = T.StructType(
     [
@@ -48,11 +48,6 @@ def affected_days(feed: DataFrame, messages: DataFrame, mark: dt.datetime) -> li
     return scan_marks(feed, messages, mark)[0]
 
 
-def latest_arrival(feed: DataFrame, messages: DataFrame) -> dt.datetime | None:
-    both = feed.select("received_at").unionByName(messages.select("received_at"))
-    return both.agg(F.max("received_at").alias("m")).first()["m"]
-
-
 def _blocks(days: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
     """Contiguous runs of days, so each run becomes one pushed-down time range."""
     out: list[tuple[dt.date, dt.date]] = []
@@ -82,19 +77,20 @@ def rerun_late_days(spark: SparkSession, feed: DataFrame, messages: DataFrame, m
                     table_path: str, marks_path: str) -> DataFrame:
     """Replace the affected days in the slice table, record the new mark, return the replaced rows."""
     days, latest = scan_marks(feed, messages, mark)
-    new_mark = latest or mark
-    record = spark.createDataFrame([(mark, max(new_mark, mark), len(days))], MARK_SCHEMA)
-    record.write.mode("append").parquet(marks_path)
+    record = spark.createDataFrame([(mark, max(latest or mark, mark), len(days))], MARK_SCHEMA)
     if not days:
+        record.write.mode("append").parquet(marks_path)
         return spark.createDataFrame([], slices.daily_slices(feed, messages).schema)
     fresh = slices_for_days(feed, messages, days)
     overwrite_partitions(fresh, table_path, ["event_date"])
+    # the mark comes last: after a failure before this point the next run finds the same days again
+    record.write.mode("append").parquet(marks_path)
     back = spark.read.parquet(table_path).where(F.col("event_date").isin(days))
     return back.select(*[F.col(c).cast(t) for c, t in fresh.dtypes])
 
 
 def last_mark(spark: SparkSession, marks_path: str) -> dt.datetime | None:
-    try:
-        return spark.read.schema(MARK_SCHEMA).parquet(marks_path).agg(F.max("new_mark").alias("m")).first()["m"]
-    except Exception:
+    """The latest stored mark; None before the first run."""
+    if not table_exists(spark, marks_path):
         return None
+    return spark.read.schema(MARK_SCHEMA).parquet(marks_path).agg(F.max("new_mark").alias("m")).first()["m"]

@@ -8,8 +8,9 @@ s AS (SELECT DISTINCT d, user_id, 'os' AS dimension, CAST(os AS VARCHAR) AS dime
 daily AS (SELECT d, dimension, dimension_value, count(*) AS users FROM s GROUP BY 1, 2, 3),
 a AS (SELECT dimension, dimension_value,
              CAST(sum(CASE WHEN d = DATE '2024-06-22' THEN users ELSE 0 END) AS BIGINT) AS dau,
+             sum(CASE WHEN d < DATE '2024-06-22' THEN users ELSE 0 END) AS before,
              sum(CASE WHEN d < DATE '2024-06-22' THEN users ELSE 0 END) / 7.0 AS baseline_dau
       FROM daily GROUP BY 1, 2)
 SELECT dimension, dimension_value, dau, baseline_dau, baseline_dau - dau AS loss,
-       CAST(rank() OVER (PARTITION BY dimension ORDER BY baseline_dau - dau DESC) AS INTEGER) AS loss_rank
+       CAST(rank() OVER (PARTITION BY dimension ORDER BY before - 7 * dau DESC) AS INTEGER) AS loss_rank
 FROM a

@@ -35,7 +35,8 @@ from feedpulse.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA, table_path
 from feedpulse.sources.tables import overwrite_partitions, table_exists
 
 SourceFrames = dict[str, DataFrame]
-LANDING_SALT = 4
+#: Bytes of input a micro-batch takes, so that a backlog is worked off in parts.
+BATCH_BYTES = 64 << 30
 
 
 def stream_source(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,6 +48,8 @@ def stream_source(spark: SparkSession, path: str, schema: StructType, max_files_
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     p = path.rstrip("/")
     local = p[len("file:"):] if p.startswith("file:") else p
     if "://" not in p and os.path.isfile(local):
@@ -88,10 +91,8 @@ class DayRecompute:
         for log, schema in self.logs.items():
             rows = batch.where(F.col("_log") == log).select(*schema.fieldNames()).withColumn("event_date", day_of("time"))
             target = f"{self.landing(log)}/batch_id={int(batch_id)}"
-            # Spread the batch by day and a small salt: a few files per day, and a day holding
-            # most of the batch still splits over several tasks.
-            salt = F.pmod(F.xxhash64("user_id", "time"), F.lit(LANDING_SALT))
-            spread = rows.repartition(spark.sparkContext.defaultParallelism, "event_date", salt)
+            # most of a batch is one day: deal its rows to all tasks, not by day
+            spread = rows.repartition(spark.sparkContext.defaultParallelism)
             spread.write.mode("overwrite").partitionBy("event_date").parquet(target)
             days.update(_partition_days(spark, target))
         if days:
@@ -170,7 +171,8 @@ def _locations(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str,
         key = hashlib.sha1(output.encode()).hexdigest()[:12]
         checkpoint = fresh_shared_path(spark, f"streams/{name}-{key}")
         spark.createDataFrame([(checkpoint,)], "path string").coalesce(1).write.mode("overwrite").parquet(state)
-    return f"{base}/landing", output, checkpoint
+    # a new checkpoint reads the source from its start, so it must not meet rows landed for an old one
+    return f"{base}/landing/{checkpoint.rstrip('/').rpartition('/')[2]}", output, checkpoint
 
 
 # ---------------------------------------------------------------- the four jobs

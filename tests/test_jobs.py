@@ -200,9 +200,9 @@ def test_experiments_are_computed_independently(spark, sf):
     feed = read_feed(spark, sf)
     exps = experiments.experiments_from_registry(read_experiments(spark, sf))
     together = {(r.experiment_id, r.test): (r.n_control, r.statistic, r.p_value)
-                for r in experiments.deterministic_tests(experiments.experiment_units(feed, exps)).collect()}
+                for r in experiments.deterministic_tests(experiments.paired(experiments.experiment_units(feed, exps), exps)).collect()}
     for e in exps:
-        alone = experiments.deterministic_tests(experiments.experiment_units(feed, [e])).collect()
+        alone = experiments.deterministic_tests(experiments.paired(experiments.experiment_units(feed, [e]), [e])).collect()
         for r in alone:
             n, stat, p = together[(e.experiment_id, r.test)]
             assert n == r.n_control

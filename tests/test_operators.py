@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from feedpulse.functions.hashing import poisson1, uniform01, xxh64_bucket, xxh64_int64
+from feedpulse.functions.hashing import poisson1, uniform01, xxh64_bucket
 from feedpulse.operators.bootstrap import poisson_bootstrap
 from feedpulse.operators.describe import describe_by, exact_quantiles
 from feedpulse.operators.histogram import shared_edge_histogram
@@ -19,7 +19,6 @@ from feedpulse.operators.subsample import SampleTooLarge, subsample_without_repl
 def test_xxh64_matches_xxhash_library(spark):
     ids = [0, 1, 2, 7, 123456789012345, 2**63 - 1, -1, -(2**63)]
     want = [xxhash.xxh64_intdigest(i.to_bytes(8, "little", signed=True), seed=0) for i in ids]
-    assert [int(v) for v in xxh64_int64(np.array(ids, dtype=np.int64))] == want
     df = spark.createDataFrame([(i,) for i in ids] + [(None,)], "user_id long")
     got = {r.user_id: r.b for r in df.select("user_id", xxh64_bucket("user_id", 50).alias("b")).collect()}
     assert got[None] is None
