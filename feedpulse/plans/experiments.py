@@ -173,9 +173,10 @@ def pooled_ctr_by_arm(units: DataFrame, by: Sequence[str] = ("experiment_id",))
 
 def bucket_ctr(units: DataFrame, buckets: int = 50, by: Sequence[str] = ("experiment_id",)) -> DataFrame:
     """Users hashed into ``buckets`` by XXH64 (seed 0) of ``user_id``; pooled CTR per arm and bucket."""
+    pair = [c for c in ("control", "treatment") if c in units.columns]
     return (
         units.withColumn("bucket", xxh64_bucket("user_id", buckets))
-        .groupBy(*by, "exp_group", "role", "control", "treatment", "bucket")
+        .groupBy(*by, "exp_group", "role", *pair, "bucket")
         .agg(
             F.count(F.lit(1)).cast("long").alias("users"),
             F.sum("likes").cast("long").alias("likes"),
