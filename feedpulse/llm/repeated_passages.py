@@ -186,7 +186,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     path = fresh_shared_path(spark, "suffixes")
     suffixes.drop("copies").write.parquet(path)
     suffixes = spark.read.parquet(path)
-    shared = suffixes.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
+    # written first, so that the join deals out both sides by itself and may split a common passage's rows
+    shared = materialize(suffixes.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed"))
     places = suffixes.join(shared, "seed").groupBy(*_TEXT).agg(F.collect_list("place").alias("places"))
 
     words = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""))
