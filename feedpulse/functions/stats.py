@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 _BETA = "org.apache.commons.math3.special.Beta"
 _ERF = "org.apache.commons.math3.special.Erf"
+_GAMMA = "org.apache.commons.math3.special.Gamma"
 
 
 def _finite(c: Column) -> Column:
@@ -41,3 +42,10 @@ def normal_two_sided_p(z: Column) -> Column:
     arg = (z / F.lit(math.sqrt(2.0))).cast("double")
     erfc = F.reflect(F.lit(_ERF), F.lit("erfc"), arg).cast("double")
     return F.when(_finite(z), F.least(F.lit(1.0), erfc))
+
+
+def chi_square_upper_p(x: Column, df: Column) -> Column:
+    """Upper tail ``P(X ≥ x)`` of the chi-square distribution. NULL for NULL or non-finite inputs."""
+    halves = [(c / F.lit(2.0)).cast("double") for c in (df, x)]
+    tail = F.reflect(F.lit(_GAMMA), F.lit("regularizedGammaQ"), *halves).cast("double")
+    return F.when(_finite(x) & (df > 0), tail)

@@ -23,15 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.functions.columns import as_date, day_of
-from feedpulse.plans import aa, audience, experiments, ingest, kpis, reports, slices
+from feedpulse.plans import aa, audience, engagement, experiments, ingest, kpis, monitoring, reports, slices
 from feedpulse.session import dataset_tables, materialize
-from feedpulse.sources.logs import read_campaigns, read_experiments, read_feed, read_messages, table_path
+from feedpulse.sources.logs import read_campaigns, read_experiments, read_feed, read_messages, read_traffic
 from feedpulse.sources.tables import overwrite_partitions
 
 AB_EXPERIMENT = 2
 AA_EXPERIMENT = 1
 CAMPAIGN = 103
 DROP_DAY = dt.date(2024, 6, 22)
+FORECAST_WEEK = dt.date(2024, 6, 24)
 AA_SAMPLE = 500
 AA_REPLICATES = 10_000
 BOOTSTRAP_REPLICATES = 2000
@@ -366,9 +367,40 @@ def weekly_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.weekly_audience(read_feed(spark, data_dir))
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of app use across feed and messenger, ended by pauses of more than 30 minutes."""
+    return engagement.user_sessions(*_logs(spark, data_dir))
+
+
+def post_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: reach, views, likes and CTR, and how much of it came in the first 24 hours."""
+    return engagement.post_performance(read_feed(spark, data_dir))
+
+
+def churn_forecast(spark: SparkSession, data_dir: str, week: dt.date | str = FORECAST_WEEK) -> DataFrame:
+    """For each feed user of the week before, the chance of being gone in the week that starts on ``week``."""
+    return engagement.churn_forecast(read_feed(spark, data_dir), week)
+
+
+def metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """15-minute intervals whose audience, views, likes or messages fall far outside the week before."""
+    return monitoring.metric_alerts(*_logs(spark, data_dir))
+
+
 # ---------------------------------------------------------------- A/B analysis
 
 
+def experiment_srm_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each experiment's arm sizes against the planned traffic split."""
+    return monitoring.experiment_srm_check(read_feed(spark, data_dir), read_experiments(spark, data_dir), read_traffic(spark, data_dir))
+
+
+def experiment_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity, messaging and return of users in treatment against control, for every experiment."""
+    exps = experiments.experiments_from_registry(read_experiments(spark, data_dir))
+    return monitoring.experiment_guardrails(*_logs(spark, data_dir), exps)
+
+
 def user_ctr(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Experiment units: likes, views and CTR per arm and user over the experiment's period."""
     return _ab_units(spark, data_dir, experiment_id).select("exp_group", "user_id", "likes", "views", "ctr")

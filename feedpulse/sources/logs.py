@@ -64,11 +64,20 @@ CAMPAIGN_SCHEMA = T.StructType(
     ]
 )
 
+TRAFFIC_SCHEMA = T.StructType(
+    [
+        T.StructField("experiment_id", T.LongType()),
+        T.StructField("exp_group", T.IntegerType()),
+        T.StructField("planned_share", T.DoubleType()),
+    ]
+)
+
 SCHEMAS = {
     "feed_actions": FEED_SCHEMA,
     "message_actions": MESSAGE_SCHEMA,
     "experiments": EXPERIMENT_SCHEMA,
     "ad_campaigns": CAMPAIGN_SCHEMA,
+    "experiment_traffic": TRAFFIC_SCHEMA,
 }
 
 
@@ -96,3 +105,7 @@ def read_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(spark, data_dir, "ad_campaigns")
+
+
+def read_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_log(spark, data_dir, "experiment_traffic")
