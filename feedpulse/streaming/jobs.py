@@ -4,11 +4,11 @@ Every row counts however late it lands, so no watermark may drop rows, and exact
 counts (DAU, touched posts) cannot be kept incrementally by Spark's streaming aggregation.
 Each job therefore runs one Structured Streaming query with a ``foreachBatch`` sink that:
 
-1. lands the micro-batch's rows in its own folder ``batch_id=<id>`` of a landing table,
-   partitioned inside by ``event_date``; a replayed batch after a failure overwrites its
-   folder instead of duplicating rows;
+1. lands the micro-batch's rows in a landing table partitioned by ``event_date`` and, inside,
+   by ``batch_id``; a replayed batch after a failure overwrites its own folders instead of
+   duplicating rows;
 2. recomputes, with the same batch operator as the daily job, only the event days the
-   micro-batch touched (read back by partition pruning), and replaces those days in the
+   micro-batch touched (only their folders are listed), and replaces those days in the
    result table (dynamic partition overwrite).
 
 Offsets and the commit log live in a checkpoint folder on the shared storage named by
@@ -19,8 +19,10 @@ revise their own day because that day is recomputed from all of its landed rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -79,44 +81,34 @@ class DayRecompute:
 
     def read_days(self, spark: SparkSession, log: str, days: Sequence) -> DataFrame:
         schema = self.logs[log]
-        path = self.landing(log)
-        if not table_exists(spark, path):
+        landing = self.landing(log)
+        paths = [f"{landing}/event_date={d}" for d in _landed_days(spark, landing) if d in days]
+        if not paths:
             return spark.createDataFrame([], schema)
-        landed = spark.read.parquet(path).where(F.col("event_date").isin(list(days)))
-        return landed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return spark.read.schema(schema).option("basePath", landing).parquet(*paths).select(*schema.fieldNames())
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         days: set = set()
         for log, schema in self.logs.items():
             rows = batch.where(F.col("_log") == log).select(*schema.fieldNames()).withColumn("event_date", day_of("time"))
-            target = f"{self.landing(log)}/batch_id={int(batch_id)}"
+            rows = rows.withColumn("batch_id", F.lit(int(batch_id)))
             # most of a batch is one day: deal its rows to all tasks, not by day
             spread = rows.repartition(spark.sparkContext.defaultParallelism)
-            spread.write.mode("overwrite").partitionBy("event_date").parquet(target)
-            days.update(_partition_days(spark, target))
+            spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch_id").parquet(self.landing(log))
+            days.update(_landed_days(spark, self.landing(log), f"/batch_id={int(batch_id)}"))
         if days:
             frames = {log: self.read_days(spark, log, sorted(days)) for log in self.logs}
             overwrite_partitions(self.compute(frames), self.output_path, ["event_date"])
 
 
-def _partition_days(spark: SparkSession, path: str) -> list:
-    """Days present in a folder partitioned by ``event_date``, read from the folder names only."""
-    import datetime as dt
-
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("event_date="):
-            value = name.split("=", 1)[1]
-            if value != "__HIVE_DEFAULT_PARTITION__":
-                out.append(dt.date.fromisoformat(value))
-    return out
+def _landed_days(spark: SparkSession, landing: str, inside: str = "") -> list[dt.date]:
+    """Days of a landing table, or those that hold the folder ``inside``, from the folder names only."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{landing}/event_date=*{inside}")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [str(status.getPath()) for status in fs.globStatus(pattern) or []]
+    found = (re.search(r"event_date=(\d{4}-\d\d-\d\d)", name) for name in names)
+    return [dt.date.fromisoformat(m[1]) for m in found if m]
 
 
 def run_day_recompute_stream(spark: SparkSession, job: DayRecompute, sources: dict[str, str],
