@@ -17,11 +17,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from feedpulse.llm.words import WordSplitter, WordTable
 
+
 class MergeTable:
     """The merges of a tokenizer file, and the encoding of words by them."""
 
@@ -180,10 +182,14 @@ def decode(encoded: DataFrame, tokenizer_json: str, ids_col: str = "ids", out_co
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spec = json.loads(shared.value)
         tokens = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        known, names = pa.array(list(tokens)), pa.array(tokens.values(), pa.string())
         for batch in batches:
             ids = batch.column(kept.index(ids_col))
-            texts = [" ".join([tokens[i] for i in row.as_py() or () if i in tokens]) for row in ids]
-            yield _with_column(batch, out_col, pa.array(texts, pa.string()))
+            places = pc.index_in(ids.flatten().cast(known.type), value_set=known)  # null where unknown
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy()])
+            named = np.concatenate([[0], np.cumsum(places.is_valid().to_numpy(zero_copy_only=False))])[ends]
+            rows = pa.ListArray.from_arrays(pa.array(named, pa.int32()), names.take(places.drop_null()))
+            yield _with_column(batch, out_col, pc.binary_join(rows, " "))
 
     schema = T.StructType([*(encoded.schema[c] for c in kept), T.StructField(out_col, T.StringType())])
     return encoded.select(*kept).mapInArrow(run, schema)

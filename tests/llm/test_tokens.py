@@ -49,6 +49,16 @@ def test_encode_and_decode_odd_texts(spark, rules):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_decode_unknown_and_missing_ids(spark, rules):
+    library = Tokenizer.from_str(rules)
+    lists = [[5, 10**6, 6, 2], None, [], [-1], [7, None]]
+    encoded = spark.createDataFrame(list(enumerate(lists)), "n int, ids array<long>").coalesce(1)
+    decoded = {r.n: r.decoded for r in bpe.decode(encoded, rules).collect()}
+    assert decoded == {
+        n: library.decode([i for i in ids or [] if i is not None and i >= 0], skip_special_tokens=False) for n, ids in enumerate(lists)
+    }
+
+
 def test_encode_documents_job(spark, rules, data_root):
     folder = f"{data_root}/sf0.001"
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
