@@ -4,13 +4,10 @@ from feedpulse.functions.columns import (
     as_date,
     count_action,
     day_of,
-    in_arms,
-    on_day,
     pct_change,
     restrict_days,
     safe_ratio,
     time_between_days,
-    trailing_days,
     ts_literal,
 )
 from feedpulse.functions.hashing import poisson1, uniform01, xxh64_bucket
@@ -20,8 +17,6 @@ __all__ = [
     "as_date",
     "count_action",
     "day_of",
-    "in_arms",
-    "on_day",
     "normal_two_sided_p",
     "pct_change",
     "restrict_days",
@@ -29,7 +24,6 @@ __all__ = [
     "safe_ratio",
     "student_t_two_sided_p",
     "time_between_days",
-    "trailing_days",
     "ts_literal",
     "uniform01",
     "xxh64_bucket",

@@ -56,22 +56,6 @@ def restrict_days(df, start: DateLike, end: DateLike, col: str = "time", partiti
     return df.where(cond)
 
 
-def on_day(day: DateLike, col: str = "time") -> Column:
-    """Rows of one calendar day."""
-    return time_between_days(day, day, col)
-
-
-def trailing_days(as_of: DateLike, days: int = 7, col: str = "time") -> Column:
-    """Rows of the ``days`` days ending the day before ``as_of`` (``D − days + 1 … D``)."""
-    end = as_date(as_of) - dt.timedelta(days=1)
-    return time_between_days(end - dt.timedelta(days=days - 1), end, col)
-
-
-def in_arms(arms, col: str = "exp_group") -> Column:
-    """Rows of the given experiment arms."""
-    return F.col(col).isin(list(arms))
-
-
 def count_action(name: str, col: str = "action") -> Column:
     """Number of rows whose action is exactly ``name`` (case and white space matter)."""
     return F.count_if(F.col(col) == F.lit(name))

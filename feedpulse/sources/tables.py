@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("event_date",)) -> None:
@@ -44,15 +43,3 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
-
-
-def read_partitions(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a partitioned table; an absent table reads as empty when a schema is given."""
-    if not table_exists(spark, path):
-        if schema is None:
-            raise FileNotFoundError(path)
-        return spark.createDataFrame([], schema)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
