@@ -181,7 +181,9 @@ def audience_drop(feed: DataFrame, day: DateLike, dims: Sequence[str] = AUDIENCE
     entries = [F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("dimension_value")) for d in dims]
     seg_days = (
         restrict_days(feed, start, x)
-        .select(day_of("time").alias("day"), "user_id", F.explode(F.array(*entries)).alias("_d"))
+        .select(day_of("time").alias("day"), "user_id", *dims)
+        .distinct()  # user-days, not events, are spread over the dimensions
+        .select("day", "user_id", F.explode(F.array(*entries)).alias("_d"))
         .select("day", "user_id", "_d.dimension", "_d.dimension_value")
         .distinct()
         .groupBy("day", "dimension", "dimension_value")
