@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import DateLike, count_action, day_of, restrict_days
+from feedpulse.session import materialize
 
 COUNTERS = ["views", "likes", "messages_received", "messages_sent", "users_received", "users_sent"]
 DIMENSIONS = ["os", "gender", "age"]
@@ -175,14 +176,12 @@ def inbound_slices(feed: DataFrame, messages: DataFrame, start: DateLike, end: D
     its feed and message rows), or to ``'unknown'`` when it has no row that day.
     """
     end = start if end is None else end
-    merged = user_day_merged(feed, messages, start, end)
+    merged = materialize(user_day_merged(feed, messages, start, end))  # read for the counters and for receivers' attributes
     sent = dimension_slices(
         merged.withColumn("messages_received", F.lit(0).cast("long")).withColumn("users_received", F.lit(0).cast("long")),
         dims,
     ).drop("messages_received", "users_received")
-    f_rows = _period(feed, start, end).select(day_of("time").alias("event_date"), "user_id", *ATTRS)
-    m_rows = _period(messages, start, end).select(day_of("time").alias("event_date"), "user_id", *ATTRS)
-    attrs = attribute_maxima(f_rows.unionByName(m_rows), ["event_date", "user_id"]).withColumn("_known", F.lit(True))
+    attrs = merged.groupBy("event_date", "user_id").agg(*[F.max(a).alias(a) for a in ATTRS]).withColumn("_known", F.lit(True))
     got = (
         _period(messages, start, end)
         .where(F.col("receiver_id").isNotNull())
