@@ -3,8 +3,9 @@
 Two kinds of rules propose spans. Strict formats with their checks (card checksum, number
 ranges) always count. Looser generators propose more, overlapping spans, which boosted trees
 score by format and surroundings; those above a calibrated threshold are added. The trees are
-trained on a bounded sample of the corpus, in which the strict finds are the examples, and are
-then applied as plain column expressions: a text is searched within its own row, without a
+trained on a bounded sample of the corpus: its strict finds, rewritten in looser forms where they
+stand, are the true examples, and what else the generators propose there are the false ones. They
+are then applied as plain column expressions: a text is searched within its own row, without a
 shuffle or Python.
 """
 
@@ -29,8 +30,8 @@ _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
-_LOOSE_ADDRESS = r"(?:\G|(?<![^\s@]))[^\s@]++(?:@| ?[\[(]at[\])] ?)[^\s@]++"
-_LOOSE_NUMBER = r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+"
+_LOOSE_ADDRESS = r"(?:\G|(?<![^\s@]))(?:(?![\[(]at[\])])[^\s@])++(?:@| ?[\[(]at[\])] ?)[^\s@]*[^\s@.,;:!?)]"
+_LOOSE_NUMBER = r"(?:\+|\((?=[0-9]+\)))?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+"
 
 #: Documents from which the trees are trained, at most.
 SAMPLE_DOCUMENTS = 4000
@@ -38,10 +39,21 @@ SAMPLE_DOCUMENTS = 4000
 PRECISION = 0.98
 SEED = 7
 
-FEATURES = ("length", "digits", "separators", "dots", "letters", "plus", "at", "before", "after", "cue")
+FEATURES = ("length", "digits", "separators", "dots", "letters", "plus", "at", "before", "after", "cue", "first", "last", "checksum")
 _CUE = r"(?i)(?:mail|call|phone|tel|fax|card|visa|contact|address|ip)\W*$"
 _CONTEXT = 24
 
+# Made-up sentences, personal data and other numbers: with them, a corpus with few examples of its own has enough.
+_SENTENCES = (
+    "Please write to {} today.", "Call {}, or come by.", "{} is what it says", "We noted ({}) there.", "Contact: {}\nThank you", "It was {} at last.",
+    "Then {} and more", "See {}.", "They gave {}; nobody asked.", "At the end: {}", "Is it {}?", "Ask for Kim at {}, any time.",
+)
+_PERSONAL = ("jo.doe@mail.example.com", "info@example.org", "+1 (202) 555-0143", "+44 20 7946 0958", "+49 30 2312 5017", "4111 1111 1111 1111")
+_OTHER = (
+    "2024-06-22 10:30", "22.06.2024 10", "1990-1995", "2019 2020 2021", "10 000 000", "12345678", "3.14159265", "978-3-16-148410-0", "1234567890123456",
+    "4111.1111.1111.1112", "@someone", "a@b", "x=@y", "48.85837 2.29448", "1.250.000.000", "20240622103000", "c0ffee12345678ab", "2024.06.22-2024.07.01",
+)
+
 
 def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
@@ -98,7 +110,8 @@ def _features(text: Column, span: Column) -> dict[str, Column]:
     flag = lambda c: c.cast("double")
     return dict(zip(FEATURES, (
         F.length(found).cast("double"), count("[^0-9]"), count("[^ ()-]"), count(r"[^.]"), count("[^A-Za-z]"), flag(found.startswith("+")),
-        flag(found.contains("@")), flag(before.rlike(r"(?:^|\s)$")), flag(after.rlike(r"^(?:[\s.,;:!?)]|$)")), flag(before.rlike(_CUE)),
+        flag(found.contains("@")), flag(before.rlike(r"(?:^|[\s(])$")), flag(after.rlike(r"^(?:[\s.,;:!?)]|$)")), flag(before.rlike(_CUE)),
+        F.length(F.regexp_extract(found, "[0-9]+", 0)).cast("double"), F.length(F.regexp_extract(found, "[0-9]+$", 0)).cast("double"), flag(_valid("card", found)),
     )))
 
 
@@ -137,30 +150,64 @@ def _read_tree(lines: list[str]) -> list:
     return [FEATURES[int(feature)], float(split), low, _read_tree(lines)]
 
 
+def _looser(span: Column) -> Column:
+    """A strict find as people also write it, in forms that the strict formats miss."""
+    found, kind = span["found"], span["kind"]
+    address = F.array(*(F.replace(found, F.lit("@"), F.lit(at)) for at in (" [at] ", "[at]", " (at) ", "(at)")))
+    national = F.regexp_replace(found, r"^\+[0-9]{1,3}[\x20.-]*(?=[\x20(.-])[\x20.-]*|^\+", "")
+    grouped = lambda by: F.regexp_replace(F.regexp_replace(national, r"^[^0-9]+", ""), r"[^0-9]+", by)
+    phone = F.array(national, F.regexp_replace(found, r"^\+", "00"), F.regexp_replace(found, r"^\+", ""), *map(grouped, "-. "))
+    card = F.array(*(F.regexp_replace(_digits(found), "([0-9]{4})(?=[0-9])", "$1" + by) for by in (".", "  ", " -")))
+    return F.when(kind == "email", address).when(kind == "phone", phone).when(kind == "card", card).otherwise(F.array().cast("array<string>"))
+
+
+def _examples(texts: DataFrame) -> DataFrame:
+    """Candidates of ``texts`` as features, with their ``label`` and ``shape``: strict finds in looser forms are true, others false."""
+    text, size = F.col("text"), 2 * _CONTEXT
+    spans = texts.where("text is not null").select("text", _base(text).alias("base"), _candidates(text).alias("all"))
+    others = F.filter("all", lambda x: ~_overlaps(F.col("base"), x))
+    marked = lambda spans, label: F.transform(spans, lambda x: F.struct(F.lit(label).alias("label"), x.alias("span")))
+    spans = spans.select("text", F.explode(F.concat(marked(F.col("base"), 1.0), marked(others, 0.0))).alias("x")).select("text", "x.*")
+    start = F.greatest(F.lit(0), F.col("span.start") - size)
+    before, after = F.substring(text, start + 1, F.col("span.start") - start), F.substring(text, F.col("span.end") + 1, F.lit(size))
+    forms = F.when(F.col("label") == 1, _looser(F.col("span"))).otherwise(F.array("span.found"))
+    forms = spans.select("label", before.alias("before"), after.alias("after"), F.explode(forms).alias("form"))
+    place = F.struct(F.length("before").alias("start"), (F.length("before") + F.length("form")).alias("end"))
+    forms = forms.select("label", place.alias("place"), F.concat("before", "form", "after").alias("text"))
+    proposed = F.filter(_candidates(text), lambda x: _overlaps(F.array("place"), x) & ~_overlaps(_base(text), x))
+    rows = forms.select("label", "text", F.explode(proposed).alias("span"))
+    letters = F.regexp_replace("span.found", r"[^\s@()\[\]]+", "a")
+    shape = F.when(F.col("span.kind") == "email", letters).otherwise(F.regexp_replace("span.found", "[0-9]", "9"))
+    return rows.select(*(c.alias(k) for k, c in _features(text, F.col("span")).items()), "label", shape.alias("shape"))
+
+
 def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, precision: float = PRECISION, seed: int = SEED) -> CandidateModel | None:
-    """Train on at most ``sample_documents`` documents; None if they hold too few examples of either kind.
+    """Train on at most ``sample_documents`` documents and a few made-up sentences; None without documents.
 
     The threshold is the lowest at which ``precision`` of the held-out candidates above it are
-    true; if there is none, no candidate counts.
+    true; if there is none, no candidate counts. A candidate of the corpus that has the shape of a
+    rewritten find may well be personal data, so it is no false example.
     """
     n = docs.count()
-    sample = docs.select("text").sample(min(1.0, sample_documents / max(1, n)), seed=seed).limit(sample_documents)
-    found = sample.where("text is not null").select("text", _base(F.col("text")).alias("base"), _candidates(F.col("text")).alias("all"))
-    rows = found.select("text", "base", F.explode("all").alias("span"))
-    features = _features(F.col("text"), F.col("span"))
-    rows = rows.select(*(c.alias(k) for k, c in features.items()), _overlaps(F.col("base"), F.col("span")).cast("double").alias("label"))
-    pandas = rows.toPandas()  # bounded by the sample
-    if pandas["label"].nunique() < 2 or len(pandas) < 50:
+    if not n:
         return None
+    sample = docs.select("text").sample(min(1.0, sample_documents / n), seed=seed).limit(sample_documents)
+    made_up = docs.sparkSession.createDataFrame([(s.format(x),) for s in _SENTENCES for x in _PERSONAL + _OTHER], "text string").coalesce(1)
+    pandas = _examples(sample.unionByName(made_up)).toPandas()  # bounded by the sample
+    true = pandas["label"] == 1
+    pandas = pandas[true | ~pandas["shape"].isin(set(pandas["shape"][true]))].drop(columns="shape")
+    pandas = pandas.sort_values(list(pandas.columns), ignore_index=True)
     shuffled = pandas.sample(frac=1.0, random_state=seed)
+    # each find gives several true examples, so false ones weigh more where they are fewer
+    true = shuffled["label"] == 1
+    shuffled["weight"] = 1.0
+    shuffled.loc[~true, "weight"] = max(1.0, true.sum() / (~true).sum())
     cut = len(shuffled) * 2 // 3
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     learn, held = (assembler.transform(docs.sparkSession.createDataFrame(x).coalesce(1)) for x in (shuffled[:cut], shuffled[cut:]))
-    if shuffled["label"][:cut].nunique() < 2:
-        return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=seed).fit(learn)
-    scored = model.transform(held).select("label", vector_to_array("probability")[1].alias("p")).toPandas().sort_values("p", ascending=False)
-    right = scored["label"].cumsum() / range(1, len(scored) + 1)
+    model = GBTClassifier(maxIter=8, maxDepth=5, weightCol="weight", seed=seed).fit(learn)
+    scored = model.transform(held).select("label", "weight", vector_to_array("probability")[1].alias("p")).toPandas().sort_values("p", ascending=False)
+    right = (scored["label"] * scored["weight"]).cumsum() / scored["weight"].cumsum()
     last_of_score = scored["p"] != scored["p"].shift(-1)
     good = scored["p"][(right >= precision) & last_of_score]
     trees = []
@@ -172,7 +219,7 @@ def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, precision:
 def _kind(span: Column) -> Column:
     """The kind of an accepted candidate."""
     n = F.length(_digits(span["found"]))
-    return F.when(span["kind"] == "email", "email").when(span["found"].rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), "ip").when(n >= 13, "card").otherwise("phone")
+    return F.when(span["kind"] == "email", "email").when(span["found"].rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), "ip").when((n >= 13) & ~span["found"].rlike(r"^(?:\+|00)"), "card").otherwise("phone")
 
 
 def find(docs: DataFrame, model: CandidateModel | None) -> DataFrame:
@@ -187,7 +234,9 @@ def find(docs: DataFrame, model: CandidateModel | None) -> DataFrame:
     if model is None or model.threshold > 1:
         return rows.withColumn("spans", F.col("base_spans"))
     rows = rows.withColumn("_more", F.filter(_candidates(text), lambda x: ~_overlaps(F.col("base_spans"), x)))
-    good = F.filter("_more", lambda x: model.score(_features(text, x)) >= model.threshold)
+    # each feature is worked out once, then read by all trees
+    described = F.transform("_more", lambda x: F.struct(x.alias("span"), *(c.alias(k) for k, c in _features(text, x).items())))
+    good = F.transform(F.filter(described, lambda x: model.score({k: x[k] for k in FEATURES}) >= model.threshold), lambda x: x["span"])
     named = F.transform(good, lambda x: F.struct(_kind(x).alias("kind"), x["start"], x["end"], x["found"]))
     rows = rows.withColumn("_more", F.when(F.size("_more") > 0, named).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,found:string>>")))
     every = F.concat("base_spans", "_more")

@@ -92,6 +92,23 @@ def test_trees_agree_with_their_model_and_add_spans(spark, data_root):
     assert clean == {1: "Write to [email], or call [phone] now.", 2: "Nothing here in 2024."}
 
 
+def test_looser_forms_are_found_and_redacted(spark, data_root):
+    # addresses and numbers are made up for the test
+    texts = {
+        "Please call (437) 555-0689 before noon.": "Please call [phone] before noon.",
+        "Ask for Jo at 437-555-0689, any day.": "Ask for Jo at [phone], any day.",
+        "Write to jo.doe [at] mail.example.org, please.": "Write to [email], please.",
+        "Write to jo.doe(at)example.org.": "Write to [email].",
+        "The number 6844976499621582 is no card, and 2024-06-22 10:30 is a date.": None,
+        'Its token = "681c09b8e90e7e8c9575180f595f" stays.': None,
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # a corpus with strict finds of its own, one that holds loose forms only, and one with neither
+    for corpus in (spark.read.parquet(f"{data_root}/sf0.1/documents.parquet"), docs, docs.where("doc_id > 3")):
+        clean = {r.doc_id: r.text for r in personal_data.redact(docs, personal_data.train(corpus)).collect()}
+        assert clean == {i: expected or text for i, (text, expected) in enumerate(texts.items())}
+
+
 def test_personal_data_job(spark, data_root):
     rows = jobs.personal_data_spans(spark, f"{data_root}/sf0.001").collect()
     assert sum(r.n_email + r.n_phone + r.n_card + r.n_ip for r in rows) > 0
