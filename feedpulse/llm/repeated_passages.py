@@ -1,10 +1,10 @@
-"""Passages that stand in more than one document, found with a sparse suffix array.
+"""Passages that stand in more than one document, found by hashes of word windows.
 
-A suffix is kept only where its first words have the smallest hash of their surroundings. That
-choice depends on content alone, so two documents that share ``MIN_WORDS`` words in a row keep
-the same place in them. The kept suffixes are sorted by the words that follow; each is compared
-with its neighbours from other texts, and the match is extended to the left. Equal texts are
-taken once, and all of their documents get the result.
+A place in a text is kept only where its first words have the smallest hash of their surroundings.
+That choice depends on content alone, so two documents that share ``MIN_WORDS`` words in a row keep
+the same place in them. Only windows of ``MIN_WORDS`` words around places whose first words stand
+elsewhere too are hashed and grouped; each window that two texts hold is part of a passage. Equal
+texts are taken once, and all of their documents get the result.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +24,6 @@ MIN_WORDS = 50
 SEED_WORDS = 16
 #: Seeds of which the smallest is kept; any passage of ``MIN_WORDS`` holds this many.
 _NEARBY = MIN_WORDS - SEED_WORDS + 1
-# Words seen around a kept place. It lies in the first _NEARBY seeds of a passage's first words and
-# in the last _NEARBY of its last ones, so these reach both ends of any passage.
-_LEFT, _RIGHT = _NEARBY - 1, MIN_WORDS
 
 _TEXT = ["key1", "key2"]
 
@@ -55,22 +51,28 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of every ``length`` words in a row, a power of two."""
+    width = 1
+    while width < length:
+        words = (words[:-width] ^ (words[:-width] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words[width:]
+        width *= 2
+    return words
+
+
 def kept_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the suffixes to keep, and the hashes of the ``SEED_WORDS`` words there."""
+    """The places to keep, and the hashes of the ``SEED_WORDS`` words there."""
     if len(words) < MIN_WORDS:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    seeds, width = words, 1
-    while width < SEED_WORDS:
-        seeds = (seeds[:-width] ^ (seeds[:-width] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + seeds[width:]
-        width *= 2
+    seeds = _runs(words, SEED_WORDS)
     seeds = (seeds ^ (seeds >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     least = np.pad(_slide(seeds, _NEARBY, np.minimum), _NEARBY - 1)
     places = np.flatnonzero(_slide(least, _NEARBY, np.maximum) == seeds)
     return places, seeds[places]
 
 
-def _suffixes(texts: DataFrame) -> DataFrame:
-    """One row for each kept suffix of ``texts`` (``key1``, ``key2``, ``text``)."""
+def _places(texts: DataFrame) -> DataFrame:
+    """One row for each kept place of ``texts`` (``key1``, ``key2``, ``text``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
@@ -85,92 +87,37 @@ def _suffixes(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "key1 long, key2 int, seed long, place int")
 
 
-def _surroundings(texts: DataFrame) -> DataFrame:
-    """The words after (``right``) and before (``left``, backwards) each of a text's ``places``."""
+def _windows(texts: DataFrame) -> DataFrame:
+    """Every window of ``MIN_WORDS`` words that holds the seed at one of a text's ``places``: its
+    ``start`` and its hash, ``mark`` and ``check``."""
+    half = 1 << (MIN_WORDS.bit_length() - 1)  # two runs of this length cover a window
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for batch in batches:
             for key1, key2, text, places in zip(*(c.to_pylist() for c in batch.columns)):
-                words = hashes.of(text).astype(">u4")
-                padded = np.concatenate([np.zeros(_LEFT, ">u4"), words, np.zeros(_RIGHT, ">u4")])
-                right = [padded[p + _LEFT : p + _LEFT + min(_RIGHT, len(words) - p)].tobytes() for p in places]
-                left = [padded[max(p, _LEFT) : p + _LEFT][::-1].tobytes() for p in places]
-                same = [pa.array([key1] * len(places)), pa.array([key2] * len(places), pa.int32())]
-                yield pa.RecordBatch.from_arrays([*same, pa.array(places, pa.int32()), pa.array(right), pa.array(left)], [*_TEXT, "place", "right", "left"])
-
-    return texts.mapInArrow(run, "key1 long, key2 int, place int, right binary, left binary")
-
-
-def _common(a: bytes, b: bytes) -> int:
-    """Equal words at the start of both."""
-    n = min(len(a), len(b)) // 4
-    if a[: 4 * n] == b[: 4 * n]:
-        return n
-    return int(np.argmax(np.frombuffer(a, ">u4", n) != np.frombuffer(b, ">u4", n)))
-
-
-def _compare(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """For each suffix in order (key1, key2, place, right, left), its matches with the nearest
-    suffixes of other texts before and after it: (key1, key2, start, end)."""
-    before = last = None  # the nearest suffix of another text, and the last one read
-    for row in rows:
-        if last is not None and row[:2] != last[:2]:
-            before = last
-        last = row
-        if before is not None:
-            ahead, back = _common(before[3], row[3]), _common(before[4], row[4])
-            if ahead >= SEED_WORDS and ahead + back >= MIN_WORDS:
-                for key1, key2, place, *_ in (before, row):
-                    yield key1, key2, place - back, place + ahead
-
-
-_SPANS = pa.schema(
-    [("key1", pa.int64()), ("key2", pa.int32()), ("start", pa.int32()), ("stop", pa.int32()), ("edge", pa.int64()), ("right", pa.binary()), ("left", pa.binary())]
-)
-
-
-def _matches(suffixes: DataFrame) -> DataFrame:
-    """Matches of neighbouring suffixes in sorted order: ``key1``, ``key2``, ``start``, ``stop``.
-
-    Suffixes are sorted in ranges, one a task. Each range also hands on its first and last
-    suffix, and these few are compared in order at the end.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends: list[tuple] = []
-
-        def rows() -> Iterator[tuple]:
-            for batch in batches:
-                for row in zip(*(c.to_pylist() for c in batch.columns)):
-                    ends[1 if ends else 0 :] = [row]
-                    yield row
-
-        held = []
-        for key1, key2, start, stop in _compare(rows()):
-            held.append((key1, key2, start, stop, None, None, None))
-            if len(held) == 50_000:
-                yield _batch(held)
-                held = []
-        number = 2 * TaskContext.get().partitionId()
-        held += [(r[0], r[1], r[2], None, number + i, r[3], r[4]) for i, r in enumerate(ends)]
-        yield _batch(held)
-
-    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        yield _batch([(*match, None, None, None) for match in _compare(rows)])
-
-    schema = "key1 long, key2 int, start int, stop int, edge long, right binary, left binary"
-    order = ["right", "left", *_TEXT, "place"]
-    ranges = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    inside = materialize(suffixes.repartitionByRange(ranges, *order).sortWithinPartitions(*order).mapInArrow(run, schema))
-    edges = inside.where("edge is not null").coalesce(1).sortWithinPartitions("edge")
-    between = edges.select("key1", "key2", F.col("start").alias("place"), "right", "left").mapInArrow(across, schema)
-    return inside.where("edge is null").unionByName(between).select(*_TEXT, "start", "stop")
-
-
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 7, _SPANS)], schema=_SPANS)
+                words = hashes.of(text)
+                around = np.zeros(len(words) + 1, np.int64)
+                np.add.at(around, np.maximum(np.array(places) - _NEARBY + 1, 0), 1)
+                np.add.at(around, np.array(places) + 1, -1)
+                starts = np.flatnonzero(np.cumsum(around)[: len(words) - MIN_WORDS + 1])
+                runs = _runs(words, half)
+                first, last = runs[starts], runs[starts + MIN_WORDS - half]
+                mark = (first ^ (first >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) + last
+                check = (last * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+                same = [pa.array(np.full(len(starts), key1, np.int64)), pa.array(np.full(len(starts), key2, np.int32))]
+                found = [pa.array(starts.astype(np.int32)), pa.array(mark.view(np.int64)), pa.array(check.astype(np.uint32).view(np.int32))]
+                yield pa.RecordBatch.from_arrays([*same, *found], [*_TEXT, "start", "mark", "check"])
+
+    return texts.mapInArrow(run, "key1 long, key2 int, start int, mark long, check int")
+
+
+def _matches(windows: DataFrame) -> DataFrame:
+    """The windows that more than one text holds: ``key1``, ``key2``, ``start``, ``stop``."""
+    ends = [pick(c).alias(f"{name}_{c}") for name, pick in (("least", F.min), ("most", F.max)) for c in _TEXT]
+    held = windows.groupBy("mark", "check").agg(*ends).where("least_key1 != most_key1 or least_key2 != most_key2")
+    # written first, so that the join may split a common window's rows
+    return windows.join(materialize(held.select("mark", "check")), ["mark", "check"]).select(*_TEXT, "start", (F.col("start") + MIN_WORDS).alias("stop"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -182,13 +129,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     keyed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("key1"), F.hash("text").alias("key2"), "text")
-    suffixes = _suffixes(keyed.select(*_TEXT, "text")).groupBy("seed", *_TEXT, "place").agg(F.count(F.lit(1)).alias("copies"))
-    path = fresh_shared_path(spark, "suffixes")
-    suffixes.drop("copies").write.parquet(path)
-    suffixes = spark.read.parquet(path)
+    kept = _places(keyed.select(*_TEXT, "text")).groupBy("seed", *_TEXT, "place").agg(F.count(F.lit(1)).alias("copies"))
+    path = fresh_shared_path(spark, "kept")
+    kept.drop("copies").write.parquet(path)
+    kept = spark.read.parquet(path)
     # written first, so that the join deals out both sides by itself and may split a common passage's rows
-    shared = materialize(suffixes.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed"))
-    places = suffixes.join(shared, "seed").groupBy(*_TEXT).agg(F.collect_list("place").alias("places"))
+    shared = materialize(kept.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed"))
+    places = kept.join(shared, "seed").groupBy(*_TEXT).agg(F.collect_list("place").alias("places"))
 
     words = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""))
     sizes = fresh_shared_path(spark, "texts")
@@ -198,9 +145,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     one_each = places.join(texts.select(*_TEXT, F.col("doc_id").alias("first_id")), _TEXT)
     around = keyed.join(one_each, [*_TEXT]).where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select(*_TEXT, "text", "places")
-    path = fresh_shared_path(spark, "surroundings")
-    _surroundings(around).write.parquet(path)
-    matches = _matches(spark.read.parquet(path)).distinct()
+    path = fresh_shared_path(spark, "windows")
+    _windows(around).write.parquet(path)
+    matches = _matches(spark.read.parquet(path))
     whole = texts.where((F.col("copies") > 1) & (F.col("n_words") >= MIN_WORDS)).select(*_TEXT, F.lit(0).alias("start"), F.col("n_words").alias("stop"))
 
     def join_up(spans, x):
