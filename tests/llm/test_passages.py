@@ -31,12 +31,14 @@ def test_shared_passages_match_brute_force(spark):
         passage = rng.choice(passages)
         texts.append(" ".join(draw(rng.randint(0, 90)) + passage + draw(rng.randint(0, 90))))
     texts += [" ".join(draw(200)) for _ in range(20)]
-    # passages that end in a phrase many other texts hold
+    # passages that end in a phrase many other texts hold, and texts that hold a shared passage twice
     phrase = draw(30)
     texts += [" ".join(draw(rng.randint(5, 60)) + phrase + draw(rng.randint(5, 60))) for _ in range(300)]
     for _ in range(12):
         passage = draw(20) + phrase
         texts += [" ".join(draw(30) + passage + draw(30)) for _ in range(2)]
+        passage = draw(60)
+        texts += [" ".join(passage + draw(40) + passage + draw(9)), " ".join(draw(9) + passage + draw(40))]
     texts += [texts[-1]] * 3 + [None, "", "few words", "few words", " ".join(["again"] * 300), " ".join(draw(60) * 2)]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, place int")
     got = {r.doc_id: {w for s in r.spans for w in range(s.start, s.stop)} for r in repeated_passages(docs).collect()}
