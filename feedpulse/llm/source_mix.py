@@ -1,8 +1,8 @@
 """Mixing sources to target weights, in output shards that each hold a fair draw of all sources.
 
 Documents are hashed into blocks of their source. Each source's target is met by whole passes
-over its blocks and a last, partial pass in random order, in which one block is cut between
-documents. How many blocks of each source a shard gets is drawn by a splitting tree: the drawn
+over its blocks and a last, partial pass in random order. A block that does not fit as a whole is
+cut between documents, and what is still open then goes on to the blocks after it. How many blocks of each source a shard gets is drawn by a splitting tree: the drawn
 blocks are dealt to two halves of the shards by a multivariate hypergeometric draw, each half
 is split again, and so on. Every shard then takes the next blocks of each source's random order
 and shuffles its own rows. All draws are functions of the seed, so reruns agree.
@@ -10,6 +10,8 @@ and shuffles its own rows. All draws are functions of the seed, so reruns agree.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -79,7 +81,8 @@ def _default_shards(docs: DataFrame) -> int:
 
 def _fill(documents: pd.DataFrame) -> pd.DataFrame:
     """Fill the gap of one block with documents in random order (``key``): all up to the first that
-    doesn't fit, then those of the rest that still do, and one more if that comes closer."""
+    doesn't fit, then those of the rest that still do. Adds what is ``left`` of the gap and the
+    shortest document not taken."""
     documents = documents.sort_values("key")
     keys, sizes, gap = documents["key"].to_numpy(), documents["size"].to_numpy(), int(documents["gap"].iloc[0])
     n = int(np.searchsorted(np.cumsum(sizes), gap, side="right"))
@@ -91,10 +94,46 @@ def _fill(documents: pd.DataFrame) -> pd.DataFrame:
             gap -= size
         else:
             rest.append((size, key))
-    if rest and min(rest)[0] - gap < gap:
-        extra.append(min(rest)[1])
-    found = {"up_to": [int(keys[n - 1]) if n else None], "extra": [extra]}
-    return documents[["source", "block"]].head(1).reset_index(drop=True).assign(**found).astype({"up_to": "Int64"})
+    size, key = min(rest, default=(None, None))
+    found = {"up_to": [int(keys[n - 1]) if n else None], "extra": [extra], "left": [gap], "next_size": [size], "next_key": [key]}
+    return documents[["source", "block"]].head(1).reset_index(drop=True).assign(**found).astype({c: "Int64" for c in ("up_to", "next_size", "next_key")})
+
+
+def _last_pass(placed: DataFrame, blocks: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The blocks taken whole (``source``, ``block``) and those taken in part (also ``up_to``, ``extra``).
+
+    Blocks are taken in order (``at``) as long as they fit. The first that doesn't is cut between its
+    documents, and the rest of the gap goes on to later blocks, until it is smaller than their
+    shortest document. One more document is taken at the end if that comes closer.
+    """
+    spark = placed.sparkSession
+    gaps = totals.select("source", F.floor("rest").alias("open"), F.lit(0).alias("after"))
+    order = Window.partitionBy("source").orderBy("at")
+    wholes, cuts, left = [], [], {}
+    while True:
+        # a few rows a block, then one a source
+        turn = _same_source(blocks.select("source", "block", "at", "words", "least"), gaps).where("at > after and least <= open")
+        turn = materialize(turn.withColumn("gap", F.col("open") - F.sum("words").over(order) + F.col("words")))
+        wholes.append(turn.where("words <= gap").select("source", "block"))
+        for r in turn.where("words <= gap").groupBy("source").agg(F.min(F.col("gap") - F.col("words")).alias("left")).collect():
+            left[r.source] = r.left
+        cut = turn.where("words > gap and gap > 0").select("source", "block", "gap", "at")
+        within = _same_source(placed.select("source", "block", "key", "size"), cut, "block").where("size > 0")
+        units = within.groupBy("source", "block", "gap", "key").agg(F.sum("size").alias("size"))
+        filled = units.groupBy("source", "block").applyInPandas(_fill, "source string, block long, up_to long, extra array<long>, left long, next_size long, next_key long")
+        new = _same_source(filled, cut.select("source", "block", "at"), "block").collect()
+        cuts += [r.asDict() for r in new]
+        left |= {r.source: r.left for r in new}
+        again = [(r.source, r.left, r.at) for r in new if r.left > 0]
+        if not again:
+            break
+        gaps = spark.createDataFrame(again, "source string, open long, after int")
+    for source, gap in left.items():
+        rest = [c for c in cuts if c["source"] == source and c["next_key"] is not None]
+        if rest and (best := min(rest, key=lambda c: c["next_size"]))["next_size"] - gap < gap:
+            best["extra"].append(best["next_key"])
+    parts = spark.createDataFrame([(c["source"], c["block"], c["up_to"], c["extra"]) for c in cuts], "source string, block long, up_to long, extra array<long>")
+    return reduce(DataFrame.unionByName, wholes), parts
 
 
 def plan_mix(docs: DataFrame, shards: int | None = None, block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
@@ -121,18 +160,14 @@ def plan_mix(docs: DataFrame, shards: int | None = None, block_words: int = BLOC
         )
     )
     block = F.pmod(F.col("key"), F.col("blocks"))
-    placed = _same_source(sizes, totals).select("source", "key", "size", block.alias("block"), "passes", "rest")
+    placed = _same_source(sizes, totals).select("source", "key", "size", block.alias("block"), "passes")
 
-    # the last pass: whole blocks in random order as long as they fit, then one block in part
-    by_block = placed.groupBy("source", "block", "passes", "rest").agg(F.sum("size").alias("words"))
+    least = F.coalesce(F.min(F.when(F.col("size") > 0, F.col("size"))), F.lit(0))
+    by_block = placed.groupBy("source", "block", "passes").agg(F.sum("size").alias("words"), least.alias("least"))
     order = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), F.lit("last"), "block"), "block")
-    running = F.sum("words").over(order)
-    blocks = materialize(by_block.withColumn("gap", F.col("rest") - running + F.col("words")).withColumn("whole", F.col("words") <= F.col("gap")))
-    cut = blocks.where("not whole and gap > 0").select("source", "block", "gap")
-    cut = cut.groupBy("source").agg(F.min(F.struct(-F.col("gap"), "block")).alias("c")).select("source", "c.block", (-F.col("c.col1")).alias("gap"))
-    within = _same_source(placed.select("source", "block", "key", "size"), cut, "block")
-    units = within.where("size > 0").groupBy("source", "block", "gap", "key").agg(F.sum("size").alias("size"))
-    cuts = units.groupBy("source", "block").applyInPandas(_fill, "source string, block long, up_to long, extra array<long>")
+    blocks = materialize(by_block.withColumn("at", F.row_number().over(order)))
+    wholes, cuts = _last_pass(placed, blocks, totals)
+    blocks = _same_source(blocks, wholes.withColumn("_whole", F.lit(True)), "block", "left").withColumn("whole", F.col("_whole").isNotNull())
 
     # every drawn block and its place in the source's random order
     drawn = _same_source(blocks, cuts, "block", "left").withColumn("partly", F.col("up_to").isNotNull() | F.coalesce(F.size("extra") > 0, F.lit(False)))

@@ -42,6 +42,14 @@ def test_targets_are_met(spark, data_root):
     assert set(shards) == set(range(16))
 
 
+def test_gap_beside_a_long_document_is_filled(spark):
+    # the source takes half of its words in the last pass; its long document fills a block of its own
+    for long_id in range(3):
+        rows = [(i, "a", "w " * (4000 if i == long_id else 7 + i % 5)) for i in range(900)]
+        docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+        check_mix(source_mix.plan_mix(docs, 4, 1000).collect(), lambda s, own: 11)
+
+
 def test_odd_rows_are_mixed(spark):
     rows = [(1, None, "a b c", 5), (None, "x", None, 5), (None, "x", "a b", 5), (2, "x", "", 5), (3, "é", "w " * 500, 5), (3, "é", "w " * 500, 5), (4, "", "b " * 40, 5)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, size int")
