@@ -5,7 +5,7 @@ and punctuation on few paths; menus and notices put little on many. Both ratios
 path, smoothed over neighbouring paths, multiplied, and compared with the page's best path.
 Blocks on the paths that pass mark the article's container, and all of the container's text is
 kept, short paragraphs included. Parts that say what they are (menus, forms, adverts, reader
-comments …) are left out beforehand.
+comments …) are left out beforehand, unless they wrap most of the page's running text.
 """
 
 from __future__ import annotations
@@ -27,17 +27,19 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _LEFT_OUT = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea fieldset iframe object canvas svg math audio video dialog menu".split()
+    "head title script style noscript template nav footer aside button select textarea iframe object canvas svg math audio video dialog menu".split()
 )
+_FORM = frozenset(("form", "fieldset"))
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
-_NAME = re.compile(r"[a-z]+")
 # names in class, id or role of parts around an article ...
 _AROUND = frozenset("nav navbar navigation menu sidebar header masthead footer banner toolbar breadcrumb breadcrumbs widget topbar complementary contentinfo".split())
 # ... and of parts that are no article text wherever they stand
 _NEVER = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies consent notice alert popup modal overlay newsletter subscribe signup login "
-    "share sharing social related recommended comment comments respond reply replies disqus pagination pager hidden".split()
+    "share sharing social related recommended pagination pager hidden".split()
 )
+# readers' comments may well be longer than the article
+_COMMENTS = frozenset("comment comments respond reply replies disqus".split())
 
 
 class _Blocks(HTMLParser):
@@ -46,10 +48,13 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.paths: dict[tuple[int, str], int] = {}
-        # an open element: tag, its number, path, whether left out by its tag or for good, or by what stands around
-        self.open: list[tuple[str, int, int, bool, bool]] = []
+        # an open element: tag, its number, path, whether left out for good
+        self.open: list[tuple[str, int, int, bool]] = []
         self.parents: list[int] = [-1]
         self.tags: list[str] = [""]
+        # elements that say they are no article text, or stand around it
+        self.never: set[int] = set()
+        self.around: set[int] = set()
         self.count: dict[str, int] = {}
         self.text: list[str] = []
         self.blocks: list[tuple[int, int, str]] = []
@@ -80,18 +85,20 @@ class _Blocks(HTMLParser):
             self._close("p")
         if self.open and self.open[-1][0] == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
             self._close(tag)
-        _, parent, path, never, around = self.open[-1] if self.open else ("", 0, -1, False, False)
-        names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in _NAME.findall(v.lower())}
-        if tag in ("article", "main"):
-            around = False
-        elif tag not in ("html", "body"):
+        _, parent, path, out = self.open[-1] if self.open else ("", 0, -1, False)
+        names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()}
+        element = len(self.tags)
+        if tag not in ("html", "body"):
             in_article = self.count.get("article") or self.count.get("main")
-            around = around or bool(names & _AROUND) or (tag == "header" and not in_article)
-        never = never or tag in _LEFT_OUT or (tag not in ("html", "body") and bool(names & _NEVER))
+            if tag not in ("article", "main") and (names & _AROUND or (tag == "header" and not in_article)):
+                self.around.add(element)
+            if tag in _FORM or names & _NEVER:
+                self.never.add(element)
+            out = out or tag in _LEFT_OUT or bool(names & _COMMENTS)
         self.parents.append(parent)
         self.tags.append(tag)
         path = self.paths.setdefault((path, tag), len(self.paths))
-        self.open.append((tag, len(self.tags) - 1, path, never, around))
+        self.open.append((tag, element, path, out))
         self.count[tag] = self.count.get(tag, 0) + 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -102,9 +109,32 @@ class _Blocks(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.open or not (self.open[-1][3] or self.open[-1][4]):
+        if not self.open or not self.open[-1][3]:
             self.text.append(data)
 
+    def article_blocks(self) -> list[tuple[int, int, str]]:
+        """The blocks without named parts, but with those that hold most of the page's running text.
+
+        Where the page marks articles, only their text counts for that.
+        """
+        if not self.never and not self.around:
+            return self.blocks
+        marked = [False] * len(self.tags)
+        for element in range(1, len(self.tags)):
+            marked[element] = self.tags[element] in ("article", "main") or marked[self.parents[element]]
+        running, articles = [0] * len(self.tags), any(marked[element] for element, _, _ in self.blocks)
+        for element, _, text in self.blocks:
+            if marked[element] == articles and _PUNCTUATION.search(text):
+                running[element] += len(text)
+        for element in range(len(self.tags) - 1, 0, -1):  # children come after their parents
+            running[self.parents[element]] += running[element]
+        never, around = [False] * len(self.tags), [False] * len(self.tags)
+        for element in range(1, len(self.tags)):
+            parent, small = self.parents[element], 2 * running[element] <= running[0]
+            never[element] = never[parent] or (small and element in self.never)
+            around[element] = self.tags[element] not in ("article", "main") and (around[parent] or (small and element in self.around))
+        return [b for b in self.blocks if not (never[b[0]] or around[b[0]])]
+
 
 def _content_paths(blocks: list[tuple[int, int, str]], threshold: float) -> set[int]:
     """The tag paths whose smoothed text and punctuation ratios reach ``threshold`` of the best."""
@@ -129,11 +159,12 @@ def main_text(html: str | None, threshold: float = THRESHOLD) -> str:
     page.feed(html)
     page.close()
     page.flush()
-    if not page.blocks:
+    blocks = page.article_blocks()
+    if not blocks:
         return ""
-    paths = _content_paths(page.blocks, threshold)
+    paths = _content_paths(blocks, threshold)
     containers: set[int] = set()
-    for element, path, _ in page.blocks:
+    for element, path, _ in blocks:
         if path in paths:
             own = holder = page.parents[element] if element else 0
             while own > 0:
@@ -145,7 +176,7 @@ def main_text(html: str | None, threshold: float = THRESHOLD) -> str:
     inside = [False] * len(page.tags)
     for element in range(1, len(page.tags)):  # parents come before their children
         inside[element] = element in containers or inside[page.parents[element]]
-    return " ".join(text for element, path, text in page.blocks if path in paths or inside[element])
+    return " ".join(text for element, path, text in blocks if path in paths or inside[element])
 
 
 def extract(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:

@@ -26,6 +26,12 @@ def test_article_without_what_stands_around_it():
     assert main_text("<div>" * 20000 + "deep.") == "deep."
 
 
+def test_wrappers_of_the_whole_page_are_kept():
+    menu = '<div class="menu"><a href="/">Home</a></div>'
+    for wrap in ('<form action="/">{}<select><option>One, two.</select></form>', '<article class="post category-social">{}</article>', '<div id="content-sidebar-wrap">{}</div>', '<div class="sidebar">{}</div>'):
+        assert main_text("<body>" + wrap.replace("{}", menu + f"<div>{BODY}</div>")) == TEXT
+
+
 def test_page_job(spark, data_root):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{data_root}/sf0.001/pages.parquet").collect()}
     rows = jobs.page_texts(spark, f"{data_root}/sf0.001").collect()
