@@ -153,10 +153,9 @@ def _content_paths(blocks: list[tuple[int, int, str]], threshold: float) -> set[
 def main_text(html: str | None, threshold: float = THRESHOLD) -> str:
     """The article of one page: its blocks in page order, joined by one space."""
     page = _Blocks()
-    html = html or ""
-    if (cut := html.rfind("<!--")) > html.rfind("-->"):
-        html = html[:cut]  # a comment that never ends
-    page.feed(html)
+    page.feed(html or "")
+    if page.rawdata.startswith("<!--"):
+        page.rawdata = ""  # a comment that never ends
     page.close()
     page.flush()
     blocks = page.article_blocks()

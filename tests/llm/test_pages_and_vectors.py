@@ -32,6 +32,12 @@ def test_wrappers_of_the_whole_page_are_kept():
         assert main_text("<body>" + wrap.replace("{}", menu + f"<div>{BODY}</div>")) == TEXT
 
 
+def test_comment_marks_inside_scripts_and_attributes():
+    for start in ("<script><!-- var a = 1;</script>", "<style><!-- p {}</style>", '<div title="<!--"></div>'):
+        assert main_text(f"<body>{start}<div>{BODY}</div>") == TEXT
+    assert main_text(f"<body><div>{BODY}</div><!-- <p>Never, ever.</p>") == TEXT
+
+
 def test_page_job(spark, data_root):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{data_root}/sf0.001/pages.parquet").collect()}
     rows = jobs.page_texts(spark, f"{data_root}/sf0.001").collect()
