@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import bpe, main_text, near_duplicates, personal_data, quality, repeated_passages, source_mix, token_files, vector_search
+from feedpulse.llm import bpe, chat_format, main_text, near_duplicates, personal_data, quality, repeated_passages, source_mix, token_files, vector_search
 from feedpulse.session import fresh_shared_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -92,3 +92,18 @@ def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_corpus(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def format_conversations(messages: DataFrame) -> DataFrame:
+    """Format conversations (``conv_id, turn, role, text``); digests of what can be read back from the result."""
+    chats = chat_format.format_chats(messages.withColumn("parts", chat_format.text_parts("text")))
+    read = chats.select("conv_id", "formatted", chat_format.read_turns("formatted").alias("turns"), chat_format.loss_text("segments").alias("trained"))
+    said = F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
