@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import bpe, chat_format, main_text, near_duplicates, personal_data, quality, repeated_passages, source_mix, token_files, vector_search
+from feedpulse.llm import bpe, chat_format, main_text, near_duplicates, personal_data, quality, repeated_passages, source_mix, token_alignment, token_files, vector_search
 from feedpulse.session import fresh_shared_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -107,3 +107,15 @@ def format_conversations(messages: DataFrame) -> DataFrame:
         F.sha2("trained", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def align_tokenizers(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each of ``doc_id, text``; files as in ``TOKENIZER_DIR``."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as b:
+        return token_alignment.score_documents(docs, a.read(), b.read())
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alignment of two tokenizers over the documents table."""
+    return align_tokenizers(_table(spark, data_dir, "documents"))
