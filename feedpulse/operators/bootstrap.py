@@ -1,52 +1,66 @@
-"""Poisson bootstrap of a pooled ratio, generated and reduced inside the same stage.
+"""Poisson bootstrap of a pooled ratio, with one draw for all units that look alike.
 
-Each unit is expanded to ``R`` replicate rows with a weight ``w ~ Poisson(1)`` drawn from a
-hash of ``(seed, arm, replicate, unit)``; weighted sums are combined map-side, so a task
-ships at most ``arms × R`` partial rows to the shuffle whatever the number of units. The
-weights never depend on partitioning, so a rerun or a retried task reproduces them.
+A unit's weight in a replicate is Poisson(1). Units with equal likes and views only ever enter the
+sums together, and the weights of n such units add up to a Poisson(n) draw: so each distinct pair
+of values takes one draw a replicate, however many units there are. The draws come from a random
+stream that is keyed by seed, arm and pair, so they don't depend on partitioning, and a retried task
+draws the same numbers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedpulse.functions.columns import safe_ratio
-from feedpulse.functions.hashing import poisson1, uniform01
 
 
 def poisson_bootstrap(
     units: DataFrame,
     *,
     arm_col: str = "exp_group",
-    unit_col: str = "user_id",
     num_col: str = "likes",
     den_col: str = "views",
     replicates: int = 2000,
     seed: int = 0,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per ``(by…, arm, replicate)``: ``ctr = Σ w·num / Σ w·den`` (NULL when Σ w·den is 0)."""
+    """One row per ``(by…, arm, replicate)``: ``ctr = Σ w·num / Σ w·den`` (NULL when Σ w·den is 0).
+
+    ``num`` and ``den`` are whole numbers; null counts as 0.
+    """
     keys = [*by, arm_col]
     spark = units.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # units are few and small, their replicates are not: deal the units out before they are expanded
-    expanded = units.select(*keys, unit_col, num_col, den_col).repartition(tasks, unit_col).withColumn(
-        "replicate", F.explode(F.sequence(F.lit(1), F.lit(int(replicates))))
-    )
-    # Rows with weight 0 are kept so every (arm, replicate) yields a row even if all its
-    # weights are 0; the sums are then 0 and the ratio NULL.
-    weighted = expanded.withColumn("_w", poisson1(uniform01(seed, *keys, F.col("replicate"), F.col(unit_col))))
-    sums = weighted.groupBy(*keys, "replicate").agg(
-        F.sum(F.col("_w") * F.col(num_col)).alias("_num"),
-        F.sum(F.col("_w") * F.col(den_col)).alias("_den"),
-    )
-    return sums.select(
-        *keys,
-        F.col("replicate").cast("int").alias("replicate"),
-        safe_ratio("_num", "_den").alias("ctr"),
+    pair = [F.coalesce(F.col(c).cast("long"), F.lit(0)).alias(f"_{i}") for i, c in enumerate((num_col, den_col))]
+    alike = units.select(*keys, *pair).groupBy(*keys, "_0", "_1").agg(F.count(F.lit(1)).alias("_n"))
+    # few and small rows, but each takes thousands of draws: deal them out
+    alike = alike.withColumn("_stream", F.xxhash64(F.lit(int(seed)), *keys, "_0", "_1")).repartition(tasks, "_stream")
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple, np.ndarray] = defaultdict(lambda: np.zeros((2, replicates), np.int64))
+        types = []
+        for batch in batches:
+            types = batch.schema.types[: len(keys)]
+            for *key, num, den, n, stream in zip(*(c.to_pylist() for c in batch.columns)):
+                weights = np.random.Generator(np.random.Philox(key=stream % 2**64)).poisson(n, replicates)
+                sums[tuple(key)] += np.outer((num, den), weights)
+        if sums:
+            columns = [pa.array(c, t) for c, t in zip(zip(*sums), types)]
+            totals = [pa.array([list(x[i]) for x in sums.values()], pa.list_(pa.int64())) for i in range(2)]
+            yield pa.RecordBatch.from_arrays([*columns, *totals], [*keys, "_num", "_den"])
+
+    several = T.ArrayType(T.LongType())
+    schema = T.StructType([*(alike.schema[k] for k in keys), T.StructField("_num", several), T.StructField("_den", several)])
+    drawn = alike.mapInArrow(draw, schema).select(*keys, F.posexplode(F.arrays_zip("_num", "_den")).alias("_place", "_sums"))
+    return drawn.groupBy(*keys, "_place").agg(F.sum("_sums._num").alias("_num"), F.sum("_sums._den").alias("_den")).select(
+        *keys, (F.col("_place") + 1).alias("replicate"), safe_ratio("_num", "_den").alias("ctr")
     )
 
 

@@ -104,6 +104,20 @@ def test_poisson_draws_and_reproducibility(spark):
     assert one == two and len(one) == 100
 
 
+def test_bootstrap_of_alike_units_has_the_spread_of_single_draws(spark):
+    units = spark.range(30_000).selectExpr("1 AS exp_group", "id AS user_id", "if(id % 4 = 0, 1L, 0L) AS likes", "if(id % 7 = 0, 0L, 2L) AS views")
+    ctr = [r.ctr for r in poisson_bootstrap(units, replicates=3000, seed=1).collect()]
+    rows = [((i % 4 == 0) * 1, (i % 7 != 0) * 2) for i in range(30_000)]
+    likes, views = map(sum, zip(*rows))
+    g = likes / views
+    error = sum((a - g * b) ** 2 for a, b in rows) ** 0.5 / views
+    mean = sum(ctr) / len(ctr)
+    assert mean == pytest.approx(g, abs=4 * error / 3000**0.5)
+    assert (sum((x - mean) ** 2 for x in ctr) / 2999) ** 0.5 == pytest.approx(error, rel=0.06)
+    unseen = spark.createDataFrame([(1, 5, None, 0)], "exp_group int, user_id long, likes long, views long")
+    assert [r.ctr for r in poisson_bootstrap(unseen, replicates=3).collect()] == [None] * 3
+
+
 @pytest.mark.parametrize("n,size", [(40, 5), (40, 30), (12, 12)])
 def test_subsample_without_replacement(spark, n, size):
     units = spark.createDataFrame([(a, a * 1000 + u) for a in (2, 3) for u in range(n)], "exp_group int, user_id long")
@@ -138,7 +152,7 @@ def test_subsample_fails_when_arm_too_small(spark):
         subsample_without_replacement(units, size=6, replicates=2, seed=1)
 
 
-@pytest.mark.parametrize("n,size", [(40, 5), (40, 30)])
+@pytest.mark.parametrize("n,size", [(40, 5), (40, 30), (12, 12)])
 def test_subsample_moments_equal_sample_rows(spark, n, size):
     from feedpulse.operators.subsample import subsample_moments
 
