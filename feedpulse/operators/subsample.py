@@ -176,25 +176,33 @@ def subsample_moments(
     the drawn indices, and for a complement draw the sample's sums are the arm's totals
     minus those of the excluded units. Work follows ``replicates × min(size, N − size)``.
     """
-    indexed, arm_plan, _, chosen = _plan_samples(units, size, replicates, seed, arm_col, unit_col, [value_col], arms)
-    centre = indexed.groupBy(arm_col).agg(F.avg(value_col).alias("_c"))
+    indexed, _, plan, chosen = _plan_samples(units, size, replicates, seed, arm_col, unit_col, [value_col], arms)
+    commonest = indexed.groupBy(arm_col, value_col).agg(F.count(F.lit(1)).alias("_n")).groupBy(arm_col).agg(
+        F.max_by(value_col, "_n").alias("_common")
+    )
+    centre = indexed.groupBy(arm_col).agg(F.avg(value_col).alias("_c")).join(F.broadcast(commonest), arm_col)
     centred = indexed.join(F.broadcast(centre), arm_col).select(
-        arm_col, "idx", "_c", (F.col(value_col) - F.col("_c")).alias("_d")
+        arm_col, "idx", "_c", (F.col(value_col) - F.col("_c")).alias("_d"),
+        (F.col(value_col) != F.col("_common")).cast("long").alias("_other"),
     )
-    totals = centred.groupBy(arm_col).agg(
-        F.first("_c").alias("_c"), F.sum("_d").alias("_t1"), F.sum(F.col("_d") * F.col("_d")).alias("_t2")
+    sums = [F.sum("_d"), F.sum(F.col("_d") * F.col("_d")), F.sum("_other")]
+    totals = centred.groupBy(arm_col).agg(F.first("_c").alias("_c"), *(x.alias(f"_t{i}") for i, x in enumerate(sums)))
+    picked = chosen.join(centred.drop("_c"), [arm_col, "idx"], "inner").groupBy(arm_col, "replicate").agg(
+        *(x.alias(f"_s{i}") for i, x in enumerate(sums)), (F.min("_d") == F.max("_d")).alias("_same")
     )
-    picked = chosen.join(centred.drop("_c"), [arm_col, "idx"], "inner").groupBy(arm_col, "replicate", "complement").agg(
-        F.sum("_d").alias("_s1"), F.sum(F.col("_d") * F.col("_d")).alias("_s2")
+    # A sample of a whole arm excludes nobody, so it has no picked units.
+    joined = plan.select(arm_col, "replicate", "complement").join(picked, [arm_col, "replicate"], "left").join(F.broadcast(totals), arm_col)
+    s1, s2, other = (
+        F.when(F.col("complement"), F.col(f"_t{i}") - F.coalesce(F.col(f"_s{i}"), F.lit(0))).otherwise(F.col(f"_s{i}")) for i in range(3)
     )
-    joined = picked.join(F.broadcast(totals), arm_col)
-    s1 = F.when(F.col("complement"), F.col("_t1") - F.col("_s1")).otherwise(F.col("_s1"))
-    s2 = F.when(F.col("complement"), F.col("_t2") - F.col("_s2")).otherwise(F.col("_s2"))
+    # Differences of rounded sums don't tell whether all values are equal. A complement's sample is over
+    # half of the arm, so then its one value is the arm's commonest, and nobody in it has another.
+    constant = F.when(F.col("complement"), other == 0).otherwise(F.col("_same"))
     n = F.lit(float(size))
     return joined.select(
         arm_col,
         F.col("replicate").cast("int").alias("replicate"),
         F.lit(int(size)).cast("long").alias("n"),
         (F.col("_c") + s1 / n).alias("mean"),
-        F.greatest(F.lit(0.0), (s2 - s1 * s1 / n) / (n - F.lit(1.0))).alias("variance"),
+        F.when(constant, 0.0).otherwise(F.greatest(F.lit(0.0), (s2 - s1 * s1 / n) / (n - F.lit(1.0)))).alias("variance"),
     )

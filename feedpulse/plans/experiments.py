@@ -11,6 +11,7 @@ aggregation. Tests take ``paired`` units, one set for each control–treatment p
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -69,6 +70,11 @@ def experiments_from_registry(registry: DataFrame, experiment_ids: Sequence[int]
     return sorted(out, key=lambda e: e.experiment_id)
 
 
+def whole_period(experiments: Sequence[Experiment]) -> tuple[dt.date, dt.date]:
+    """First and last day of all experiments; a range without days if there are none."""
+    return min((e.start for e in experiments), default=dt.date(2000, 1, 2)), max((e.end for e in experiments), default=dt.date(2000, 1, 1))
+
+
 def experiment_units(feed: DataFrame, experiments: Sequence[Experiment], segments: Sequence[str] = ()) -> DataFrame:
     """Units of all arms: ``experiment_id, exp_group, role, user_id, [segments…], likes, views, ctr``.
 
@@ -79,7 +85,7 @@ def experiment_units(feed: DataFrame, experiments: Sequence[Experiment], segment
             for role, own in (("control", e.controls), ("treatment", e.treatments)) for a in own]
     schema = "experiment_id long, _arm int, role string, _start date, _end date"
     registry = feed.sparkSession.createDataFrame(arms, schema)
-    rows = restrict_days(feed, min(e.start for e in experiments), max(e.end for e in experiments))
+    rows = restrict_days(feed, *whole_period(experiments))
     rows = rows.where(F.col("exp_group").isin(sorted({a for _, a, *_ in arms})))
     by_day = [day_of("time").alias("_day")] if len(experiments) > 1 else []
     counted = rows.groupBy("exp_group", "user_id", *segments, *by_day).agg(

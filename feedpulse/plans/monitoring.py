@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import count_action, day_of, restrict_days
 from feedpulse.functions.stats import chi_square_upper_p
-from feedpulse.plans.experiments import Experiment, paired, welch_by_role
+from feedpulse.plans.experiments import Experiment, paired, welch_by_role, whole_period
 from feedpulse.session import materialize
 
 ALERT_METRICS = ["active_users", "views", "likes", "messages"]
@@ -73,7 +73,7 @@ def experiment_guardrails(feed: DataFrame, messages: DataFrame, experiments: Seq
                           return_days: int = 7) -> DataFrame:
     """Activity, messaging and return of users, treatment against control, for each pair of arms of each experiment."""
     spark = feed.sparkSession
-    first, last = min(e.start for e in experiments), max(e.end for e in experiments)
+    first, last = whole_period(experiments)
     one = dt.timedelta(days=1)
     days_of = lambda start, n: [start + i * one for i in range(n)]
     # experiments by day: both logs meet them on equal days

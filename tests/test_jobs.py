@@ -188,6 +188,28 @@ def test_aa_moments_equal_sample_rows(spark):
     assert all(a[k] == pytest.approx(b[k], rel=1e-6) for k in a)
 
 
+@pytest.mark.parametrize("size", [20, 280, 300])
+def test_samples_of_equal_values_have_no_pvalue(spark, size):
+    """Arms where nearly everyone has CTR 0 (or another value): some samples hold one value only."""
+    rows = [(arm, arm * 1000 + u, common if u >= 12 else 0.1 * u) for arm, common in ((2, 0.0), (3, 0.3)) for u in range(300)]
+    units = spark.createDataFrame(rows, "exp_group int, user_id long, ctr double")
+    via_rows = {x.replicate: x.p_value for x in aa.aa_pvalues(aa.aa_subsamples(units, size, 60, 3), 2, 3).collect()}
+    via_moments = {x.replicate: x.p_value for x in aa.aa_pvalues_from_units(units, 2, 3, size, 60, 3).collect()}
+    assert via_rows.keys() == via_moments.keys() and len(via_rows) == 60
+    assert [k for k, p in via_rows.items() if p is None] == [k for k in via_rows if via_moments[k] is None]
+    assert size != 20 or 0 < sum(p is None for p in via_rows.values()) < 60
+    same = units.withColumn("ctr", F.lit(0.7) * 1.1)
+    assert all(x.p_value is None for x in aa.aa_pvalues_from_units(same, 2, 3, size, 10, 3).collect())
+
+
+def test_no_experiments_give_no_rows(spark, sf):
+    from feedpulse.plans import monitoring
+
+    feed, messages = catalog._logs(spark, sf)
+    assert experiments.experiment_units(feed, []).count() == 0
+    assert monitoring.experiment_guardrails(feed, messages, []).count() == 0
+
+
 def test_power_grows_with_lift(spark):
     units = _aa_units(spark, 700, seed=4)
     rows = sorted(aa.power_check(units, 2, 3, lifts=(0.0, 0.2), size=300, replicates=200, seed=1).collect())
