@@ -17,15 +17,17 @@ wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.functions.columns import as_date, day_of
-from feedpulse.plans import aa, audience, engagement, experiments, ingest, kpis, monitoring, reports, slices
+from feedpulse.plans import aa, audience, engagement, experiments, ingest, kpis, monitoring, reports, slices, users
 from feedpulse.session import dataset_tables, materialize
-from feedpulse.sources.logs import read_campaigns, read_experiments, read_feed, read_messages, read_traffic
+from feedpulse.sources import loads
+from feedpulse.sources.logs import SCHEMAS, read_campaigns, read_experiments, read_feed, read_messages, read_traffic, table_path
 from feedpulse.sources.tables import overwrite_partitions
 
 AB_EXPERIMENT = 2
@@ -103,8 +105,7 @@ def messenger_kpis_dod(spark: SparkSession, data_dir: str, as_of: dt.date | str
 
 def cross_service_dau_dod(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Yesterday's feed users who have sent a message at any time, with percent change."""
-    feed, msgs = _logs(spark, data_dir)
-    return kpis.cross_service_dau_dod(feed, msgs, _as_of(spark, data_dir, as_of))
+    return kpis.cross_service_dau_dod(read_feed(spark, data_dir), message_senders(spark, data_dir), _as_of(spark, data_dir, as_of))
 
 
 def feed_content_series(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
@@ -119,18 +120,17 @@ def messenger_series(spark: SparkSession, data_dir: str, as_of: dt.date | str |
 
 def cross_service_dau_series(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Daily feed users who have sent a message at any time, over the trailing week."""
-    feed, msgs = _logs(spark, data_dir)
-    return kpis.cross_service_dau_series(feed, msgs, _as_of(spark, data_dir, as_of))
+    return kpis.cross_service_dau_series(read_feed(spark, data_dir), message_senders(spark, data_dir), _as_of(spark, data_dir, as_of))
 
 
 def cross_service_dau_no_lookahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cross-service DAU counting only senders whose first message came by that day."""
-    return kpis.cross_service_dau_no_lookahead(*_logs(spark, data_dir))
+    return kpis.cross_service_dau_no_lookahead(read_feed(spark, data_dir), message_senders(spark, data_dir))
 
 
 def kpi_dod_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every app KPI for every day with data, with change against exactly the previous calendar day."""
-    return kpis.kpi_dod_history(*_logs(spark, data_dir))
+    return kpis.kpi_dod_history(*_logs(spark, data_dir), message_senders(spark, data_dir))
 
 
 def _publish(spark: SparkSession, df: DataFrame, path: str, key: str, value) -> DataFrame:
@@ -142,7 +142,8 @@ def _publish(spark: SparkSession, df: DataFrame, path: str, key: str, value) ->
 def report_series(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Chart data of both daily reports in long format (report, metric, day, value)."""
     feed, msgs = _logs(spark, data_dir)
-    return reports.report_series(feed, msgs, _as_of(spark, data_dir, as_of))
+    as_of = _as_of(spark, data_dir, as_of)
+    return reports.report_series(feed, msgs, as_of, daily=reports.trailing_daily(feed, msgs, as_of, known_senders=message_senders(spark, data_dir)))
 
 
 def feed_report(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
@@ -160,7 +161,7 @@ def app_report(spark: SparkSession, data_dir: str, as_of: dt.date | str | None =
     feed, msgs = _logs(spark, data_dir)
     as_of = _as_of(spark, data_dir, as_of)
     root = dataset_tables(spark, data_dir)
-    daily = reports.trailing_daily(feed, msgs, as_of)
+    daily = reports.trailing_daily(feed, msgs, as_of, known_senders=message_senders(spark, data_dir))
     chart = reports.report_series(feed, msgs, as_of, daily=daily).withColumn("report_date", F.lit(as_of))
     overwrite_partitions(chart, f"{root}/report_series", ["report_date"])
     row = reports.app_report(feed, msgs, as_of, daily=daily)
@@ -292,28 +293,29 @@ def daily_run(spark: SparkSession, data_dir: str, as_of: dt.date | str | None =
 # ---------------------------------------------------------------- ingestion
 
 
-def _ingest(spark: SparkSession, tagged: DataFrame, root: str, name: str) -> DataFrame:
-    """Load all rows in one pass: valid ones under ``rejected=false``, the others under ``rejected=true``, by event day.
+def _ingest(spark: SparkSession, data_dir: str, name: str, tag: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Load the log's new files in one pass: valid rows under ``rejected=false``, the others under ``rejected=true``, by event day."""
+    table = f"{dataset_tables(spark, data_dir)}/{name}_clean"
 
-    A load covers the whole log and replaces the whole table, so a corrected row leaves no old copy.
-    """
-    path = f"{root}/{name}_loaded"
-    rows = tagged.withColumn("rejected", F.col("reject_reason").isNotNull())
-    rows.hint("rebalance", "rejected", "event_date").write.mode("overwrite").partitionBy("rejected", "event_date").parquet(path)
+    def write(rows: DataFrame, folder: str, before: list[str]) -> list[str]:
+        tagged = tag(rows).withColumn("rejected", F.col("reject_reason").isNotNull())
+        tagged.hint("rebalance", "rejected", "event_date").write.partitionBy("rejected", "event_date").parquet(folder)
+        return [*before, folder]
+
+    loads.load_new_files(spark, table_path(data_dir, name), name, table, write)
+    tagged = tag(spark.createDataFrame([], SCHEMAS[name]))
     schema = T.StructType([*tagged.schema, T.StructField("rejected", T.BooleanType())])
-    return spark.read.schema(schema).parquet(path).select(*tagged.columns)
+    return loads.read_rows(spark, table, schema).select(*tagged.columns)
 
 
 def feed_actions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate raw feed rows, load valid ones by event day and quarantine the rest with a reason."""
-    return _ingest(spark, ingest.tag_feed_rows(read_feed(spark, data_dir)), dataset_tables(spark, data_dir), "feed_actions")
+    """Validate new feed rows, load valid ones by event day and quarantine the rest with a reason; returns all loaded rows."""
+    return _ingest(spark, data_dir, "feed_actions", ingest.tag_feed_rows)
 
 
 def message_actions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate raw message rows, load valid ones by event day and quarantine rows without a receiver."""
-    return _ingest(
-        spark, ingest.tag_message_rows(read_messages(spark, data_dir)), dataset_tables(spark, data_dir), "message_actions"
-    )
+    """Validate new message rows, load valid ones by event day and quarantine rows without a receiver; returns all loaded rows."""
+    return _ingest(spark, data_dir, "message_actions", ingest.tag_message_rows)
 
 
 def feed_actions_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,6 +328,38 @@ def message_actions_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.dedup_deliveries(read_messages(spark, data_dir))
 
 
+# ---------------------------------------------------------------- users
+
+
+def user_activity(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The stored activity table of a log's users, first brought up to date with the log's new files.
+
+    A load rewrites only the blocks of days that its rows fall into.
+    """
+    table = f"{dataset_tables(spark, data_dir)}/{name}_users"
+
+    def write(rows: DataFrame, folder: str, before: list[str]) -> list[str]:
+        new = materialize(users.activity(rows))
+        touched = sorted(f"part={r.block}" for r in new.select("block").distinct().collect())
+        stored = [p for p in before if p.rsplit("/", 1)[1] in touched]
+        old = loads.read_rows(spark, table, users.ACTIVITY_SCHEMA, stored)
+        users.merge(new, old).withColumn("part", F.col("block")).write.partitionBy("part").parquet(folder)
+        return [p for p in before if p not in stored] + [f"{folder}/{part}" for part in touched]
+
+    loads.load_new_files(spark, table_path(data_dir, name), name, table, write, merges=True)
+    return loads.read_rows(spark, table, users.ACTIVITY_SCHEMA)
+
+
+def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last use of each service and current attributes of every user, kept as a table and merged forward."""
+    return users.profiles(user_activity(spark, data_dir, "feed_actions"), user_activity(spark, data_dir, "message_actions"))
+
+
+def message_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone who ever sent a message and when first, from the stored table and new message files alone."""
+    return users.senders(user_activity(spark, data_dir, "message_actions"))
+
+
 # ---------------------------------------------------------------- audience
 
 

@@ -142,8 +142,14 @@ def messenger_series(messages: DataFrame, as_of: DateLike, days: int = 7) -> Dat
 
 
 def senders(messages: DataFrame) -> DataFrame:
-    """Distinct users who sent at least one message, at any time."""
-    return messages.select("user_id").distinct()
+    """Everyone who sent a message, at any time, and the day of the first.
+
+    A stored table of senders (``first_message_day`` per ``user_id``) may stand in for the message log
+    here and in everything that asks only who sends: then no old messages are read.
+    """
+    if "first_message_day" in messages.columns:
+        return messages.select("user_id", "first_message_day")
+    return messages.groupBy("user_id").agg(F.min(day_of("time")).alias("first_message_day"))
 
 
 def feed_user_days(feed: DataFrame, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
@@ -189,19 +195,18 @@ def cross_service_dau_series(feed: DataFrame, messages: DataFrame, as_of: DateLi
 
 def cross_service_dau_no_lookahead(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Per feed day: users whose first message came on or before that day, and their share."""
-    first_sent = messages.groupBy("user_id").agg(F.min(day_of("time")).alias("_first_sent"))
-    ud = feed_user_days(feed).join(first_sent, "user_id", "left")
+    ud = feed_user_days(feed).join(senders(messages), "user_id", "left")
     return ud.groupBy("observation_date").agg(
-        F.count_if(F.col("_first_sent") <= F.col("observation_date")).alias("dau"),
+        F.count_if(F.col("first_message_day") <= F.col("observation_date")).alias("dau"),
         F.count(F.lit(1)).alias("feed_dau"),
     ).withColumn("share", safe_ratio("dau", "feed_dau"))
 
 
-def kpi_dod_history(feed: DataFrame, messages: DataFrame) -> DataFrame:
+def kpi_dod_history(feed: DataFrame, messages: DataFrame, known_senders: DataFrame | None = None) -> DataFrame:
     """Every KPI for every day with a feed or message row, against exactly the previous calendar day."""
     fd = feed_daily(feed).select("observation_date", "likes", "views", "unique_posts")
     md = messages.groupBy(day_of("time").alias("observation_date")).agg(F.count_distinct("user_id").alias("senders"))
-    xd = cross_service_user_days(feed, messages).groupBy("observation_date").agg(F.count(F.lit(1)).alias("app_dau"))
+    xd = cross_service_user_days(feed, known_senders or messages).groupBy("observation_date").agg(F.count(F.lit(1)).alias("app_dau"))
     metrics = ["likes", "views", "unique_posts", "senders", "app_dau"]
     daily = materialize(
         fd.join(md, "observation_date", "full_outer")

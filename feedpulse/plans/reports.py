@@ -61,16 +61,17 @@ def feed_report(feed: DataFrame, as_of: DateLike, days: int = 7) -> DataFrame:
     return out.withColumn("report_text", text)
 
 
-def trailing_daily(feed: DataFrame, messages: DataFrame, as_of: DateLike, days: int = 7) -> DataFrame:
+def trailing_daily(feed: DataFrame, messages: DataFrame, as_of: DateLike, days: int = 7,
+                   known_senders: DataFrame | None = None) -> DataFrame:
     """Every daily figure of both reports for ``D − days + 1 … D``, one row per day with any row.
 
     Materialized (a few rows), so the report row, its day-over-day changes and the chart data
-    all come from one scan of each log.
+    all come from one scan of each log: of these days only, if ``known_senders`` tells who ever sent a message.
     """
     start, end = kpis._days(as_of, days)
     fd = kpis.feed_daily(feed, start, end).withColumn("_feed", F.lit(True))
     md = kpis.messenger_series(messages, as_of, days)
-    xd = kpis.cross_service_dau_series(feed, messages, as_of, days).withColumnRenamed("dau", "app_dau")
+    xd = kpis.cross_service_dau_series(feed, known_senders or messages, as_of, days).withColumnRenamed("dau", "app_dau")
     joined = fd.join(md, "observation_date", "full_outer").join(xd, "observation_date", "left")
     counters = ["dau", "likes", "views", "unique_posts", "messages_sent", "message_count", "app_dau"]
     return materialize(
