@@ -12,9 +12,11 @@ A stored corpus is a folder of two Parquet tables, readable by any number of tas
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -125,12 +127,16 @@ def decode_block(block: dict, table: FrequencyTable) -> np.ndarray:
 
 
 class LibraryWords:
-    """Encodes words with the tokenizers library, as little-endian 32-bit integers."""
+    """Encodes words with the tokenizers library, as little-endian 32-bit integers.
+
+    A ``WordSplitter`` has normalized and cut the words already, so the library skips these steps.
+    """
 
     def __init__(self, tokenizer_json: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        spec = json.loads(tokenizer_json)
+        later = spec["pre_tokenizer"]["pretokenizers"][1:]
+        spec |= {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": later} if later else None, "truncation": None, "padding": None}
+        self._tokenizer = Tokenizer.from_str(json.dumps(spec))
 
     def __call__(self, words: list[str]) -> list[bytes]:
         found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
@@ -139,6 +145,12 @@ class LibraryWords:
         return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
+@lru_cache(maxsize=1)
+def _word_table(tokenizer_json: str) -> WordTable:
+    """The table of a Python worker, which keeps the words of one task for the next."""
+    return WordTable(WordSplitter(tokenizer_json), LibraryWords(tokenizer_json), remembered=1_000_000)
+
+
 def _narrow(docs: DataFrame, tokenizer_json: str, end_id: int, ranges: int) -> DataFrame:
     """Ids of each document, in ascending ``doc_id`` order, with the ids that its range holds before it."""
     cuts = docs.select("doc_id").stat.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.25 / ranges)
@@ -146,7 +158,7 @@ def _narrow(docs: DataFrame, tokenizer_json: str, end_id: int, ranges: int) -> D
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source, borders = shared.value
-        table, end = WordTable(WordSplitter(source), LibraryWords(source)), np.array([end_id], "<u4").tobytes()
+        table, end = _word_table(source), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             known = batch.column(0).to_numpy(zero_copy_only=False).astype(np.float64)  # null: NaN
             range_no = np.where(np.isnan(known), 0, np.searchsorted(borders, known, side="right"))

@@ -61,8 +61,8 @@ class WordSplitter:
 class WordTable:
     """Maps the words of texts to what ``encode`` makes of them, encoding each distinct word once."""
 
-    def __init__(self, splitter: WordSplitter, encode: Callable[[list[str]], Iterable[bytes]]):
-        self._splitter, self._encode = splitter, encode
+    def __init__(self, splitter: WordSplitter, encode: Callable[[list[str]], Iterable[bytes]], remembered: int = REMEMBERED_WORDS):
+        self._splitter, self._encode, self._remembered = splitter, encode, remembered
         self._known: dict[str, bytes] = {}
 
     def encode_texts(self, texts: list[str | None]) -> Iterator[bytes]:
@@ -73,7 +73,7 @@ class WordTable:
         """
         for at in range(0, len(texts), 256):
             group = [self._splitter.split(t) for t in texts[at : at + 256]]
-            if len(self._known) > REMEMBERED_WORDS:
+            if len(self._known) > self._remembered:
                 self._known = {}
             new = list(set().union(*group).difference(self._known))
             self._known.update(zip(new, self._encode(new)))
