@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import bpe, chat_format, main_text, near_duplicates, personal_data, quality, repeated_passages, source_mix, token_alignment, token_files, vector_search
-from feedpulse.session import fresh_shared_path
+from feedpulse.llm import archive_files, bpe, chat_format, main_text, near_duplicates, personal_data, quality, repeated_passages, source_mix, token_alignment, token_files, vector_search
+from feedpulse.session import dataset_tables, fresh_shared_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -119,3 +119,16 @@ def align_tokenizers(docs: DataFrame, folder: str | None = None) -> DataFrame:
 def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alignment of two tokenizers over the documents table."""
     return align_tokenizers(_table(spark, data_dir, "documents"))
+
+
+def rewrite_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the stored web archives, write their records to new archive files, and return what these hold.
+
+    Files that can't be read to their end are listed in the table ``damaged_archives``, with the number of good records.
+    """
+    root = dataset_tables(spark, data_dir)
+    records = archive_files.read_files(_table(spark, data_dir, "web_archives"))
+    archive_files.write_files(records).write.mode("overwrite").parquet(f"{root}/web_archives")
+    damaged = records.where("head IS NULL").select("file_id", (F.col("record_number") - 1).alias("good_records"))
+    damaged.write.mode("overwrite").parquet(f"{root}/damaged_archives")
+    return archive_files.describe(archive_files.read_files(spark.read.parquet(f"{root}/web_archives")))

@@ -20,11 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.llm.archive_files import http_message
+
 VERSION = "WARC/1.0\r\n"
+_ANY_VERSION = "WARC/1."
 RECORD_SCHEMA = "headers map<string,string>, content binary"
 DERIVED_SCHEMA = "record_type string, record_id string, refers_to string, target_uri string, headers map<string,string>, content string"
 
-_UNSEEN = re.compile(r"(?is)<(script|style|noscript|template|title)\b.*?</\1\s*>|<!--.*?-->")
+#: What a page doesn't show; without an end it reaches to the end of the page.
+_UNSEEN = re.compile(r"(?is)<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)")
 _INLINE_TAG = re.compile(r"(?i)</?(?:a|abbr|b|big|cite|code|em|font|i|mark|q|s|small|span|strong|sub|sup|time|u)\b[^>]*>")
 _TAG = re.compile(r"</?[A-Za-z!][^>]*>")
 _TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title")
@@ -43,14 +47,13 @@ def _digest(content: bytes) -> str:
 
 
 def _http(message: bytes) -> tuple[list[str], str]:
-    """Header lines and decoded body of an HTTP response."""
-    head, _, body = message.partition(b"\r\n\r\n")
-    lines = head.decode("latin-1").split("\r\n")
-    charset = _CHARSET.search(" ".join(x for x in lines if x.lower().startswith("content-type:")))
+    """Status and header lines and decoded text of an HTTP response."""
+    status, lines, body = http_message(message)
+    charset = _CHARSET.search(" ".join(x for x in lines if x.lower().startswith("content-type:"))) or _CHARSET.search(body[:1024].decode("latin-1"))
     try:
-        return lines, body.decode(charset[1] if charset else "utf-8", "replace")
+        return [status, *lines], body.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        return lines, body.decode("utf-8", "replace")
+        return [status, *lines], body.decode("utf-8", "replace")
 
 
 def _derived(kind: str, source: dict[str, str], media: str, content: str) -> dict:
@@ -113,24 +116,33 @@ def write_archive(records: DataFrame, path: str) -> None:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The records of archive files: ``headers`` and ``content``, cut to the stated length.
+    """The records of archive files of version 1.0 or 1.1: ``headers`` and ``content``.
 
-    Raises ``ValueError`` on a record shorter than it says: a damaged file, or content that
-    itself holds the start of a record.
+    Files are read as a stream, cut at what looks like a version line; pieces are put together until
+    a record has its stated length. Raises ``ValueError`` where one stays shorter (a damaged file, or a
+    plain file that Spark split within such a record) or is followed by anything but blank lines.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, missing = b"", 0
         for batch in batches:
             out = []
             for raw in batch.column(0).to_pylist():
-                head, _, content = raw.partition(b"\r\n\r\n")
+                held = held + _ANY_VERSION.encode() + raw if held else raw
+                head, _, content = held.partition(b"\r\n\r\n")
                 pairs = [x.split(":", 1) for x in head.decode("utf-8", "replace").split("\r\n") if ":" in x]
                 headers = {k.strip(): v.strip() for k, v in pairs}
-                size = int(headers.get("Content-Length", 0))
-                if len(content) < size:
-                    raise ValueError(f"record {headers.get('WARC-Record-ID')} holds {len(content)} of {size} bytes")
+                size = int(next((v for k, v in headers.items() if k.lower() == "content-length"), 0))
+                missing = size - len(content)
+                if missing > 0:
+                    continue
+                if content[size:].strip(b"\r\n"):
+                    raise ValueError(f"record {headers.get('WARC-Record-ID')} goes on after its {size} bytes")
                 out.append({"headers": list(headers.items()), "content": content[:size]})
+                held = b""
             yield pa.RecordBatch.from_pylist(out, schema=pa.schema([("headers", pa.map_(pa.string(), pa.string())), ("content", pa.binary())]))
+        if held:
+            raise ValueError(f"the last record lacks {missing} bytes")
 
-    raw = spark.read.option("lineSep", VERSION).text(path).select(F.col("value").cast("binary").alias("raw"))
+    raw = spark.read.option("lineSep", _ANY_VERSION).text(path).select(F.col("value").cast("binary").alias("raw"))
     return raw.where(F.length("raw") > 0).mapInArrow(run, RECORD_SCHEMA)
