@@ -5,7 +5,8 @@ and punctuation on few paths; menus and notices put little on many. Both ratios
 path, smoothed over neighbouring paths, multiplied, and compared with the page's best path.
 Blocks on the paths that pass mark the article's container, and all of the container's text is
 kept, short paragraphs included. Parts that say what they are (menus, forms, adverts, reader
-comments …) are left out beforehand, unless they wrap most of the page's running text.
+comments …) are left out beforehand, unless they wrap the page: such a part holds most of the
+running text and, besides, an article's mark, a top heading or other named parts.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _LEFT_OUT = frozenset(
-    "head title script style noscript template nav footer aside button select textarea iframe object canvas svg math audio video dialog menu".split()
+    "head title script style noscript template nav footer aside button label legend select textarea iframe object canvas svg math audio video dialog menu".split()
 )
 _FORM = frozenset(("form", "fieldset"))
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
@@ -40,6 +41,26 @@ _NEVER = frozenset(
 )
 # readers' comments may well be longer than the article
 _COMMENTS = frozenset("comment comments respond reply replies disqus".split())
+# words that tell as much when they are part of a name, as in "site-footer" ...
+_TELLING = frozenset("ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments cookie cookies disqus footer newsletter pagination popup related share sidebar sponsored".split())
+# ... unless the name is about a part that has or holds such a thing
+_HOLDING = frozenset("no has with without hide wrap wrapper container layout content main article entry body page".split())
+#: What a part that wraps the whole page has inside.
+_PAGE_PARTS = frozenset("article main nav header footer h1".split())
+
+
+def _names(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """What an element calls itself in class, id or role: whole names, and telling words in them."""
+    names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()}
+    for name in [n for n in names if "-" in n or "_" in n]:
+        words = set(re.split("[-_]+", name))
+        if not words & _HOLDING:
+            names |= words & _TELLING
+    return names
+
+
+def _hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    return any(k == "hidden" or (k == "style" and v and re.search(r"display\s*:\s*none", v.lower())) for k, v in attrs)
 
 
 class _Blocks(HTMLParser):
@@ -57,9 +78,12 @@ class _Blocks(HTMLParser):
         self.around: set[int] = set()
         self.count: dict[str, int] = {}
         self.text: list[str] = []
+        # an inline element that is left out: its tag, and how many of that tag are open in it
+        self.skipped: tuple[str, int] | None = None
         self.blocks: list[tuple[int, int, str]] = []
 
     def flush(self) -> None:
+        self.skipped = None  # at a block's border at the latest
         if self.text:
             text = " ".join("".join(self.text).split())
             self.text = []
@@ -77,6 +101,10 @@ class _Blocks(HTMLParser):
         if tag == "br":
             self.handle_data("\n")
         if tag in _INLINE or (tag in _VOID and tag != "hr"):
+            if self.skipped:
+                self.skipped = (self.skipped[0], self.skipped[1] + (tag == self.skipped[0]))
+            elif attrs and tag not in _VOID and tag != "wbr" and (_hidden(attrs) or _names(attrs) & _NEVER):
+                self.skipped = (tag, 1)
             return
         self.flush()
         if tag == "hr":
@@ -86,7 +114,7 @@ class _Blocks(HTMLParser):
         if self.open and self.open[-1][0] == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
             self._close(tag)
         _, parent, path, out = self.open[-1] if self.open else ("", 0, -1, False)
-        names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()}
+        names = _names(attrs) if attrs else set()
         element = len(self.tags)
         if tag not in ("html", "body"):
             in_article = self.count.get("article") or self.count.get("main")
@@ -94,7 +122,7 @@ class _Blocks(HTMLParser):
                 self.around.add(element)
             if tag in _FORM or names & _NEVER:
                 self.never.add(element)
-            out = out or tag in _LEFT_OUT or bool(names & _COMMENTS)
+            out = out or tag in _LEFT_OUT or bool(names & _COMMENTS) or (bool(attrs) and _hidden(attrs))
         self.parents.append(parent)
         self.tags.append(tag)
         path = self.paths.setdefault((path, tag), len(self.paths))
@@ -103,17 +131,19 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _INLINE or tag in _VOID:
+            if self.skipped and tag == self.skipped[0]:
+                self.skipped = (tag, self.skipped[1] - 1) if self.skipped[1] > 1 else None
             return
         self.flush()
         if self.count.get(tag):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.open or not self.open[-1][3]:
+        if not self.skipped and not (self.open and self.open[-1][3]):
             self.text.append(data)
 
     def article_blocks(self) -> list[tuple[int, int, str]]:
-        """The blocks without named parts, but with those that hold most of the page's running text.
+        """The blocks without named parts, but with those that wrap the page's running text.
 
         Where the page marks articles, only their text counts for that.
         """
@@ -123,16 +153,19 @@ class _Blocks(HTMLParser):
         for element in range(1, len(self.tags)):
             marked[element] = self.tags[element] in ("article", "main") or marked[self.parents[element]]
         running, articles = [0] * len(self.tags), any(marked[element] for element, _, _ in self.blocks)
+        wraps = [tag in ("article", "main") for tag in self.tags]
         for element, _, text in self.blocks:
             if marked[element] == articles and _PUNCTUATION.search(text):
                 running[element] += len(text)
         for element in range(len(self.tags) - 1, 0, -1):  # children come after their parents
             running[self.parents[element]] += running[element]
+            inner = self.tags[element] in _PAGE_PARTS or element in self.never or element in self.around
+            wraps[self.parents[element]] |= inner or wraps[element]
         never, around = [False] * len(self.tags), [False] * len(self.tags)
         for element in range(1, len(self.tags)):
-            parent, small = self.parents[element], 2 * running[element] <= running[0]
-            never[element] = never[parent] or (small and element in self.never)
-            around[element] = self.tags[element] not in ("article", "main") and (around[parent] or (small and element in self.around))
+            parent, apart = self.parents[element], not wraps[element] or 2 * running[element] <= running[0]
+            never[element] = never[parent] or (apart and element in self.never)
+            around[element] = self.tags[element] not in ("article", "main") and (around[parent] or (apart and element in self.around))
         return [b for b in self.blocks if not (never[b[0]] or around[b[0]])]
 
 

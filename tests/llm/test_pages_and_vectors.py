@@ -32,6 +32,18 @@ def test_wrappers_of_the_whole_page_are_kept():
         assert main_text("<body>" + wrap.replace("{}", menu + f"<div>{BODY}</div>")) == TEXT
 
 
+def test_named_parts_are_left_out_however_long_they_are():
+    long = "<p>Please tell us, in your own words, what you think of this service.</p>" * 30
+    parts = [f'<div class="{name}">{{}}</div>' for name in ("comments-area", "comment-list", "cookie-banner", "site-footer", "share-buttons", "related-posts", "ad-slot", "x site_sidebar")]
+    parts += ["<form>{}<label>Your name, please.</label><input></form>", "<div hidden>{}</div>", '<section style="display: none">{}</section>']
+    for part in parts:
+        for text in ("<p>Short, too.</p>", long):
+            assert main_text(f"<body><div class='post no-sidebar'>{BODY}</div>{part.replace('{}', text)}") == TEXT, part
+    assert main_text(f"<body><form><h1>High water</h1><label>Find, now:</label><div>{BODY}</div></form>") == "High water " + TEXT
+    inline = BODY.replace("held;", 'held;<span class="ad"> Buy <span>two</span>, now!</span><span hidden>no</span>')
+    assert main_text(f"<body><div>{inline}</div>") == TEXT
+
+
 def test_comment_marks_inside_scripts_and_attributes():
     for start in ("<script><!-- var a = 1;</script>", "<style><!-- p {}</style>", '<div title="<!--"></div>'):
         assert main_text(f"<body>{start}<div>{BODY}</div>") == TEXT
