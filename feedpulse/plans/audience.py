@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import DateLike, as_date, count_action, day_of, restrict_days, safe_ratio
+from feedpulse.plans import users
 from feedpulse.plans.slices import attribute_maxima
 from feedpulse.session import materialize
 
@@ -90,29 +91,26 @@ def service_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _user_days(feed: DataFrame) -> DataFrame:
-    return feed.select(day_of("time").alias("day"), "user_id").distinct()
-
-
 def _first_days(user_days: DataFrame) -> DataFrame:
     return user_days.groupBy("user_id").agg(F.min("day").alias("first_day"))
 
 
 def retention_by_source(feed: DataFrame) -> DataFrame:
-    """Share of each first-day cohort, by the cohort day's source, active exactly ``k`` days later."""
-    per_day = materialize(attribute_maxima(feed.withColumn("day", day_of("time")), ["day", "user_id"], ["source"]))
-    first = _first_days(per_day.select("day", "user_id"))
-    cohort = per_day.join(first, "user_id").where(F.col("day") == F.col("first_day")).select(
-        "user_id", F.col("first_day").alias("cohort_date"), "source"
+    """Share of each first-day cohort, by the cohort day's source, active exactly ``k`` days later.
+
+    A user's active days are gathered in one row, so no user-days are joined with each other.
+    """
+    per_day = attribute_maxima(feed.withColumn("day", day_of("time")), ["day", "user_id"], ["source"])
+    per_user = per_day.groupBy("user_id").agg(
+        F.min("day").alias("cohort_date"), F.min_by("source", "day").alias("source"), F.collect_list("day").alias("days")
     )
-    last_day = per_day.select(F.max("day")).scalar()
-    sizes = cohort.groupBy("source", "cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
-    active = (
-        per_day.select("day", "user_id")
-        .join(cohort, "user_id")
+    active = materialize(  # a few rows a cohort
+        per_user.select("source", "cohort_date", F.explode("days").alias("day"))
         .groupBy("source", "cohort_date", F.datediff("day", "cohort_date").alias("day_number"))
         .agg(F.count(F.lit(1)).alias("retained"))
     )
+    last_day = active.select(F.max(F.expr("date_add(cohort_date, day_number)"))).scalar()
+    sizes = active.where("day_number = 0").select("source", "cohort_date", F.col("retained").alias("cohort_size"))
     grid = sizes.withColumn(
         "day_number", F.explode(F.sequence(F.lit(0), F.datediff(last_day, F.col("cohort_date"))))
     )
@@ -203,24 +201,28 @@ def audience_drop(feed: DataFrame, day: DateLike, dims: Sequence[str] = AUDIENCE
     )
 
 
-def weekly_audience(feed: DataFrame) -> DataFrame:
-    """Per Monday week: new users (first active week), old users (seen earlier) and gone users (active last week only)."""
-    weeks = materialize(feed.select(monday_of(day_of("time")).alias("week_start"), "user_id").distinct())
-    first = weeks.groupBy("user_id").agg(F.min("week_start").alias("_first"))
-    active = weeks.join(first, "user_id").groupBy("week_start").agg(
-        F.count_if(F.col("week_start") == F.col("_first")).alias("new_users"),
-        F.count_if(F.col("week_start") > F.col("_first")).alias("old_users"),
-    )
-    nxt = weeks.select(F.date_sub("week_start", 7).alias("week_start"), "user_id")
-    gone = (
-        weeks.join(nxt, ["week_start", "user_id"], "left_anti")
-        .groupBy(F.date_add("week_start", 7).alias("week_start"))
-        .agg(F.count(F.lit(1)).alias("gone_users"))
-    )
-    bounds = weeks.agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
+def weekly_audience(activity: DataFrame) -> DataFrame:
+    """Per Monday week: new users (first active week), old users (seen earlier) and gone users (active last week only).
+
+    ``activity`` holds a bit for each day on which a user was active (``users.activity``), so each
+    user's weeks come from their own rows: no user-weeks are joined with each other.
+    """
+    weeks = F.array_sort(F.array_distinct(F.transform(users.active_days(), monday_of)))
+    per_user = activity.groupBy("user_id").agg(F.collect_list(F.struct("block", "days")).alias("blocks")).select(weeks.alias("weeks"))
+    week = lambda w: F.struct(
+        w.alias("week_start"),
+        (w == F.get("weeks", F.lit(0))).alias("new"),
+        (~F.array_contains("weeks", F.date_add(w, 7))).alias("last"),
+    )
+    counts = materialize(  # one row a week
+        per_user.select(F.inline(F.transform("weeks", week))).groupBy("week_start")
+        .agg(F.count_if("new").alias("new_users"), F.count_if(~F.col("new")).alias("old_users"), F.count_if("last").alias("last_users"))
+    )
+    gone = counts.select(F.date_add("week_start", 7).alias("week_start"), F.col("last_users").alias("gone_users"))
+    bounds = counts.agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
     grid = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
     return (
-        grid.join(active, "week_start", "left")
+        grid.join(counts, "week_start", "left")
         .join(gone, "week_start", "left")
         .select(
             "week_start",

@@ -45,8 +45,9 @@ SEED = 20240531
 
 
 def latest_event_day(feed: DataFrame) -> dt.date:
-    """The latest calendar day with a feed row (one aggregate over the time column)."""
-    return feed.select(F.max(day_of("time")).alias("d")).first()["d"]
+    """The latest calendar day with a feed row: from the partitions of a log kept by ``event_date``, else from all times."""
+    day = F.col("event_date").cast("date") if "event_date" in feed.columns else day_of("time")
+    return feed.select(F.max(day).alias("d")).first()["d"]
 
 
 def default_as_of(spark: SparkSession, data_dir: str) -> dt.date:
@@ -398,7 +399,7 @@ def audience_drop(spark: SparkSession, data_dir: str, day: dt.date = DROP_DAY) -
 
 def weekly_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per Monday week: new, returning and gone users."""
-    return audience.weekly_audience(read_feed(spark, data_dir))
+    return audience.weekly_audience(user_activity(spark, data_dir, "feed_actions"))
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,12 +74,12 @@ def feed_kpi_series(feed: DataFrame, as_of: DateLike, days: int = 7, digits: int
         "likes",
         "views",
         F.bround(safe_ratio("likes", "views"), digits).alias("ctr"),
-    )
+    ).orderBy("observation_date")
 
 
 def feed_content_series(feed: DataFrame, as_of: DateLike, days: int = 7) -> DataFrame:
     start, end = _days(as_of, days)
-    return feed_daily(feed, start, end).select("observation_date", "likes", "views", "unique_posts")
+    return feed_daily(feed, start, end).select("observation_date", "likes", "views", "unique_posts").orderBy("observation_date")
 
 
 def _two_day(df: DataFrame, as_of: DateLike):
@@ -138,6 +138,7 @@ def messenger_series(messages: DataFrame, as_of: DateLike, days: int = 7) -> Dat
             F.count_distinct("user_id").alias("messages_sent"),
             F.count(F.lit(1)).alias("message_count"),
         )
+        .orderBy("observation_date")
     )
 
 
@@ -190,6 +191,7 @@ def cross_service_dau_series(feed: DataFrame, messages: DataFrame, as_of: DateLi
         .groupBy("observation_date")
         .agg(F.count(F.lit(1)).alias("dau"))
         .where(F.col("dau") > 0)
+        .orderBy("observation_date")
     )
 
 

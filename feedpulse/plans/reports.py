@@ -156,4 +156,4 @@ def report_series(feed: DataFrame, messages: DataFrame, as_of: DateLike, days: i
     app_dau = _long(daily.where(F.col("app_dau") > 0), "app", ["app_dau"]).withColumn(
         "metric", F.lit("dau")
     )
-    return feed_rows.unionByName(app_feed).unionByName(app_msg).unionByName(app_dau)
+    return feed_rows.unionByName(app_feed).unionByName(app_msg).unionByName(app_dau).orderBy("report", "metric", "observation_date")

@@ -82,6 +82,14 @@ def profiles(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def active_days(blocks: str = "blocks") -> Column:
+    """A user's active days, from an array of their ``block, days``."""
+    in_block = lambda b: F.filter(
+        F.sequence(b["block"] * BLOCK_DAYS, b["block"] * BLOCK_DAYS + BLOCK_DAYS - 1), lambda d: F.getbit(b["days"], F.pmod(d, F.lit(BLOCK_DAYS))) == 1
+    )
+    return F.transform(F.flatten(F.transform(blocks, in_block)), F.date_from_unix_date)
+
+
 def senders(messages: DataFrame) -> DataFrame:
     """From the messages' activity table: every sender and the day of their first message."""
     return messages.groupBy("user_id").agg(F.min(day_of("first_seen")).alias("first_message_day"))

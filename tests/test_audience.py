@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from feedpulse.plans import audience
+from feedpulse.plans import audience, users
 from tests.helpers import feed_rows, ts
 
 MON = dt.date(2024, 6, 3)  # a Monday
@@ -19,7 +19,7 @@ def test_weekly_audience_return_after_missed_week(spark):
         {"user_id": 1, "time": _day(14)},                                     # week 3 (skips week 2)
         {"user_id": 3, "time": _day(15)},                                     # new in week 3
     ])
-    got = {r.week_start: (r.new_users, r.old_users, r.gone_users) for r in audience.weekly_audience(feed).collect()}
+    got = {r.week_start: (r.new_users, r.old_users, r.gone_users) for r in audience.weekly_audience(users.activity(feed)).collect()}
     assert got == {
         MON: (2, 0, 0),
         MON + dt.timedelta(days=7): (0, 0, 2),

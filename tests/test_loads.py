@@ -122,6 +122,14 @@ def test_user_table_in_portions_equals_all_at_once(spark, logs):
     assert (one[4].first_feed_day, one[3].first_message_day, one[3].exp_group) == (dt.date(1969, 12, 31), None if 3 not in one else DAY, None)
 
 
+def test_latest_day_of_a_partitioned_log_reads_no_times(spark, logs):
+    catalog.feed_actions_ingest(spark, logs)
+    clean = spark.read.option("basePath", f"{dataset_tables(spark, logs)}/feed_actions_clean/rows").parquet(
+        *loads.current_state(spark, f"{dataset_tables(spark, logs)}/feed_actions_clean").rows
+    )
+    assert catalog.latest_event_day(clean) == catalog.latest_event_day(read_feed(spark, logs)) == DAY
+
+
 def test_cross_service_figures_read_no_old_messages(spark, logs):
     report = DAY + dt.timedelta(days=1)
     assert catalog.cross_service_dau_dod(spark, logs, report).first().dau == 1
