@@ -436,6 +436,12 @@ def experiment_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.experiment_guardrails(*_logs(spark, data_dir), exps)
 
 
+def experiment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest change in CTR, likes and views per user that a test of one to four weeks can detect."""
+    feed = read_feed(spark, data_dir)
+    return experiments.experiment_plan(feed, latest_event_day(feed))
+
+
 def user_ctr(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Experiment units: likes, views and CTR per arm and user over the experiment's period."""
     return _ab_units(spark, data_dir, experiment_id).select("exp_group", "user_id", "likes", "views", "ctr")

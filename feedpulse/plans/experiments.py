@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -318,3 +319,38 @@ def ab_verdicts(units: DataFrame, alpha: float = 0.05, replicates: int = 2000, s
         F.when(F.col("ci_low").isNotNull(), (F.col("ci_low") > 0) | (F.col("ci_high") < 0)).alias("reject"),
     )
     return det.unionByName(boot)
+
+
+def experiment_plan(feed: DataFrame, last_day: dt.date, lengths: Sequence[int] = (7, 14, 21, 28), arm_share: float = 0.2,
+                    alpha: float = 0.05, power: float = 0.8) -> DataFrame:
+    """The smallest change of CTR, likes and views per user that a test of each length would detect.
+
+    Judged by the users of the last ``lengths`` days up to ``last_day``, for a two-sided test of two
+    arms that each get ``arm_share`` of them. The feed is read once, for the longest length.
+    """
+    normal = NormalDist()
+    effect = round(normal.inv_cdf(1 - alpha / 2) + normal.inv_cdf(power), 6)
+    age = F.datediff(F.lit(last_day), day_of("time"))
+    sums = [
+        F.struct(
+            F.lit(d).alias("days"), F.count_if(age < d).alias("rows"),
+            F.count_if((age < d) & (F.col("action") == "like")).cast("double").alias("likes"),
+            F.count_if((age < d) & (F.col("action") == "view")).cast("double").alias("views"),
+        )
+        for d in lengths
+    ]
+    per_user = restrict_days(feed, last_day - dt.timedelta(days=max(lengths) - 1), last_day).groupBy("user_id").agg(F.array(*sums).alias("_s"))
+    units = per_user.select(F.inline("_s")).where("rows > 0").withColumn("ctr", safe_ratio("likes", "views"))
+    metrics = ["ctr", "likes", "views"]
+    found = units.unpivot(["days"], metrics, "metric", "value").groupBy("days", "metric").agg(
+        F.count("value").alias("users"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std")
+    )
+    grid = feed.sparkSession.createDataFrame([(d, m) for d in lengths for m in metrics], "days int, metric string")
+    users = F.coalesce("users", F.lit(0)).cast("long")
+    change = F.lit(effect) * F.col("std") * F.sqrt(F.try_divide(F.lit(2.0), F.col("arm_users")))
+    return (
+        grid.join(found, ["days", "metric"], "left")
+        .select("days", "metric", users.alias("users"), "mean", "std", (users * F.lit(arm_share)).alias("arm_users"))
+        .withColumn("detectable_change", change)
+        .withColumn("detectable_percent", F.try_divide(F.col("detectable_change") * 100.0, F.col("mean")))
+    )
