@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -35,14 +35,22 @@ _LOOSE_NUMBER = r"(?:\+|\((?=[0-9]+\)))?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+"
 
 #: Documents from which the trees are trained, at most.
 SAMPLE_DOCUMENTS = 4000
+#: Examples taken from those documents, at most.
+SAMPLE_EXAMPLES = 100_000
 #: Share of held-out candidates above the threshold that must be true.
 PRECISION = 0.98
 SEED = 7
+#: Tasks that look for examples.
+_SPREAD = 16
 
 FEATURES = ("length", "digits", "separators", "dots", "letters", "plus", "at", "before", "after", "cue", "first", "last", "checksum")
 _CUE = r"(?i)(?:mail|call|phone|tel|fax|card|visa|contact|address|ip)\W*$"
 _CONTEXT = 24
 
+#: Array items and characters handled at a time, so that the work grows in line with a text's length.
+_CHUNK = 128
+_PIECE = 1024
+
 # Made-up sentences, personal data and other numbers: with them, a corpus with few examples of its own has enough.
 _SENTENCES = (
     "Please write to {} today.", "Call {}, or come by.", "{} is what it says", "We noted ({}) there.", "Contact: {}\nThank you", "It was {} at last.",
@@ -55,6 +63,36 @@ _OTHER = (
 )
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value worked out a single time."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(numbers: Column, join) -> Column:
+    """For each number, what ``join`` (a sum or a maximum) makes of 0 and all numbers before it.
+
+    Each step of an aggregation copies what it has gathered, so it gathers one chunk at a time,
+    which starts from what the chunks before it come to.
+    """
+    state = lambda now, seen: F.struct(now.alias("now"), seen.alias("seen"))
+    add = lambda acc, x: state(join(acc["now"], x), F.concat(acc["seen"], F.array(acc["now"])))
+    from_ = lambda start, items: F.aggregate(items, state(start, F.array().cast("array<int>")), add, lambda acc: acc["seen"])
+    cut = lambda x: F.transform(F.sequence(F.lit(0), F.size(x), F.lit(_CHUNK)), lambda i: F.slice(x, i + 1, F.lit(_CHUNK)))
+    starts = lambda chunks: from_(F.lit(0), F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), join)))
+    return _once(_once(numbers, cut), lambda chunks: F.flatten(F.zip_with(starts(chunks), chunks, from_)))
+
+
+def _pieces(text: Column) -> Column:
+    """``text`` in pieces of equal length, from which ``_cut`` reads without counting from the text's start."""
+    return F.when(F.length(text) <= _PIECE, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0)))
+
+
+def _cut(pieces: Column, start: Column, end: Column) -> Column:
+    first = (start / _PIECE).cast("int")
+    near = F.array_join(F.slice(pieces, first + 1, (end / _PIECE).cast("int") - first + 1), "")
+    return F.substring(near, start - first * _PIECE + 1, end - start)
+
+
 def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
@@ -78,18 +116,17 @@ def _valid(kind: str, found: Column) -> Column:
 
 def _matches(text: Column, pattern: str, kind: str, needs: str) -> Column:
     """All matches, leftmost and non-overlapping, as structs of kind, start, end (code points) and found text."""
-    gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     empty = F.array().cast("array<struct<kind:string,start:int,end:int,found:string>>")
 
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.length(x["gap"])
-        end = start + F.length(x["found"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
+    def place(x: Column) -> Column:
+        sizes = F.zip_with(x["gaps"], x["found"], lambda gap, found: F.length(gap) + F.length(found))
+        return _once(_running(sizes, lambda a, b: a + b), lambda at: F.transform(x["found"], lambda found, i: span(F.get(at, i) + F.length(F.get(x["gaps"], i)), found)))
+
+    def span(start: Column, found: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(found)).alias("end"), found.alias("found"))
 
-    pairs = F.filter(F.arrays_zip(gaps.alias("gap"), found.alias("found")), lambda x: x["found"].isNotNull())
-    placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda acc: acc["spans"])
-    return F.when(text.rlike(needs), placed).otherwise(empty)
+    parts = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
+    return F.when(text.rlike(needs), _once(parts, place)).otherwise(empty)
 
 
 def _base(text: Column) -> Column:
@@ -102,11 +139,29 @@ def _candidates(text: Column) -> Column:
     return F.concat(_matches(text, _LOOSE_ADDRESS, "email", r"@|[\[(]at[\])]"), _matches(text, _LOOSE_NUMBER, "number", "[0-9][ ().-]{0,2}[0-9]"))
 
 
-def _features(text: Column, span: Column) -> dict[str, Column]:
+def _replaced(text: Column, spans: Column, by) -> Column:
+    """``text`` with each of ``spans``, ascending by start, replaced by ``by(span, at)``, where ``at`` is the end of all earlier ones."""
+    ends = F.transform(spans, lambda x: x["end"])
+
+    def build(x: Column) -> Column:
+        between = lambda span, at: _cut(x["pieces"], at, F.greatest(at, span["start"]))
+        parts = F.transform(spans, lambda span, i: _once(F.get(x["at"], i), lambda at: F.concat(between(span, at), by(span, at))))
+        return F.concat(F.array_join(parts, ""), _cut(x["pieces"], F.array_max(ends), F.length(text)))
+
+    return F.when(F.size(spans) > 0, _once(F.struct(_pieces(text).alias("pieces"), _running(ends, lambda a, b: F.greatest(a, b)).alias("at")), build)).otherwise(text)
+
+
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with line ends in place of ``spans``: no candidate reaches across them, and all others keep their places."""
+    by_start = F.array_sort(spans, lambda a, b: a["start"] - b["start"])
+    return _replaced(text, by_start, lambda x, at: F.repeat(F.lit("\n"), x["end"] - F.greatest(at, x["start"])))
+
+
+def _features(pieces: Column, span: Column) -> dict[str, Column]:
     """Format and surroundings of one candidate, as numbers."""
     found, count = span["found"], lambda p: F.length(F.regexp_replace(span["found"], p, "")).cast("double")
     start = F.greatest(F.lit(0), span["start"] - _CONTEXT)
-    before, after = F.substring(text, start + 1, span["start"] - start), F.substring(text, span["end"] + 1, F.lit(1))
+    before, after = _cut(pieces, start, span["start"]), _cut(pieces, span["end"], span["end"] + 1)
     flag = lambda c: c.cast("double")
     return dict(zip(FEATURES, (
         F.length(found).cast("double"), count("[^0-9]"), count("[^ ()-]"), count(r"[^.]"), count("[^A-Za-z]"), flag(found.startswith("+")),
@@ -115,10 +170,6 @@ def _features(text: Column, span: Column) -> dict[str, Column]:
     )))
 
 
-def _overlaps(spans: Column, other: Column) -> Column:
-    return F.exists(spans, lambda b: (b["start"] < other["end"]) & (other["start"] < b["end"]))
-
-
 @dataclass
 class CandidateModel:
     """Boosted trees as nested rules over features, and the score from which a candidate counts."""
@@ -150,6 +201,12 @@ def _read_tree(lines: list[str]) -> list:
     return [FEATURES[int(feature)], float(split), low, _read_tree(lines)]
 
 
+def rules_of(model: GBTClassificationModel) -> list[tuple[float, list]]:
+    """The weight and the nested rules of each tree of a model fitted on ``FEATURES``."""
+    lines = lambda tree: [x for x in tree.toDebugString.splitlines()[1:] if x.strip()]
+    return [(float(weight), _read_tree(lines(tree))) for weight, tree in zip(model.treeWeights, model.trees)]
+
+
 def _looser(span: Column) -> Column:
     """A strict find as people also write it, in forms that the strict formats miss."""
     found, kind = span["found"], span["kind"]
@@ -162,28 +219,36 @@ def _looser(span: Column) -> Column:
 
 
 def _examples(texts: DataFrame) -> DataFrame:
-    """Candidates of ``texts`` as features, with their ``label`` and ``shape``: strict finds in looser forms are true, others false."""
+    """Candidates of ``texts`` as features, with their ``label`` and ``shape``: strict finds in looser forms are true, others false.
+
+    A third of the texts is ``held`` out, with all that stems from them.
+    """
     text, size = F.col("text"), 2 * _CONTEXT
-    spans = texts.where("text is not null").select("text", _base(text).alias("base"), _candidates(text).alias("all"))
-    others = F.filter("all", lambda x: ~_overlaps(F.col("base"), x))
-    marked = lambda spans, label: F.transform(spans, lambda x: F.struct(F.lit(label).alias("label"), x.alias("span")))
-    spans = spans.select("text", F.explode(F.concat(marked(F.col("base"), 1.0), marked(others, 0.0))).alias("x")).select("text", "x.*")
-    start = F.greatest(F.lit(0), F.col("span.start") - size)
-    before, after = F.substring(text, start + 1, F.col("span.start") - start), F.substring(text, F.col("span.end") + 1, F.lit(size))
+    spans = texts.select("text", _base(text).alias("base")).withColumn("rest", _without(text, F.col("base")))
+    spans = spans.withColumn("others", _candidates(F.col("rest"))).withColumn("pieces", _pieces(text))
+    start = lambda x: F.greatest(F.lit(0), x["start"] - size)
+    around = lambda x: (_cut(F.col("pieces"), start(x), x["start"]).alias("before"), _cut(F.col("pieces"), x["end"], x["end"] + size).alias("after"))
+    marked = lambda spans, label: F.transform(spans, lambda x: F.struct(F.lit(label).alias("label"), x.alias("span"), *around(x)))
+    held = (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("held")
+    # an outer explode, since the filter that a plain one brings along would repeat the steps above
+    spans = spans.select(held, F.explode_outer(F.concat(marked("base", 1.0), marked("others", 0.0))).alias("x")).where("x is not null").select("held", "x.*")
     forms = F.when(F.col("label") == 1, _looser(F.col("span"))).otherwise(F.array("span.found"))
-    forms = spans.select("label", before.alias("before"), after.alias("after"), F.explode(forms).alias("form"))
+    forms = spans.select("held", "label", "before", "after", F.explode_outer(forms).alias("form")).where("form is not null")
     place = F.struct(F.length("before").alias("start"), (F.length("before") + F.length("form")).alias("end"))
-    forms = forms.select("label", place.alias("place"), F.concat("before", "form", "after").alias("text"))
-    proposed = F.filter(_candidates(text), lambda x: _overlaps(F.array("place"), x) & ~_overlaps(_base(text), x))
-    rows = forms.select("label", "text", F.explode(proposed).alias("span"))
+    forms = forms.select("held", "label", place.alias("place"), F.concat("before", "form", "after").alias("text"))
+    forms = forms.withColumn("base", _base(text)).withColumn("rest", _without(text, F.col("base")))
+    proposed = F.filter(_candidates(F.col("rest")), lambda x: (F.col("place.start") < x["end"]) & (x["start"] < F.col("place.end")))
+    rows = forms.select("held", "label", "text", F.explode_outer(proposed).alias("span")).where("span is not null")
     letters = F.regexp_replace("span.found", r"[^\s@()\[\]]+", "a")
     shape = F.when(F.col("span.kind") == "email", letters).otherwise(F.regexp_replace("span.found", "[0-9]", "9"))
-    return rows.select(*(c.alias(k) for k, c in _features(text, F.col("span")).items()), "label", shape.alias("shape"))
+    return rows.select(*(c.alias(k) for k, c in _features(F.array(text), F.col("span")).items()), "held", "label", shape.alias("shape"))
 
 
 def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, precision: float = PRECISION, seed: int = SEED) -> CandidateModel | None:
     """Train on at most ``sample_documents`` documents and a few made-up sentences; None without documents.
 
+    The documents are chosen by a hash of their texts, so the same rows give the same model however
+    they are spread. At most ``SAMPLE_EXAMPLES`` of their candidates are used.
     The threshold is the lowest at which ``precision`` of the held-out candidates above it are
     true; if there is none, no candidate counts. A candidate of the corpus that has the shape of a
     rewritten find may well be personal data, so it is no false example.
@@ -191,9 +256,12 @@ def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, precision:
     n = docs.count()
     if not n:
         return None
-    sample = docs.select("text").sample(min(1.0, sample_documents / n), seed=seed).limit(sample_documents)
+    hashed = docs.where("text is not null").select("text", F.xxhash64("text", F.lit(seed)).alias("at"))
+    some = hashed.where(F.pmod("at", F.lit(1 << 30)) < int(min(1.0, 1.2 * sample_documents / n) * (1 << 30)))  # a few more than needed
+    sample = some.distinct().orderBy("at", "text").limit(sample_documents).repartition(_SPREAD).select("text")
     made_up = docs.sparkSession.createDataFrame([(s.format(x),) for s in _SENTENCES for x in _PERSONAL + _OTHER], "text string").coalesce(1)
-    pandas = _examples(sample.unionByName(made_up)).toPandas()  # bounded by the sample
+    examples = _examples(sample.unionByName(made_up))
+    pandas = examples.orderBy(F.xxhash64(*examples.columns), *examples.columns).limit(SAMPLE_EXAMPLES).toPandas()
     true = pandas["label"] == 1
     pandas = pandas[true | ~pandas["shape"].isin(set(pandas["shape"][true]))].drop(columns="shape")
     pandas = pandas.sort_values(list(pandas.columns), ignore_index=True)
@@ -202,18 +270,15 @@ def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, precision:
     true = shuffled["label"] == 1
     shuffled["weight"] = 1.0
     shuffled.loc[~true, "weight"] = max(1.0, true.sum() / (~true).sum())
-    cut = len(shuffled) * 2 // 3
+    held_out = shuffled.pop("held")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    learn, held = (assembler.transform(docs.sparkSession.createDataFrame(x).coalesce(1)) for x in (shuffled[:cut], shuffled[cut:]))
+    learn, held = (assembler.transform(docs.sparkSession.createDataFrame(x).coalesce(1)) for x in (shuffled[~held_out], shuffled[held_out]))
     model = GBTClassifier(maxIter=8, maxDepth=5, weightCol="weight", seed=seed).fit(learn)
     scored = model.transform(held).select("label", "weight", vector_to_array("probability")[1].alias("p")).toPandas().sort_values("p", ascending=False)
     right = (scored["label"] * scored["weight"]).cumsum() / scored["weight"].cumsum()
     last_of_score = scored["p"] != scored["p"].shift(-1)
     good = scored["p"][(right >= precision) & last_of_score]
-    trees = []
-    for weight, tree in zip(model.treeWeights, model.trees):
-        trees.append((float(weight), _read_tree([x for x in tree.toDebugString.splitlines()[1:] if x.strip()])))
-    return CandidateModel(trees, float(good.min()) if len(good) else 2.0)
+    return CandidateModel(rules_of(model), float(good.min()) if len(good) else 2.0)
 
 
 def _kind(span: Column) -> Column:
@@ -222,39 +287,38 @@ def _kind(span: Column) -> Column:
     return F.when(span["kind"] == "email", "email").when(span["found"].rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), "ip").when((n >= 13) & ~span["found"].rlike(r"^(?:\+|00)"), "card").otherwise("phone")
 
 
+def _found(docs: DataFrame, model: CandidateModel | None) -> DataFrame:
+    """The rows of ``docs`` as ``row``, with ``base_spans`` and ``spans``."""
+    text = F.coalesce(F.col("row.text"), F.lit(""))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), _base(F.coalesce("text", F.lit(""))).alias("base_spans"))
+    if model is None or model.threshold > 1:
+        return rows.withColumn("spans", F.col("base_spans"))
+    rows = rows.withColumn("rest", _without(text, F.col("base_spans"))).withColumn("more", _candidates(F.col("rest"))).drop("rest")
+    rows = rows.withColumn("pieces", F.when(F.size("more") > 0, _pieces(text)))
+    # each feature is worked out once, then read by all trees
+    described = F.transform("more", lambda x: F.struct(x.alias("span"), *(c.alias(k) for k, c in _features(F.col("pieces"), x).items())))
+    good = F.transform(F.filter(described, lambda x: model.score({k: x[k] for k in FEATURES}) >= model.threshold), lambda x: x["span"])
+    named = F.transform(good, lambda x: F.struct(_kind(x).alias("kind"), x["start"], x["end"], x["found"]))
+    rows = rows.withColumn("more", F.when(F.size("more") > 0, named).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,found:string>>")))
+    every = F.concat("base_spans", "more")
+    by_kind = F.concat(*(F.sort_array(F.filter(every, lambda x: x["kind"] == kind)) for kind in KINDS))
+    return rows.select("row", "base_spans", F.when(F.size("more") > 0, by_kind).otherwise(F.col("base_spans")).alias("spans"))
+
+
 def find(docs: DataFrame, model: CandidateModel | None) -> DataFrame:
     """Add ``base_spans`` and ``spans`` (all of them) to ``docs``: arrays of kind, start, end (code
     points, end exclusive) and found text, by kind in the order of ``KINDS``, then start.
 
     Needs ``text``; null has no spans. Columns of the added names are replaced; every row stays.
     """
-    own = [c for c in docs.columns if c not in ("base_spans", "spans")]
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select(*own, _base(text).alias("base_spans"))
-    if model is None or model.threshold > 1:
-        return rows.withColumn("spans", F.col("base_spans"))
-    rows = rows.withColumn("_more", F.filter(_candidates(text), lambda x: ~_overlaps(F.col("base_spans"), x)))
-    # each feature is worked out once, then read by all trees
-    described = F.transform("_more", lambda x: F.struct(x.alias("span"), *(c.alias(k) for k, c in _features(text, x).items())))
-    good = F.transform(F.filter(described, lambda x: model.score({k: x[k] for k in FEATURES}) >= model.threshold), lambda x: x["span"])
-    named = F.transform(good, lambda x: F.struct(_kind(x).alias("kind"), x["start"], x["end"], x["found"]))
-    rows = rows.withColumn("_more", F.when(F.size("_more") > 0, named).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,found:string>>")))
-    every = F.concat("base_spans", "_more")
-    of_kind = lambda kind: F.sort_array(F.filter(every, lambda x: x["kind"] == kind))
-    by_kind = F.concat(*map(of_kind, KINDS))
-    return rows.withColumn("spans", F.when(F.size("_more") > 0, by_kind).otherwise(F.col("base_spans"))).drop("_more")
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("base_spans", "spans")]
+    return _found(docs, model).select(*own, "base_spans", "spans")
 
 
 def redact(docs: DataFrame, model: CandidateModel | None) -> DataFrame:
-    """``docs`` with each span of personal data in ``text`` replaced by its kind in brackets."""
-    found = find(docs, model).drop("base_spans")
+    """``docs`` with each span of personal data in ``text`` replaced by its kind in brackets; overlapping spans give the first one's."""
     by_start = F.sort_array(F.transform("spans", lambda x: F.struct(x["start"], x["end"], x["kind"])))
-
-    def step(acc: Column, x: Column) -> Column:
-        piece = F.concat(acc["out"], F.substring("text", acc["at"] + 1, x["start"] - acc["at"]), F.lit("["), x["kind"], F.lit("]"))
-        return F.struct(F.greatest(acc["at"], x["end"]).alias("at"), F.when(x["start"] >= acc["at"], piece).otherwise(acc["out"]).alias("out"))
-
-    rest = lambda acc: F.concat(acc["out"], F.substring("text", acc["at"] + 1, F.length("text")))
-    clean = F.aggregate(by_start, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest)
-    columns = [F.when(F.size("spans") > 0, clean).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns]
-    return found.select(*columns)
+    named = lambda x, at: F.when(x["start"] >= at, F.concat(F.lit("["), x["kind"], F.lit("]"))).otherwise("")
+    rows = _found(docs, model).select("row", by_start.alias("spans"))
+    clean = _replaced(F.col("row.text"), F.col("spans"), named)
+    return rows.select(*((clean if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns))

@@ -1,8 +1,15 @@
 """Source mixing and personal data against plain Python versions. All texts, addresses and numbers are made up for the tests."""
 
+import hashlib
+import random
 import re
+import time
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from feedpulse.llm import jobs, personal_data, source_mix
 
@@ -88,7 +95,44 @@ def test_strict_spans_match_plain_python(spark, data_root):
         assert [(s.kind, s.start, s.end) for s in r.base_spans] == plain_spans(texts[r.doc_id]), texts[r.doc_id]
 
 
-def test_trees_agree_with_their_model_and_add_spans(spark, data_root):
+def test_rules_score_as_the_fitted_trees(spark):
+    rng, names = random.Random(3), personal_data.FEATURES
+    rows = [tuple(float(rng.randrange(20)) for _ in names) for _ in range(400)]
+    table = spark.createDataFrame([(*r, float(r[0] + r[3] > 18 or r[5] == 4)) for r in rows], [*names, "label"]).coalesce(1)
+    points = VectorAssembler(inputCols=list(names), outputCol="features").transform(table)
+    fitted = GBTClassifier(maxIter=5, maxDepth=4, seed=1).fit(points)
+    rules = personal_data.CandidateModel(personal_data.rules_of(fitted), 0.5)
+    both = fitted.transform(points).select(vector_to_array("probability")[1], rules.score({k: F.col(k) for k in names})).collect()
+    assert len({round(a, 6) for a, _ in both}) > 5 and all(abs(a - b) < 1e-9 for a, b in both)
+
+
+def test_model_does_not_depend_on_partitions(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    assert personal_data.train(docs, sample_documents=300) == personal_data.train(docs.repartition(7), sample_documents=300)
+
+
+def test_long_texts_full_of_numbers(spark):
+    # numbers and addresses are made up for the test
+    units = ["12, 34, 5678901 x. ", "+1 (202) 555-0143, ", "jo@example.org or 7 "]
+    docs = spark.createDataFrame([(i, unit * (1_000_000 // len(unit))) for i, unit in enumerate(units)], "doc_id long, text string")
+    began = time.monotonic()
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs, personal_data.CandidateModel([(1.0, [-1.0])], 0.5)).collect()}
+    assert time.monotonic() - began < 100
+    expected = [units[0], "[phone], ", "[email] or 7 "]
+    assert all(clean[i] == new * (1_000_000 // len(old)) for i, (old, new) in enumerate(zip(units, expected)))
+
+
+def test_candidates_beside_strict_finds(spark):
+    every = personal_data.CandidateModel([(1.0, [1.0])], 0.5)  # accepts whatever is proposed
+    # numbers are made up for the test; other columns may have any name
+    text = "é 10.0.0.1 437-555-0689 or +1 (437) 555-0689, 4375550"
+    row = spark.createDataFrame([(text, "a", "b", "c")], "text string, spans string, more string, row string")
+    found = personal_data.find(row, every).first()
+    assert [s.found for s in found.spans] == ["10.0.0.1", "437-555-0689", "+1 (437) 555-0689", "4375550"]
+    assert tuple(personal_data.redact(row, every).first()) == ("é [ip] [phone] or [phone], [phone]", "a", "b", "c")
+
+
+def test_spans_are_added_to_strict_ones(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     model = personal_data.train(docs)
     assert model is not None and len(model.trees) == 8
@@ -120,4 +164,9 @@ def test_looser_forms_are_found_and_redacted(spark, data_root):
 def test_personal_data_job(spark, data_root):
     rows = jobs.personal_data_spans(spark, f"{data_root}/sf0.001").collect()
     assert sum(r.n_email + r.n_phone + r.n_card + r.n_ip for r in rows) > 0
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()}
+    assert len(rows) == len(texts)
+    for r in rows:
+        strict = [f"{kind}:{start}:{end}" for kind, start, end in plain_spans(texts[r.doc_id])]
+        assert r.base_sha256 == hashlib.sha256(",".join(strict).encode()).hexdigest() and set(strict) <= set(r.spans.split(",")) | {""}
     assert personal_data.train(spark.createDataFrame([], "doc_id long, text string")) is None
