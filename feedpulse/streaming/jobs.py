@@ -93,8 +93,8 @@ class DayRecompute:
         for log, schema in self.logs.items():
             rows = batch.where(F.col("_log") == log).select(*schema.fieldNames()).withColumn("event_date", day_of("time"))
             rows = rows.withColumn("batch_id", F.lit(int(batch_id)))
-            # most of a batch is one day: deal its rows to all tasks, not by day
-            spread = rows.repartition(spark.sparkContext.defaultParallelism)
+            # most of a batch can be one day: deal its rows by hour, to as many tasks as the batch's size asks for
+            spread = rows.withColumn("_hour", F.hour("time")).hint("rebalance", F.col("event_date"), F.col("_hour")).drop("_hour")
             spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch_id").parquet(self.landing(log))
             days.update(_landed_days(spark, self.landing(log), f"/batch_id={int(batch_id)}"))
         if days:

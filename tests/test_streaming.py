@@ -55,6 +55,27 @@ def test_feed_kpis_stream_restart_and_late_rows(spark, landing):
     assert _rows(third, ["observation_date"]) == _rows(second, ["observation_date"])
 
 
+@pytest.mark.parametrize("name, logs", [("feed_intraday", ["feed"])])
+def test_tasks_that_land_a_batch_follow_its_size(spark, scratch, name, logs):
+    """A day's rows are dealt to more tasks when there are more of them, not to a fixed number."""
+    times = [{"user_id": u, "time": ts(DAY, u % 24, u % 60)} for u in range(2400)]
+    feed_rows(spark, [{"action": "view", **t} for t in times]).repartition(8).write.parquet(f"{scratch}/feed_actions.parquet")
+    message_rows(spark, [{"receiver_id": 1, **t} for t in times]).repartition(8).write.parquet(f"{scratch}/message_actions.parquet")
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+    old = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        getattr(jobs, f"{name}_stream")(spark, scratch)
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    for log in logs:
+        landed = spark.read.parquet(f"{dataset_tables(spark, scratch)}/streams/{name}/landing/*/{log}")
+        assert landed.count() == 2400
+        assert len(landed.inputFiles()) > spark.sparkContext.defaultParallelism
+
+
 def test_slices_stream_matches_batch(spark, landing):
     more = message_rows(spark, [{"user_id": 2, "receiver_id": 1, "time": ts(DAY, 8), "received_at": ts(DAY + dt.timedelta(days=9))}])
     jobs.slices_stream(spark, landing, max_files_per_trigger=1)
