@@ -55,7 +55,7 @@ def test_feed_kpis_stream_restart_and_late_rows(spark, landing):
     assert _rows(third, ["observation_date"]) == _rows(second, ["observation_date"])
 
 
-@pytest.mark.parametrize("name, logs", [("feed_intraday", ["feed"]), ("feed_kpis", ["feed"])])
+@pytest.mark.parametrize("name, logs", [("feed_intraday", ["feed"]), ("feed_kpis", ["feed"]), ("slices", ["feed", "messages"])])
 def test_tasks_that_land_a_batch_follow_its_size(spark, scratch, name, logs):
     """A day's rows are dealt to more tasks when there are more of them, not to a fixed number."""
     times = [{"user_id": u, "time": ts(DAY, u % 24, u % 60)} for u in range(2400)]
